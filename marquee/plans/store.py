@@ -79,7 +79,12 @@ class VoteStore:
         sql(f"CREATE TABLE IF NOT EXISTS {self.log_table} ({LOG_SCHEMA}) USING parquet "
             f"LOCATION '{self.root}/ingest_log'")
         for t in (self.votes_table, self.quarantine_table):
-            sql(f"ALTER TABLE {t} RECOVER PARTITIONS")
+            try:
+                sql(f"ALTER TABLE {t} RECOVER PARTITIONS")
+            except Exception as err:
+                # A new store has no folder yet, so there is nothing to recover.
+                if "does not exist" not in str(err) and "FileNotFound" not in str(err):
+                    raise
 
     # ----------------------------------------------------------------- reads
     def votes(self) -> DataFrame:
