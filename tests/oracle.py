@@ -35,6 +35,8 @@ def _norm(v):
         return (2, f"{v:.9g}")
     if hasattr(v, "tolist"):
         v = v.tolist()
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=True)
     if isinstance(v, (list, tuple)):
         return (3, tuple(_norm(x) for x in v))
     if hasattr(v, "asDict"):
@@ -70,4 +72,4 @@ def assert_same_rows(spark_df, sql: str, folder: str, columns: list[str] | None
     w = rows_of(want, [want_cols.index(c) for c in cols])
     assert len(g) == len(w), f"row count {len(g)} != {len(w)}"
     bad = [(a, b) for a, b in zip(g, w) if a != b]
-    assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
+    assert not bad, f"{len(bad)} rows differ, first: {str(bad[:2])[:1500]}"
