@@ -214,3 +214,12 @@ def top_actor_film_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return (top.join(per_actor, "id", "left")
             .select("max_gender", "rank", "id", "a_name",
                     F.coalesce("rated_films", F.lit(0)).alias("rated_films"), "mean_film_rating"))
+
+
+def costar_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected components of actors linked by top-five billing in the same film."""
+    from marquee.operators.graph import connected_components
+
+    best = A.best_billed(A.cast_entries(_credits(spark, folder)), with_budget=False)
+    members = best.where(F.col("order") < A.BILLING_LIMIT).select("id", "movie_id")
+    return connected_components(members, "id", "movie_id")

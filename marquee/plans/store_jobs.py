@@ -52,7 +52,6 @@ FROM ({clean_lines_sql(added_lines)}) n
 
 
 CURRENT_VOTES_SQL = _store_rows_sql("SELECT DISTINCT day FROM vote_lines", "")
-RESUME_INGEST_SQL = CURRENT_VOTES_SQL
 
 ADD_DAYS_SQL = movie_averages_sql(f"""
 SELECT * FROM ({_store_rows_sql("SELECT NULL WHERE false",
