@@ -128,12 +128,14 @@ class VoteStore:
     def replace_days(self, rows: DataFrame, days: list[str]) -> None:
         """Make ``days`` hold exactly the given rows; other days are untouched.
 
-        The days are emptied first (metadata-sized statements) and the rows
-        appended in one pass, so the input is read once.  A day with no row
-        in ``rows`` ends up empty.
+        Days already in the store are emptied first (metadata-sized
+        statements) and the rows appended in one pass, so the input is read
+        once.  A day with no row in ``rows`` ends up empty.
         """
+        stored = self.stored_days()
         for day in days:
-            self._clear_day(self.votes_table, day, self._VOTE_NULLS)
+            if day in stored:
+                self._clear_day(self.votes_table, day, self._VOTE_NULLS)
         self._write_votes(rows.where(F.col("day").isin(days)), "append")
 
     def load_history(self, history: DataFrame) -> None:
@@ -143,7 +145,8 @@ class VoteStore:
         dynamic partition overwrite); other days stay.
         """
         rows = counting_votes(history).withColumn("line_no", F.lit(None).cast("int"))
-        self._write_votes(rows, "overwrite")
+        # Into an empty store a plain append is the same and skips the staging moves.
+        self._write_votes(rows, "overwrite" if self.stored_days() else "append")
 
     def ingest(self, lines: DataFrame, days: list[str] | None = None, resume: bool = True,
                days_per_job: int | None = None, stop_after_jobs: int | None = None) -> list[str]:
@@ -177,20 +180,17 @@ class VoteStore:
         return written
 
     def _quarantine(self, lines: DataFrame, days: list[str]) -> None:
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.quarantine_table}").collect()
+        stored = {r[0].split("=", 1)[1] for r in rows}
         for day in days:
-            self._clear_day(self.quarantine_table, day, self._QUARANTINE_NULLS)
+            if day in stored:
+                self._clear_day(self.quarantine_table, day, self._QUARANTINE_NULLS)
         rejected = rejected_lines(lines).select("src_file", "line_no", "line", "reason", "day")
         rejected.write.insertInto(self.quarantine_table)
 
     def _log(self, days: list[str]) -> None:
-        v = (self.votes().where(F.col("day").isin(days)).groupBy("day")
-             .agg(F.count(F.lit(1)).alias("valid_rows")))
-        q = (self.quarantine().where(F.col("day").isin(days)).groupBy("day")
-             .agg(F.count(F.lit(1)).alias("rejected_rows")))
-        all_days = self.spark.createDataFrame([(d,) for d in days], "day string")
-        entry = (all_days.join(v, "day", "left").join(q, "day", "left")
-                 .select("day", F.coalesce("valid_rows", F.lit(0)).alias("valid_rows"),
-                         F.coalesce("rejected_rows", F.lit(0)).alias("rejected_rows")))
+        # One small row per finished day; written only after the day's data.
+        entry = self.spark.createDataFrame([(d, None, None) for d in days], LOG_SCHEMA)
         entry.write.insertInto(self.log_table)
 
     def compact(self, days: list[str] | None = None) -> None:
