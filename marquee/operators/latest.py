@@ -2,11 +2,10 @@
 
 "Latest" is decided by the vote's own timestamp, never by the day or file it
 came in: per (movie_id, user_id) the vote with the greatest ``ts`` wins and,
-among votes with that ts, the greatest rating.  ``max`` over the struct
-``(ts, rating)`` expresses exactly that order and is associative, so Spark
-aggregates partially on the map side (repeated and superseded rows collapse
-before the shuffle) and the shuffle key includes the user, which spreads a
-popular movie over many tasks.
+among votes with that ts, the greatest rating.  The selection is two hash
+aggregates keyed by a superset of (movie_id, user_id), so it costs one
+exchange on that key (none on a store bucketed by it), and the key includes
+the user, which spreads a popular movie over many tasks.
 """
 
 from __future__ import annotations
@@ -19,11 +18,21 @@ from marquee.operators.votes import counting_votes
 KEY = ["movie_id", "user_id"]
 
 
-def latest_of_counting(counting: DataFrame) -> DataFrame:
-    """Latest vote per (movie_id, user_id) of rows that already count."""
-    best = F.max(F.struct("ts", "rating")).alias("best")
-    return (counting.groupBy(*KEY).agg(best)
-            .select(*KEY, F.col("best.rating").alias("rating"), F.col("best.ts").alias("ts")))
+def latest_of_counting(counting: DataFrame, clustered: bool = False) -> DataFrame:
+    """Latest vote per (movie_id, user_id) of rows that already count.
+
+    Two hash aggregates with fixed-width buffers: the greatest rating per
+    (movie, user, ts), then per (movie, user) the rating at the greatest ts
+    (``max_by``, which is exact because ts is unique after the first step).
+    Both group by a superset of (movie_id, user_id), so one hash exchange on
+    that key serves both; with ``clustered`` input (a table bucketed by the
+    key) there is no exchange at all.
+    """
+    df = counting if clustered else counting.repartition(*KEY)
+    per_ts = df.groupBy(*KEY, "ts").agg(F.max("rating").alias("rating"))
+    return (per_ts.groupBy(*KEY)
+            .agg(F.max_by("rating", "ts").alias("rating"), F.max("ts").alias("ts"))
+            .select(*KEY, "rating", "ts"))
 
 
 def latest_votes(votes: DataFrame) -> DataFrame:

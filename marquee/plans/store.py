@@ -31,6 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.latest import latest_of_counting
 from marquee.operators.votes import counting_votes
 from marquee.session import table_name
 from marquee.sources.vote_lines import clean_votes, rejected_lines
@@ -92,6 +93,16 @@ class VoteStore:
         return self.spark.table(self.votes_table).select(
             "day", "src_file", "line_no", "user_id", "movie_id", "rating", "ts")
 
+    def latest(self) -> DataFrame:
+        """Latest vote per (movie_id, user_id) over all stored days.
+
+        Stored rows already count and have trimmed ids, and the table is
+        bucketed by the key, so this reads each bucket of every day in one
+        task and shuffles nothing.
+        """
+        rows = self.spark.table(self.votes_table).select("movie_id", "user_id", "rating", "ts")
+        return latest_of_counting(rows, clustered=True)
+
     def quarantine(self) -> DataFrame:
         return self.spark.table(self.quarantine_table).select(
             "day", "src_file", "line_no", "line", "reason")

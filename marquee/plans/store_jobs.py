@@ -121,7 +121,7 @@ def _delivered_days(lines: DataFrame) -> list[str]:
 
 def _store_averages(spark: SparkSession, store: VoteStore) -> RatingsCatalog:
     cat = RatingsCatalog.open(spark, f"{store.root}/serving")
-    cat.store_averages(R.movie_averages(latest_votes(store.votes())))
+    cat.store_averages(R.movie_averages(store.latest()))
     return cat
 
 

@@ -7,7 +7,6 @@ import tempfile
 from pyspark.sql import functions as F
 
 from marquee.operators import ratings as R
-from marquee.operators.latest import latest_votes
 from marquee.plans.catalog import RatingsCatalog
 from marquee.plans.store import VoteStore
 
@@ -24,7 +23,7 @@ def _lines(spark, day, votes):
 
 def _averages(store):
     return {r.movie_id: (r.avg_movie_rating, r.number_of_votes)
-            for r in R.movie_averages(latest_votes(store.votes())).collect()}
+            for r in R.movie_averages(store.latest()).collect()}
 
 
 def _store(spark):
@@ -69,15 +68,15 @@ def test_resume_skips_finished_days_and_redoes_the_rest(spark):
 def test_store_is_bucketed_for_deduplication(spark):
     store = _store(spark)
     store.ingest(_lines(spark, "20240101", DAY1))
-    plan = latest_votes(store.votes())._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan.split("SortAggregate")[-1]
+    plan = store.latest()._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Bucketed: true" in plan
 
 
 def test_refresh_metadata_shows_at_once_without_recomputing(spark):
     store = _store(spark)
     store.ingest(_lines(spark, "20240101", DAY1).unionByName(_lines(spark, "20240102", DAY2)))
     cat = RatingsCatalog.open(spark, tempfile.mkdtemp(prefix="serving-"))
-    cat.store_averages(R.movie_averages(latest_votes(store.votes())))
+    cat.store_averages(R.movie_averages(store.latest()))
     # Made-up metadata deliveries.
     cat.store_lookup(spark.createDataFrame([("m1", "Salt", "90"), ("m2", "Storm", "100"), ("m9", "X", "1")],
                                            "id string, title string, runtime string"))
