@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 # space (U+00A0) or any other white space is part of the value.
 BLANKS = " \t"
 
-# One field of a comma-separated vote line: either enclosed in double quotes
-# (a doubled quote inside stands for one quote; commas allowed), with optional
-# blanks around the quotes, or a run of characters with no comma and no quote.
+# A field of a separated vote line is either enclosed in double quotes (a
+# doubled quote inside stands for one quote; separators allowed), with optional
+# blanks around the quotes, or a run of characters with no separator and no quote.
 def quoted_field(sep: str = ",") -> str:
     """Regex for a double-quoted field, blanks (other than ``sep``) around it."""
     b = "".join(_escape(c) for c in BLANKS if c != sep)
@@ -59,7 +59,8 @@ def trim_blanks(c: Column | str, blanks: str = BLANKS) -> Column:
 
 def strip_one_cr(c: Column | str) -> Column:
     """Remove one trailing carriage return (a CRLF file read as LF lines)."""
-    return F.regexp_replace(_col(c), r"\r\z", "")
+    col = _col(c)
+    return F.when(col.endswith("\r"), col.substr(F.lit(1), F.length(col) - 1)).otherwise(col)
 
 
 def unquote(c: Column | str, blanks: str = BLANKS) -> Column:

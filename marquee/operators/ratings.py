@@ -100,10 +100,13 @@ def filter_expression(text: str) -> Column:
 def query(view: DataFrame, where: str | Column = DEFAULT_FILTER) -> DataFrame:
     """Rows of the view for which ``where`` is true, best rated first.
 
-    A null result counts as false.  Ties go to movie_id, then movie_title.
+    A null result counts as false (``where`` keeps only true rows), and the
+    condition stays a plain conjunction so Spark can push its parts on the
+    aggregate's columns below the metadata join.  Ties go to movie_id, then
+    movie_title.
     """
     cond = filter_expression(where) if isinstance(where, str) else where
-    return (view.where(F.coalesce(cond, F.lit(False)))
+    return (view.where(cond)
             .orderBy(F.desc("avg_movie_rating"), "movie_id", F.asc_nulls_first("movie_title")))
 
 

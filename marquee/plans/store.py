@@ -123,9 +123,12 @@ class VoteStore:
                          "CAST(NULL AS STRING)")
 
     def _write_votes(self, rows: DataFrame, mode: str) -> None:
-        # Hash-partitioning by the bucket key puts each bucket in one task, so
-        # every (day, bucket) gets one file instead of one per input task.
-        data = rows.select(*STORE_COLUMNS).repartition(self.buckets, "movie_id", "user_id")
+        # Partitioning the write by (day, bucket id) gives every (day, bucket)
+        # one file, written by one task, while all days and buckets are
+        # written in parallel.  ``hash`` is the same Murmur3 hash that assigns
+        # rows to buckets.
+        bucket = F.expr(f"pmod(hash(movie_id, user_id), {self.buckets})")
+        data = rows.select(*STORE_COLUMNS).repartition("day", bucket)
         writer = data.write
         if mode == "overwrite":
             writer = writer.option("partitionOverwriteMode", "dynamic")

@@ -98,19 +98,21 @@ WHERE b.movie_id IS NULL OR a.movie_id IS NULL OR a.number_of_votes <> b.number_
 
 
 # ------------------------------------------------------------------- helpers
-def bucket_count(rows: int, rows_per_bucket: int = 4_000_000, most: int = 16_384) -> int:
+def bucket_count(rows: int, least: int = 1, rows_per_bucket: int = 4_000_000, most: int = 16_384) -> int:
     """Buckets for a vote store of about ``rows`` rows.
 
     Every bucket of every day is read by the same task when votes are
-    deduplicated, so the count sizes those tasks (a few million rows each).
+    deduplicated, so the count sizes those tasks (a few million rows each);
+    ``least`` keeps at least that many tasks busy on a small store.
     """
-    return max(1, min(most, math.ceil(rows / rows_per_bucket)))
+    return max(least, min(most, math.ceil(rows / rows_per_bucket)))
 
 
 def history_store(spark: SparkSession, folder: str, name: str = "store") -> VoteStore:
     """A fresh store under the checkpoint folder, loaded with the folder's history."""
     history = tables.votes(spark, folder)
-    store = VoteStore.open(spark, job_folder(spark, name), bucket_count(history.count()))
+    cores = spark.sparkContext.defaultParallelism
+    store = VoteStore.open(spark, job_folder(spark, name), bucket_count(history.count(), 1))
     store.load_history(history)
     return store
 
@@ -155,7 +157,8 @@ def quarantine_vote_lines(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_daily_votes(spark: SparkSession, folder: str) -> DataFrame:
     """All received raw files parsed into the day-partitioned store."""
     lines = tables.vote_lines(spark, folder)
-    store = VoteStore.open(spark, job_folder(spark, "ingest"), bucket_count(lines.count()))
+    cores = spark.sparkContext.defaultParallelism
+    store = VoteStore.open(spark, job_folder(spark, "ingest"), bucket_count(lines.count(), cores))
     store.ingest(lines)
     return store.votes()
 

@@ -24,6 +24,7 @@ from marquee.functions.text import (
     exact_fields_pattern,
     leading_fields_pattern,
     strip_one_cr,
+    trim_blanks,
     unquote,
     unquote_exact,
 )
@@ -36,19 +37,44 @@ def _blanks_for(sep: str) -> str:
     return "".join(c for c in " \t" if c != sep)
 
 
+def _split_pattern(sep: str) -> str:
+    return {"\t": "\t", "|": "\\|"}.get(sep, sep)
+
+
 def _strict_fields(body: Column, sep: str) -> tuple[Column, list[Column]]:
+    """Whether the line has exactly four fields, and the four unquoted, trimmed fields.
+
+    Lines without a double quote (nearly all) are split with ``split``; only
+    quoted lines go through the full field pattern.  ``CASE WHEN`` evaluates
+    just the branch a line needs.
+    """
     pattern = exact_fields_pattern(4, sep)
     blanks = _blanks_for(sep)
-    fields = [unquote(F.regexp_extract(body, pattern, i), blanks) for i in range(1, 5)]
-    return body.rlike(pattern), fields
+    quoted = body.contains('"')
+    parts = F.split(body, _split_pattern(sep), -1)
+    fields = [F.when(quoted, unquote(F.regexp_extract(body, pattern, i), blanks))
+              .otherwise(trim_blanks(parts[i - 1], blanks)) for i in range(1, 5)]
+    four = F.when(quoted, body.rlike(pattern)).otherwise(F.size(parts) == 4)
+    return four, fields
+
+
+def _spread(lines: DataFrame) -> DataFrame:
+    """Spread a small input that arrives in fewer partitions than there are
+    cores; inputs with enough partitions are parsed where they are read."""
+    if lines.isStreaming:
+        return lines
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
 
 
 def _parsed(lines: DataFrame, sep: str) -> DataFrame:
     body = strip_one_cr(F.col("line"))
     matched, (user, movie, rating_txt, ts_txt) = _strict_fields(body, sep)
-    return lines.select(
+    return _spread(lines).select(
         "day", "src_file", "line_no", "line",
-        body.rlike(r"^[ \t\n\r\f]*$").alias("_blank"),
+        (F.trim(body, F.lit(" \t\n\r\f")) == "").alias("_blank"),
         matched.alias("_four"),
         user.alias("user_id"), movie.alias("movie_id"),
         rating_txt.alias("_rating_txt"), ts_txt.alias("_ts_txt"),
@@ -104,11 +130,18 @@ def permissive_votes(lines: DataFrame, sep: str = ",") -> DataFrame:
     """
     body = strip_one_cr(F.col("line"))
     pattern = leading_fields_pattern(4, sep)
-    raw = [F.regexp_extract(body, pattern, i) for i in range(1, 5)]
+    quoted = body.contains('"')
+    parts = F.split(body, _split_pattern(sep), -1)
+
+    def field(i: int) -> Column:
+        plain = F.when(F.size(parts) > i - 1, parts[i - 1]).otherwise(F.lit(""))
+        return F.when(quoted, F.regexp_extract(body, pattern, i)).otherwise(plain)
+
+    raw = [field(i) for i in range(1, 5)]
     blanks = _blanks_for(sep)
     rating_txt = unquote(raw[2], blanks)
     ts_txt = unquote(raw[3], blanks)
-    return lines.where(body != "").select(
+    return _spread(lines).where(body != "").select(
         "day", "src_file", "line_no",
         empty_to_null(unquote_exact(raw[0])).alias("user_id"),
         empty_to_null(unquote_exact(raw[1])).alias("movie_id"),
