@@ -133,3 +133,47 @@ def unlisted(averages: DataFrame, lookup: DataFrame) -> DataFrame:
     """Rated movies whose id equals no trimmed lookup id."""
     ids = lookup.select(trim_blanks("id").alias("movie_id"))
     return averages.join(ids, "movie_id", "left_anti")
+
+
+def averages_by_day(counting: DataFrame) -> DataFrame:
+    """Per movie and day: mean and count over latest votes as of that day's files.
+
+    Incremental form of :func:`movie_averages` over the days in order: each
+    (movie, user) pair's winner can only change on days that bring it a vote,
+    so per pair the running best ``(ts, rating)`` over its own days gives the
+    winner changes; each change adds its rating (and, for a first vote, one
+    to the count) and removes the rating it replaces.  Summing those deltas
+    per (movie, day) and accumulating over the movie's days gives the series.
+    Windows are per pair (a pair's days) and per movie (its days), never
+    over all votes of a movie.
+    """
+    from pyspark.sql import Window
+
+    key = ["movie_id", "user_id"]
+    per_day = (counting.groupBy(*key, "day")
+               .agg(F.max(F.struct("ts", "rating")).alias("best")))
+    w = Window.partitionBy(*key).orderBy("day")
+    running = per_day.withColumn("win", F.max("best").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    prev = running.withColumn("prev", F.lag("win").over(w))
+    changes = prev.where(F.col("prev").isNull() | (F.col("win") != F.col("prev")))
+    deltas = changes.select(
+        "movie_id", "day",
+        (F.col("win.rating") - F.coalesce(F.col("prev.rating"), F.lit(0.0))).alias("d_sum"),
+        F.when(F.col("prev").isNull(), 1).otherwise(0).alias("d_count"))
+    per_movie_day = deltas.groupBy("movie_id", "day").agg(F.sum("d_sum").alias("d_sum"),
+                                                          F.sum("d_count").alias("d_count"))
+    # The day folders, numbered in order: one row per day, a small bounded table.
+    days = (counting.select("day").distinct()
+            .withColumn("_i", F.row_number().over(Window.orderBy("day"))).checkpoint())
+    last = days.count()
+    first = per_movie_day.join(F.broadcast(days), "day").groupBy("movie_id").agg(F.min("_i").alias("_from"))
+    # Every day from the movie's first vote on, so days without its votes carry the level.
+    grid = (first.select("movie_id", F.explode(F.sequence("_from", F.lit(last))).alias("_i"))
+            .join(F.broadcast(days), "_i").drop("_i"))
+    filled = grid.join(per_movie_day, ["movie_id", "day"], "left")
+    m = Window.partitionBy("movie_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    total = filled.select("movie_id", "day",
+                          F.sum(F.coalesce("d_sum", F.lit(0.0))).over(m).alias("_sum"),
+                          F.sum(F.coalesce("d_count", F.lit(0))).over(m).alias("number_of_votes"))
+    return total.select("movie_id", "day", (F.col("_sum") / F.col("number_of_votes")).alias("avg_movie_rating"),
+                        F.col("number_of_votes").cast("bigint").alias("number_of_votes"))

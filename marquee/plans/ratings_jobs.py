@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from marquee.operators import ratings as R
 from marquee.operators.latest import latest_vote_rows as _latest_rows
 from marquee.operators.latest import latest_votes
-from marquee.operators.votes import days_up_to, select_days, with_null_rating_or_ts_dropped
+from marquee.operators.votes import counting_votes, days_up_to, select_days, with_null_rating_or_ts_dropped
 from marquee.plans.catalog import RatingsCatalog
 from marquee.session import job_folder
 from marquee.sources import tables
@@ -131,6 +131,19 @@ SELECT id, title, runtime FROM lookup WHERE lower(title) LIKE 's%'
 
 LOOKUP_PASSTHROUGH_VIEW_SQL = RATINGS_VIEW_SQL
 
+RATINGS_TREND_BY_DAY_SQL = f"""
+WITH c AS ({COUNTING_VOTES_SQL}),
+d AS (SELECT DISTINCT day AS as_of FROM c),
+upto AS (SELECT d.as_of, c.* FROM d JOIN c ON c.day <= d.as_of),
+latest AS (
+  SELECT as_of, movie_id, rating FROM (
+    SELECT as_of, movie_id, rating,
+           row_number() OVER (PARTITION BY as_of, movie_id, user_id ORDER BY ts DESC, rating DESC) AS rn
+    FROM upto) r WHERE rn = 1)
+SELECT movie_id, as_of AS day, avg(rating) AS avg_movie_rating, count(*) AS number_of_votes
+FROM latest GROUP BY movie_id, as_of
+"""
+
 
 # ------------------------------------------------------------------------- jobs
 def latest_vote(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,6 +229,11 @@ def ratings_as_of_day(spark: SparkSession, folder: str, day: str = "20240229") -
     return R.movie_averages(latest_votes(days_up_to(tables.votes(spark, folder), day)))
 
 
+def ratings_trend_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per movie and history day: average and count over latest votes as of that day."""
+    return R.averages_by_day(counting_votes(tables.votes(spark, folder)))
+
+
 def vote_null_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Vote rows with both rating and ts present."""
     return with_null_rating_or_ts_dropped(tables.votes(spark, folder))

@@ -22,6 +22,7 @@ CASES = [
     ("prefixed_lookup", J.prefixed_lookup, J.PREFIXED_LOOKUP_SQL),
     ("title_prefix_search", J.title_prefix_search, J.TITLE_PREFIX_SEARCH_SQL),
     ("lookup_passthrough_view", J.lookup_passthrough_view, J.LOOKUP_PASSTHROUGH_VIEW_SQL),
+    ("ratings_trend_by_day", J.ratings_trend_by_day, J.RATINGS_TREND_BY_DAY_SQL),
 ]
 
 
