@@ -36,11 +36,18 @@ def movie_averages(latest: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("number_of_votes"))
 
 
+def unprefixed(lookup: DataFrame, prefix: str = "movie_") -> DataFrame:
+    """The lookup with ``prefix`` removed from column names that carry it, so a
+    metadata file works whether or not its header is already prefixed."""
+    return lookup.toDF(*[c[len(prefix):] if c.startswith(prefix) else c for c in lookup.columns])
+
+
 def lookup_side(lookup: DataFrame) -> DataFrame:
     """Lookup rows keyed by trimmed id, with title and runtime as stored."""
-    return lookup.select(trim_blanks("id").alias("_lookup_id"),
-                         F.col("title").alias("movie_title"),
-                         F.col("runtime").alias("movie_runtime"))
+    lk = unprefixed(lookup)
+    return lk.select(trim_blanks("id").alias("_lookup_id"),
+                     F.col("title").alias("movie_title"),
+                     F.col("runtime").alias("movie_runtime"))
 
 
 def ratings_view(averages: DataFrame, lookup: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:

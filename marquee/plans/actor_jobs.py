@@ -18,7 +18,7 @@ from marquee.operators.joins import broadcast_if_small
 from marquee.plans.ratings_jobs import MOVIE_AVERAGES_SQL
 from marquee.sources import tables
 
-# ---------------------------------------------------------------- reference SQL
+# ------------------------------------------------- SQL statements of the results
 CAST_TYPE_SQL = ('\'[{"order":"INTEGER","cast_id":"INTEGER","id":"INTEGER","gender":"INTEGER",'
                  '"name":"VARCHAR","character":"VARCHAR","credit_id":"VARCHAR"}]\'')
 

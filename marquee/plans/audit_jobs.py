@@ -19,7 +19,7 @@ from marquee.plans.ratings_jobs import (
 )
 from marquee.sources import tables
 
-# ---------------------------------------------------------------- reference SQL
+# ------------------------------------------------- SQL statements of the results
 HALF_STARS_SQL = "(0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)"
 
 TIED_VOTES_SQL = f"""

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.ratings import unprefixed
 from marquee.session import table_name
 
 AVERAGES_SCHEMA = "movie_id string, avg_movie_rating double, number_of_votes bigint"
@@ -56,8 +57,9 @@ class RatingsCatalog:
                    averages.select("movie_id", "avg_movie_rating", "number_of_votes"), "averages")
 
     def store_lookup(self, lookup: DataFrame) -> None:
-        """Replace the stored metadata file (``id, title, runtime`` and any other columns)."""
-        self._swap(self.lookup_table, lookup, "lookup")
+        """Replace the stored metadata file (``id, title, runtime`` and any other
+        columns; a ``movie_`` prefix on the header is accepted and dropped)."""
+        self._swap(self.lookup_table, unprefixed(lookup), "lookup")
 
     def averages(self) -> DataFrame:
         return self.spark.table(self.averages_table)

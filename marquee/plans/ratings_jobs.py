@@ -25,7 +25,7 @@ from marquee.sources import tables
 from marquee.sources.lookup import prefixed
 from marquee.sources.export import to_json_objects
 
-# ---------------------------------------------------------------- reference SQL
+# ------------------------------------------------- SQL statements of the results
 BLANKS_SQL = "(' ' || chr(9))"
 
 

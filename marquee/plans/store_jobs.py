@@ -30,7 +30,7 @@ from marquee.session import job_folder
 from marquee.sources import tables
 from marquee.sources.vote_lines import clean_votes, permissive_votes
 
-# ---------------------------------------------------------------- reference SQL
+# ------------------------------------------------- SQL statements of the results
 CLEAN_DAILY_SCAN_SQL = clean_lines_sql("WHERE day = '20240401'")
 INGEST_DAILY_VOTES_SQL = clean_lines_sql()
 TAB_DELIMITED_SCAN_SQL = clean_lines_sql(sep="\t")

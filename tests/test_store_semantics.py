@@ -89,3 +89,21 @@ def test_refresh_metadata_shows_at_once_without_recomputing(spark):
     rows = sorted((r.movie_id, r.movie_title) for r in spark.sql(f"SELECT * FROM {name}").collect())
     assert rows == [("m1", "Sand"), ("m1", "Sand II"), ("m2", None), ("m3", None)]
     assert spark.table(cat.averages_table).inputFiles() == before
+
+
+def test_prefixed_metadata_and_global_view(spark):
+    store = _store(spark)
+    store.ingest(_lines(spark, "20240101", DAY1))
+    cat = RatingsCatalog.open(spark, tempfile.mkdtemp(prefix="serving-"))
+    cat.store_averages(R.movie_averages(store.latest()))
+    # Made-up metadata whose header is already prefixed.
+    cat.store_lookup(spark.createDataFrame([("m1", "Salt", "90")],
+                                           "movie_id string, movie_title string, movie_runtime string"))
+    name = cat.publish_view(global_view=True)
+    assert name.startswith("global_temp.")
+    rows = sorted(tuple(r) for r in spark.sql(f"SELECT movie_id, movie_title FROM {name}").collect())
+    assert rows == [("m1", "Salt"), ("m2", None)]
+    view = R.ratings_view(R.movie_averages(store.latest()),
+                          spark.createDataFrame([("m2", "Storm", "100")],
+                                                "movie_id string, movie_title string, movie_runtime string"))
+    assert sorted((r.movie_id, r.movie_title) for r in view.collect()) == [("m1", None), ("m2", "Storm")]
