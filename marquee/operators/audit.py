@@ -102,7 +102,9 @@ def top_voters(latest: DataFrame, n: int = 10) -> DataFrame:
 
 def user_history(votes: DataFrame, user: str) -> DataFrame:
     """One user's counting votes ('raw') and latest votes ('latest'), by movie then ts."""
-    mine = counting_votes(votes).where(F.col("user_id") == user)
+    # A trimmed id equal to ``user`` contains it: that weaker test reaches the
+    # Parquet scan as a pushed filter; the exact one runs after trimming.
+    mine = counting_votes(votes.where(F.col("user_id").contains(user))).where(F.col("user_id") == user)
     raw = mine.select(F.lit("raw").alias("stage"), "movie_id", "rating", "ts", "day")
     latest = latest_of_counting(mine.select(*KEY, "rating", "ts")).select(
         F.lit("latest").alias("stage"), "movie_id", "rating", "ts", F.lit(None).cast("string").alias("day"))

@@ -32,6 +32,20 @@ def day_paths(root: str, days: list[str] | None) -> list[str]:
     return [f"{root}/{d}/*/*" for d in days]
 
 
+def matching_days(spark: SparkSession, root: str, pattern: str) -> list[str]:
+    """Day folders under ``root`` whose whole name matches ``pattern``.
+
+    The folders are listed with Spark's file listing (the ``binaryFile``
+    source with only the path selected, so no file content is read); the
+    pattern is anchored at both ends and may contain groups.
+    """
+    listing = (spark.read.format("binaryFile").load(f"{root.rstrip('/')}/*/*/*")
+               .select(F.regexp_extract("path", DAY_FROM_PATH, 1).alias("day")).distinct()
+               .where(F.col("day").rlike(f"^(?:{pattern})$")))
+    # One row per day folder: a list bounded by the number of days.
+    return sorted(r.day for r in listing.collect())
+
+
 def _read(spark: SparkSession, paths: list[str], sep: str, mode: str) -> DataFrame:
     reader = (spark.read.schema(VOTE_FILE_SCHEMA).option("sep", sep).option("mode", mode)
               .option("header", False).option("quote", '"').option("escape", '"')

@@ -91,6 +91,9 @@ def test_daily_file_reader_matches_line_parser(spark):
     assert got == want
     assert all(r.src_file.endswith("ratings.20240102.partition1.csv") for r in files.collect())
     assert daily_files.read_permissive(spark, root).count() == 2 * len([g for g in good if g])
+    assert daily_files.matching_days(spark, root, ".*2") == ["20240102"]
+    assert daily_files.matching_days(spark, root, "(2024)01(0[12])") == ["20240101", "20240102"]
+    assert daily_files.matching_days(spark, root, "0101") == []
 
 
 def test_header_csv_and_prefix(spark):
