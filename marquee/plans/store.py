@@ -6,8 +6,8 @@ Layout
                            and each bucket file is sorted by
                            ``(movie_id, user_id, ts)``.
     ``<root>/quarantine``  Rejected raw lines with their reason, by day.
-    ``<root>/ingest_log``  One row per delivered day whose replacement has
-                           finished; a restarted ingest skips those days.
+    ``<root>/ingest_log``  One row per (day, delivery) whose replacement has
+                           finished; a restarted ingest skips exactly those.
 
 Why this layout
     * A day is the unit of delivery and of replacement.  Replacing a day
@@ -40,7 +40,7 @@ STORE_SCHEMA = ("src_file string, line_no int, user_id string, movie_id string,
                 "rating double, ts bigint, day string")
 STORE_COLUMNS = ["src_file", "line_no", "user_id", "movie_id", "rating", "ts", "day"]
 QUARANTINE_SCHEMA = "src_file string, line_no int, line string, reason string, day string"
-LOG_SCHEMA = "day string, valid_rows bigint, rejected_rows bigint"
+LOG_SCHEMA = "day string, delivery string"
 
 
 @dataclass
@@ -107,9 +107,9 @@ class VoteStore:
         return self.spark.table(self.quarantine_table).select(
             "day", "src_file", "line_no", "line", "reason")
 
-    def completed_days(self) -> set[str]:
-        """Delivered days whose replacement has finished (bounded by the day count)."""
-        return {r.day for r in self.spark.table(self.log_table).select("day").distinct().collect()}
+    def completed(self) -> set[tuple[str, str]]:
+        """(day, delivery) pairs whose replacement has finished (one per delivery)."""
+        return {(r.day, r.delivery) for r in self.spark.table(self.log_table).distinct().collect()}
 
     def stored_days(self) -> set[str]:
         """Day partitions present in the store, from the catalogue's partition list."""
@@ -163,23 +163,33 @@ class VoteStore:
         self._write_votes(rows, "overwrite" if self.stored_days() else "append")
 
     def ingest(self, lines: DataFrame, days: list[str] | None = None, resume: bool = True,
-               days_per_job: int | None = None, stop_after_jobs: int | None = None) -> list[str]:
+               delivery: str | None = None, days_per_job: int | None = None,
+               stop_after_jobs: int | None = None) -> list[str]:
         """Ingest raw lines of delivered days, replacing each day wholly.
 
         ``lines`` has ``day, src_file, line_no, line``.  Each delivered day
         is replaced by its valid lines (even when it has none), its rejected
-        lines go to the quarantine, and the day is then recorded in the ingest
-        log.  With ``resume``, days already in the log are skipped, so a
-        restart after a stop redoes only unfinished days; replacing a day is
-        itself idempotent, so an interrupted day is simply replaced again.
+        lines go to the quarantine, and then (day, delivery) is recorded in
+        the ingest log.  ``delivery`` names this delivery; when omitted, each
+        day's delivery is identified by a fingerprint of its lines (line
+        count and a sum of row hashes, one aggregate over the lines).  With
+        ``resume``, (day, delivery) pairs already logged are skipped, so a
+        restart redoes only unfinished days, while a corrected redelivery of
+        a day is a new delivery and is applied.  Replacing a day is itself
+        idempotent, so an interrupted day is simply replaced again.
         ``stop_after_jobs`` ends the run early after that many day batches
         (an operator's bounded run).  Returns the days written by this run.
         """
+        if delivery is None:
+            prints = fingerprints(lines)
+        else:
+            present = days or [r.day for r in lines.select("day").distinct().collect()]
+            prints = {d: delivery for d in present}
         if days is None:
-            days = sorted(r.day for r in lines.select("day").distinct().collect())
+            days = sorted(prints)
         if resume:
-            done = self.completed_days()
-            days = [d for d in days if d not in done]
+            done = self.completed()
+            days = [d for d in days if (d, prints.get(d, "")) not in done]
         step = days_per_job or max(1, len(days))
         written: list[str] = []
         for i, start in enumerate(range(0, len(days), step)):
@@ -189,7 +199,7 @@ class VoteStore:
             part = lines.where(F.col("day").isin(batch))
             self.replace_days(clean_votes(part), batch)
             self._quarantine(part, batch)
-            self._log(batch)
+            self._log([(d, prints.get(d, "")) for d in batch])
             written.extend(batch)
         return written
 
@@ -202,10 +212,9 @@ class VoteStore:
         rejected = rejected_lines(lines).select("src_file", "line_no", "line", "reason", "day")
         rejected.write.insertInto(self.quarantine_table)
 
-    def _log(self, days: list[str]) -> None:
-        # One small row per finished day; written only after the day's data.
-        entry = self.spark.createDataFrame([(d, None, None) for d in days], LOG_SCHEMA)
-        entry.write.insertInto(self.log_table)
+    def _log(self, entries: list[tuple[str, str]]) -> None:
+        # One small row per finished (day, delivery); written after the day's data.
+        self.spark.createDataFrame(entries, LOG_SCHEMA).write.insertInto(self.log_table)
 
     def compact(self, days: list[str] | None = None) -> None:
         """Rewrite days so each (day, bucket) is one file sorted by key and ts.
@@ -220,6 +229,19 @@ class VoteStore:
         self._write_votes(staged, "overwrite")
 
 
+def fingerprints(lines: DataFrame) -> dict[str, str]:
+    """Per delivered day, an identity of its lines: count and sum of row hashes.
+
+    One grouped aggregate; the result has one row per day.
+    """
+    h = F.xxhash64("src_file", "line_no", "line")
+    rows = (lines.groupBy("day")
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.sum(h.cast("decimal(20,0)")).alias("s"))
+            .collect())
+    return {r.day: f"{r.n}:{r.s}" for r in rows}
+
+
 def _day_literal(day: str) -> str:
     if not day.replace("-", "").isalnum():
         raise ValueError(f"not a day folder name: {day!r}")

@@ -37,12 +37,14 @@ def test_days_replace_and_revert(spark):
     store.ingest(_lines(spark, "20240102", DAY2))
     both = {"m1": (4.5, 2), "m2": (0.5, 1), "m3": (3.0, 1)}
     assert _averages(store) == both
-    # Loading the same delivery again changes nothing.
+    # Loading the same delivery again changes nothing, whether it is skipped
+    # as already done or applied once more.
+    assert store.ingest(_lines(spark, "20240102", DAY2)) == []
     store.ingest(_lines(spark, "20240102", DAY2), resume=False)
     assert _averages(store) == both
     assert store.votes().count() == len(DAY1) + len(DAY2)
     # A redelivery with no valid line empties the day; older votes come back.
-    store.ingest(_lines(spark, "20240102", [("u1", "m1", "abc", 300)]), resume=False)
+    assert store.ingest(_lines(spark, "20240102", [("u1", "m1", "abc", 300)])) == ["20240102"]
     assert _averages(store) == {"m1": (3.0, 2), "m2": (0.5, 1)}
     assert store.votes().where(F.col("day") == "20240102").count() == 0
     assert {r.reason for r in store.quarantine().collect()} == {"bad_rating"}
