@@ -107,6 +107,27 @@ class VoteStore:
         return self.spark.table(self.quarantine_table).select(
             "day", "src_file", "line_no", "line", "reason")
 
+    def report(self, days: list[str] | None = None) -> DataFrame:
+        """Per delivered day: valid rows stored and rejected lines by reason.
+
+        Reads the ingest log for the delivered days, the store and the
+        quarantine; every aggregate is grouped by day, so the result has one
+        row per delivered day.
+        """
+        delivered = self.spark.table(self.log_table).select("day").distinct()
+        if days is not None:
+            delivered = delivered.where(F.col("day").isin(days))
+        valid = (self.votes().join(delivered, "day", "left_semi").groupBy("day")
+                 .agg(F.count(F.lit(1)).alias("valid_rows")))
+        reasons = ["blank", "field_count", "empty_field", "bad_rating", "bad_ts"]
+        q = self.quarantine().join(delivered, "day", "left_semi")
+        rejected = q.groupBy("day").agg(
+            F.count(F.lit(1)).alias("rejected_rows"),
+            *[F.count(F.when(F.col("reason") == r, F.lit(1))).alias(r) for r in reasons])
+        out = delivered.join(valid, "day", "left").join(rejected, "day", "left")
+        return out.select("day", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                                   for c in ["valid_rows", "rejected_rows", *reasons]])
+
     def completed(self) -> set[tuple[str, str]]:
         """(day, delivery) pairs whose replacement has finished (one per delivery)."""
         return {(r.day, r.delivery) for r in self.spark.table(self.log_table).distinct().collect()}

@@ -82,6 +82,23 @@ SELECT day, count(*) AS rows, count(DISTINCT user_id) AS users, count(DISTINCT m
 FROM ({CURRENT_VOTES_SQL}) s GROUP BY day
 """
 
+INGEST_REPORT_SQL = f"""
+WITH d AS (SELECT DISTINCT day FROM vote_lines),
+v AS (SELECT day, count(*) AS n FROM ({clean_lines_sql()}) c GROUP BY day),
+r AS (SELECT day, count(*) AS n,
+             count(*) FILTER (WHERE reason = 'blank') AS blank,
+             count(*) FILTER (WHERE reason = 'field_count') AS field_count,
+             count(*) FILTER (WHERE reason = 'empty_field') AS empty_field,
+             count(*) FILTER (WHERE reason = 'bad_rating') AS bad_rating,
+             count(*) FILTER (WHERE reason = 'bad_ts') AS bad_ts
+      FROM ({rejected_lines_sql()}) q GROUP BY day)
+SELECT d.day, coalesce(v.n, 0) AS valid_rows, coalesce(r.n, 0) AS rejected_rows,
+       coalesce(r.blank, 0) AS blank, coalesce(r.field_count, 0) AS field_count,
+       coalesce(r.empty_field, 0) AS empty_field, coalesce(r.bad_rating, 0) AS bad_rating,
+       coalesce(r.bad_ts, 0) AS bad_ts
+FROM d LEFT JOIN v ON v.day = d.day LEFT JOIN r ON r.day = d.day
+"""
+
 COMPACT_VOTE_STORE_SQL = f"""
 SELECT day, src_file, user_id, movie_id, rating, ts FROM ({counting_votes_sql()}) c
 """
@@ -154,6 +171,15 @@ def quarantine_vote_lines(spark: SparkSession, folder: str) -> DataFrame:
     return store.quarantine()
 
 
+def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
+    """After ingesting every received file: per delivered day, valid lines
+    stored and rejected lines by reason, read back from the store."""
+    lines = tables.vote_lines(spark, folder)
+    store = VoteStore.open(spark, job_folder(spark, "ingest"), 1)
+    store.ingest(lines)
+    return store.report()
+
+
 def ingest_daily_votes(spark: SparkSession, folder: str) -> DataFrame:
     """All received raw files parsed into the day-partitioned store."""
     lines = tables.vote_lines(spark, folder)

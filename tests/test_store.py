@@ -23,6 +23,7 @@ CASES = [
     ("movie_ratings_job", J.movie_ratings_job, J.MOVIE_RATINGS_JOB_SQL),
     ("daily_vote_counts", J.daily_vote_counts, J.DAILY_VOTE_COUNTS_SQL),
     ("reprocess_impact", J.reprocess_impact, J.REPROCESS_IMPACT_SQL),
+    ("ingest_report", J.ingest_report, J.INGEST_REPORT_SQL),
 ]
 
 
