@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from marquee.operators import ratings as R
 from marquee.operators.latest import latest_votes
 from marquee.plans.catalog import RatingsCatalog
-from marquee.plans.line_sql import PERMISSIVE_SCAN_SQL, clean_lines_sql, rejected_lines_sql
+from marquee.plans.line_sql import clean_lines_sql, rejected_lines_sql
 from marquee.plans.ratings_jobs import (
     BLANKS_SQL,
     MOVIE_AVERAGES_SQL,
