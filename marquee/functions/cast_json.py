@@ -2,8 +2,9 @@
 
 Each film's ``cast`` column holds a JSON array of objects.  Decoding uses
 Spark's JSON reader with a fixed schema: keys outside the schema are ignored, a
-missing key or a value of another type gives a null field, and text that is
-not one complete JSON array gives a null list.
+missing or null key, or a non-integer value for an integer field, gives a null
+field, and text that is not one complete JSON array gives a null list.  (A
+JSON number where text is expected is read as its text.)
 """
 
 from __future__ import annotations
