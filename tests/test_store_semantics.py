@@ -109,3 +109,29 @@ def test_prefixed_metadata_and_global_view(spark):
                           spark.createDataFrame([("m2", "Storm", "100")],
                                                 "movie_id string, movie_title string, movie_runtime string"))
     assert sorted((r.movie_id, r.movie_title) for r in view.collect()) == [("m1", None), ("m2", "Storm")]
+
+
+def test_compaction_gives_one_sorted_file_per_bucket(spark, tiny):
+    import glob
+    import os
+
+    import pyarrow.parquet as pq
+
+    from marquee.sources import tables
+
+    store = VoteStore.open(spark, tempfile.mkdtemp(prefix="store-"), buckets=3)
+    lines = tables.vote_lines(spark, tiny)
+    # Two deliveries of the same days leave several files per bucket.
+    store.ingest(lines, days_per_job=2)
+    store.ingest(lines, resume=False)
+    before = sorted(map(tuple, store.votes().collect()))
+    store.compact()
+    assert sorted(map(tuple, store.votes().collect())) == before
+    for day_dir in glob.glob(os.path.join(store.root, "votes", "day=*")):
+        files = [f for f in os.listdir(day_dir) if f.endswith(".parquet")]
+        buckets = [f.split("_")[-1].split(".")[0] for f in files]
+        assert len(buckets) == len(set(buckets)) <= 3
+        for f in files:
+            t = pq.read_table(os.path.join(day_dir, f), columns=["movie_id", "user_id", "ts"]).to_pylist()
+            keys = [(r["movie_id"], r["user_id"], r["ts"]) for r in t]
+            assert keys == sorted(keys)
