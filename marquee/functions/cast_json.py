@@ -1,10 +1,12 @@
 """The cast list: JSON text to a typed array of cast entries.
 
-Each film's ``cast`` column holds a JSON array of objects.  Decoding uses
-Spark's JSON reader with a fixed schema: keys outside the schema are ignored, a
-missing or null key, or a non-integer value for an integer field, gives a null
-field, and text that is not one complete JSON array gives a null list.  (A
-JSON number where text is expected is read as its text.)
+Each film's ``cast`` column holds a JSON array of objects.  The text is parsed
+once into a Variant, and each of the seven fields is taken only when its JSON
+value has the field's type: integers for ``order, cast_id, id, gender`` (and
+within int range), strings for ``name, character, credit_id``.  A key that is
+missing, null or of another type gives a null field; other keys are ignored.
+Text that is not one complete JSON array gives a null list; ``[]`` an empty
+one.  Everything runs as built-in expressions.
 """
 
 from __future__ import annotations
@@ -28,14 +30,24 @@ CAST_LIST = T.ArrayType(CAST_ENTRY)
 CAST_FIELDS = [f.name for f in CAST_ENTRY.fields]
 
 
+_INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+_INTEGER_FIELDS = {"order", "cast_id", "id", "gender"}
+
+
+def _field(entry: Column, name: str) -> Column:
+    value = F.try_variant_get(entry, f"$.{name}", "variant")
+    kind = F.schema_of_variant(value)
+    if name in _INTEGER_FIELDS:
+        return F.when(kind.isin(*_INTEGER_KINDS), F.try_variant_get(entry, f"$.{name}", "int"))
+    return F.when(kind == "STRING", F.try_variant_get(entry, f"$.{name}", "string"))
+
+
 def decode_cast(c: Column) -> Column:
-    """Decode cast JSON text to ``array<struct<...>>``; null when not a whole array.
-
-    Spark's ``from_json`` returns null for text that does not parse as a whole
-    (for example, cut off) in its default permissive mode, and a field that has
-    the wrong JSON type becomes null on its own.
-    """
-    decoded = F.from_json(c, CAST_LIST, {"mode": "PERMISSIVE"})
-    # A complete array ends with ']' after optional white space; a truncated
-    # text may still decode partially in lenient parsers, so require it.
-    return F.when(c.rlike(r"^\s*\[[\s\S]*\]\s*$"), decoded)
+    """Decode cast JSON text to ``array<struct<...>>``; null unless a whole array."""
+    parsed = F.try_parse_json(c)
+    entries = F.try_variant_get(parsed, "$", "array<variant>")
+    decoded = F.transform(entries, lambda e: F.struct(*[_field(e, n).alias(n) for n in CAST_FIELDS]))
+    # The parser stops after the first JSON value, so also require the text
+    # to be one array from its first to its last non-blank character.
+    whole = c.rlike(r"^\s*\[[\s\S]*\]\s*$") & F.schema_of_variant(parsed).startswith("ARRAY")
+    return F.when(whole, decoded)

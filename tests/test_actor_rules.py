@@ -71,3 +71,26 @@ def test_budgets_film_counts_gender_and_ties(spark):
     women = sorted((r.rank, r.id) for r in top if r.max_gender == 1)
     assert women == [(i + 1, 100 + i) for i in range(10)]
     assert 61 not in {r.id for r in top}
+
+
+def test_cast_values_of_another_type_are_null(spark):
+    # Made-up cast texts with mistyped values, non-object entries and trailing text.
+    rows = [
+        ('[{"id": 1, "order": "3", "name": "A", "gender": 1.5, "extra": [1]}, {"id": 2, "order": 1, "name": 5}]',),
+        ('[{"id": 3, "order": 3000000000, "credit_id": "c"}, 7]',),
+        ('[{"id": 4}] trailing',),
+        ('{"id": 5}',),
+        ('  []  ',),
+    ]
+    from marquee.functions.cast_json import decode_cast
+    from pyspark.sql import functions as F
+
+    got = [r.c for r in spark.createDataFrame(rows, "cast string")
+           .select(decode_cast(F.col("cast")).alias("c")).collect()]
+    a, b = got[0]
+    assert (a.id, a.order, a.name, a.gender) == (1, None, "A", None)
+    assert (b.id, b.order, b.name) == (2, 1, None)
+    first, second = got[1]
+    assert (first.id, first.order, first.credit_id) == (3, None, "c")
+    assert second.id is None and second.name is None
+    assert got[2] is None and got[3] is None and got[4] == []
