@@ -135,3 +135,21 @@ def test_compaction_gives_one_sorted_file_per_bucket(spark, tiny):
             t = pq.read_table(os.path.join(day_dir, f), columns=["movie_id", "user_id", "ts"]).to_pylist()
             keys = [(r["movie_id"], r["user_id"], r["ts"]) for r in t]
             assert keys == sorted(keys)
+
+
+def test_reprocessing_leaves_other_days_files_untouched(spark):
+    import glob
+    import os
+
+    store = _store(spark)
+    store.ingest(_lines(spark, "20240101", DAY1).unionByName(_lines(spark, "20240102", DAY2)))
+
+    def files(day):
+        return sorted(glob.glob(os.path.join(store.root, "votes", f"day={day}", "*.parquet")))
+
+    kept = {f: os.stat(f).st_mtime_ns for f in files("20240101")}
+    replaced = files("20240102")
+    store.ingest(_lines(spark, "20240102", DAY2[:1]))
+    assert {f: os.stat(f).st_mtime_ns for f in files("20240101")} == kept
+    assert set(files("20240102")).isdisjoint(replaced)
+    assert store.votes().where("day = '20240102'").count() == 1
