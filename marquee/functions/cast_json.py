@@ -1,12 +1,16 @@
 """The cast list: JSON text to a typed array of cast entries.
 
-Each film's ``cast`` column holds a JSON array of objects.  The text is parsed
-once into a Variant, and each of the seven fields is taken only when its JSON
-value has the field's type: integers for ``order, cast_id, id, gender`` (and
-within int range), strings for ``name, character, credit_id``.  A key that is
-missing, null or of another type gives a null field; other keys are ignored.
-Text that is not one complete JSON array gives a null list; ``[]`` an empty
-one.  Everything runs as built-in expressions.
+Each film's ``cast`` column holds a JSON array of objects, decoded to the
+fixed seven-field schema.  A key that is missing, null or holds a value of
+another type gives a null field; other keys are ignored.  Text that is not
+one complete JSON array of objects gives a null list; ``[]`` an empty one.
+
+Spark's JSON reader (``from_json``) already nulls a non-integer in an integer
+field, but reads a number or literal found in a text field as its text.  So
+rows whose text shows such a value under ``name``, ``character`` or
+``credit_id`` (rare) are decoded through a Variant with a type check per
+field; every other row takes the faster JSON reader.  Both are built-in
+expressions, and ``CASE WHEN`` runs only the branch a row needs.
 """
 
 from __future__ import annotations
@@ -33,6 +37,10 @@ CAST_FIELDS = [f.name for f in CAST_ENTRY.fields]
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _INTEGER_FIELDS = {"order", "cast_id", "id", "gender"}
 
+# A text field whose value starts like a number, list, object or true/false.
+_MISTYPED_TEXT = r'"(?:name|character|credit_id)"\s*:\s*[-0-9\[{tf]'
+_WHOLE_ARRAY = r"^\s*\[[\s\S]*\]\s*$"
+
 
 def _field(entry: Column, name: str) -> Column:
     value = F.try_variant_get(entry, f"$.{name}", "variant")
@@ -42,12 +50,17 @@ def _field(entry: Column, name: str) -> Column:
     return F.when(kind == "STRING", F.try_variant_get(entry, f"$.{name}", "string"))
 
 
-def decode_cast(c: Column) -> Column:
-    """Decode cast JSON text to ``array<struct<...>>``; null unless a whole array."""
+def _decode_strict(c: Column) -> Column:
     parsed = F.try_parse_json(c)
     entries = F.try_variant_get(parsed, "$", "array<variant>")
+    objects = F.forall(entries, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
     decoded = F.transform(entries, lambda e: F.struct(*[_field(e, n).alias(n) for n in CAST_FIELDS]))
-    # The parser stops after the first JSON value, so also require the text
-    # to be one array from its first to its last non-blank character.
-    whole = c.rlike(r"^\s*\[[\s\S]*\]\s*$") & F.schema_of_variant(parsed).startswith("ARRAY")
-    return F.when(whole, decoded)
+    return F.when(F.schema_of_variant(parsed).startswith("ARRAY") & objects, decoded)
+
+
+def decode_cast(c: Column) -> Column:
+    """Decode cast JSON text to ``array<struct<...>>``; null unless a whole array of objects."""
+    fast = F.from_json(c, CAST_LIST, {"mode": "PERMISSIVE"})
+    # The text must be one array from its first to its last non-blank character.
+    return F.when(c.rlike(_WHOLE_ARRAY),
+                  F.when(c.rlike(_MISTYPED_TEXT), _decode_strict(c)).otherwise(fast))

@@ -77,7 +77,8 @@ def test_cast_values_of_another_type_are_null(spark):
     # Made-up cast texts with mistyped values, non-object entries and trailing text.
     rows = [
         ('[{"id": 1, "order": "3", "name": "A", "gender": 1.5, "extra": [1]}, {"id": 2, "order": 1, "name": 5}]',),
-        ('[{"id": 3, "order": 3000000000, "credit_id": "c"}, 7]',),
+        ('[{"id": 3, "order": 3000000000, "credit_id": "c"}]',),
+        ('[{"id": 6, "name": "F"}, 7]',),
         ('[{"id": 4}] trailing',),
         ('{"id": 5}',),
         ('  []  ',),
@@ -90,7 +91,7 @@ def test_cast_values_of_another_type_are_null(spark):
     a, b = got[0]
     assert (a.id, a.order, a.name, a.gender) == (1, None, "A", None)
     assert (b.id, b.order, b.name) == (2, 1, None)
-    first, second = got[1]
-    assert (first.id, first.order, first.credit_id) == (3, None, "c")
-    assert second.id is None and second.name is None
-    assert got[2] is None and got[3] is None and got[4] == []
+    (only,) = got[1]
+    assert (only.id, only.order, only.credit_id) == (3, None, "c")
+    assert got[2] is None  # an element that is not an object
+    assert got[3] is None and got[4] is None and got[5] == []
