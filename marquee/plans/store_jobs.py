@@ -196,11 +196,16 @@ def current_votes(spark: SparkSession, folder: str) -> DataFrame:
     return store.votes().select(*STORE_OUTPUT)
 
 
+def _history_days(spark: SparkSession, folder: str) -> set[str]:
+    # Days the history holds any row for, counting or not (one row per day).
+    return {r.day for r in tables.votes(spark, folder).select("day").distinct().collect()}
+
+
 def add_days(spark: SparkSession, folder: str) -> DataFrame:
     """Add the never-loaded days and refresh the stored per-movie aggregate."""
     store = history_store(spark, folder)
     lines = tables.vote_lines(spark, folder)
-    loaded = store.stored_days()
+    loaded = _history_days(spark, folder)
     new_days = [d for d in _delivered_days(lines) if d not in loaded]
     store.ingest(lines, days=new_days)
     return _store_averages(spark, store).averages()
@@ -210,7 +215,7 @@ def reprocess_days(spark: SparkSession, folder: str) -> DataFrame:
     """Replace redelivered (already loaded) days wholly and refresh the aggregate."""
     store = history_store(spark, folder)
     lines = tables.vote_lines(spark, folder)
-    loaded = store.stored_days()
+    loaded = _history_days(spark, folder)
     redelivered = [d for d in _delivered_days(lines) if d in loaded]
     store.ingest(lines, days=redelivered)
     return _store_averages(spark, store).averages()
