@@ -134,6 +134,11 @@ def history_store(spark: SparkSession, folder: str, name: str = "store") -> Vote
     return store
 
 
+def _delivery(folder: str) -> str:
+    """The raw lines of a data folder, taken as one delivery into a fresh store."""
+    return f"{folder.rstrip('/')}/vote_lines"
+
+
 def _delivered_days(lines: DataFrame) -> list[str]:
     return sorted(r.day for r in lines.select("day").distinct().collect())
 
@@ -167,7 +172,7 @@ def tab_delimited_scan(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_vote_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected raw lines with their reason, written to the store's quarantine table."""
     store = VoteStore.open(spark, job_folder(spark, "ingest"), 1)
-    store.ingest(tables.vote_lines(spark, folder))
+    store.ingest(tables.vote_lines(spark, folder), delivery=_delivery(folder))
     return store.quarantine()
 
 
@@ -176,7 +181,7 @@ def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
     stored and rejected lines by reason, read back from the store."""
     lines = tables.vote_lines(spark, folder)
     store = VoteStore.open(spark, job_folder(spark, "ingest"), 1)
-    store.ingest(lines)
+    store.ingest(lines, delivery=_delivery(folder))
     return store.report()
 
 
@@ -185,14 +190,14 @@ def ingest_daily_votes(spark: SparkSession, folder: str) -> DataFrame:
     lines = tables.vote_lines(spark, folder)
     cores = spark.sparkContext.defaultParallelism
     store = VoteStore.open(spark, job_folder(spark, "ingest"), bucket_count(lines.count(), cores))
-    store.ingest(lines)
+    store.ingest(lines, delivery=_delivery(folder))
     return store.votes()
 
 
 def current_votes(spark: SparkSession, folder: str) -> DataFrame:
     """The store after history and every delivery: delivered days replaced wholly."""
     store = history_store(spark, folder)
-    store.ingest(tables.vote_lines(spark, folder))
+    store.ingest(tables.vote_lines(spark, folder), delivery=_delivery(folder))
     return store.votes().select(*STORE_OUTPUT)
 
 
@@ -207,7 +212,7 @@ def add_days(spark: SparkSession, folder: str) -> DataFrame:
     lines = tables.vote_lines(spark, folder)
     loaded = _history_days(spark, folder)
     new_days = [d for d in _delivered_days(lines) if d not in loaded]
-    store.ingest(lines, days=new_days)
+    store.ingest(lines, days=new_days, delivery=_delivery(folder))
     return _store_averages(spark, store).averages()
 
 
@@ -217,14 +222,14 @@ def reprocess_days(spark: SparkSession, folder: str) -> DataFrame:
     lines = tables.vote_lines(spark, folder)
     loaded = _history_days(spark, folder)
     redelivered = [d for d in _delivered_days(lines) if d in loaded]
-    store.ingest(lines, days=redelivered)
+    store.ingest(lines, days=redelivered, delivery=_delivery(folder))
     return _store_averages(spark, store).averages()
 
 
 def current_movie_averages(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the stored aggregate from the whole current store, swapped in atomically."""
     store = history_store(spark, folder)
-    store.ingest(tables.vote_lines(spark, folder))
+    store.ingest(tables.vote_lines(spark, folder), delivery=_delivery(folder))
     return _store_averages(spark, store).averages()
 
 
@@ -255,7 +260,7 @@ def movie_ratings_job(spark: SparkSession, folder: str,
     the caller's filter over the view, best rated first.
     """
     store = history_store(spark, folder)
-    store.ingest(tables.vote_lines(spark, folder))
+    store.ingest(tables.vote_lines(spark, folder), delivery=_delivery(folder))
     cat = _store_averages(spark, store)
     cat.store_lookup(tables.lookup(spark, folder))
     cat.publish_view()
@@ -265,7 +270,7 @@ def movie_ratings_job(spark: SparkSession, folder: str,
 def daily_vote_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, distinct users and distinct movies per day of the current store."""
     store = history_store(spark, folder)
-    store.ingest(tables.vote_lines(spark, folder))
+    store.ingest(tables.vote_lines(spark, folder), delivery=_delivery(folder))
     return (store.votes().groupBy("day")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_distinct("user_id").alias("users"),
