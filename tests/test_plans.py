@@ -41,3 +41,19 @@ def test_core_ratings_plans_stay_in_the_jvm(spark, tiny):
         plan = _plan(df)
         assert "EvalPython" not in plan and "PythonUDF" not in plan
     assert "Exchange" not in _plan(store.latest())
+
+
+def test_line_parsing_spreads_only_small_inputs(spark):
+    from marquee.sources.vote_lines import clean_votes
+
+    cores = spark.sparkContext.defaultParallelism
+    rows = [("20240101", "f", i, f"u{i},m1,4.0,{i}") for i in range(200)]
+    lines = spark.createDataFrame(rows, "day string, src_file string, line_no int, line string")
+    many = lines.repartition(cores * 2)
+    one = lines.coalesce(1)
+    def spreads(df):
+        return _plan(df).count("RoundRobinPartitioning")
+
+    assert spreads(clean_votes(many)) <= spreads(many)
+    assert spreads(clean_votes(one)) > spreads(one)
+    assert clean_votes(many).count() == clean_votes(one).count() == 200
