@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import mixing, quality, sharding
-from marquee.llm.tables import kept, read_table, word_count
+from marquee.llm import mixing, quality, sharding, substrings
+from marquee.llm.tables import SPACES, kept, read_table, word_count
 
 
 def text_crc32(text: Column) -> Column:
@@ -36,3 +36,10 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     mixed = mixing.mix_sources(docs, targets).withColumnRenamed("source", "__source").drop("target")
     return mixed.join(targets, F.col("source").eqNullSafe(F.col("__source"))).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies", "source")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document after passages of 50 words that an earlier document has are removed."""
+    cut = substrings.remove_repeated_passages(read_table(spark, folder, "documents"))
+    words = F.regexp_replace(F.btrim(F.coalesce("kept_text", F.lit("")), F.lit(SPACES)), "[ \\x09-\\x0D]+", " ")
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))

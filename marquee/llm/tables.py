@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marquee.session import job_folder
 
@@ -37,3 +43,23 @@ def without(df: DataFrame, *names: str) -> DataFrame:
     """Drop input columns whose names an operator is about to use for its output."""
     taken = {n.lower() for n in names}
     return df.select(*[F.col(f"`{c}`") for c in df.columns if c.lower() not in taken])
+
+
+def in_tasks(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+             schema: str | StructType) -> DataFrame:
+    """Run a function of Arrow batches in Spark's tasks.
+
+    The package's code travels with the function, so Python workers need numpy
+    and pyarrow but not this package on their path.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
+    return df.mapInArrow(function, schema)
+
+
+def row_mark(docs: DataFrame) -> Column:
+    """A document's identity when tables are joined again: id and text, so rows that share one of them stay apart."""
+    return F.xxhash64(F.col("doc_id"), F.col("text"), F.length("text"))
+
+
+def columns_of(batch: pa.RecordBatch) -> list[list]:
+    return [c.to_pylist() for c in batch.columns]

@@ -18,15 +18,24 @@ _GAP[[9, 10, 11, 12, 13, 32]] = True
 
 _IN_WORD = 0x9E3779B97F4A7C15
 _IN_TEXT = 0xD1342543DE82EF95
+_OUT_OF_WORD, _OUT_OF_TEXT = pow(_IN_WORD, -1, 2**64), pow(_IN_TEXT, -1, 2**64)
 #: Bytes hashed at once; longer texts are hashed piece by piece, cut at white space.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
+
+
+_TABLES: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """base**0 .. base**(n-1) modulo 2**64."""
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
+    """base**0 .. base**(n-1) modulo 2**64; short tables are kept for the next text."""
+    table = _TABLES.get(base)
+    if table is None or len(table) < n:
+        table = np.full(max(n, 1 << 16), base, np.uint64)
+        table[0] = 1
+        table = np.multiply.accumulate(table)
+        if n <= 2 * BLOCK:
+            _TABLES[base] = table
+    return table[:n]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -37,15 +46,14 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def _hash_block(data: np.ndarray, table: np.ndarray) -> np.ndarray:
-    inside = ~_GAP[data]
-    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
-    if not len(edges):
-        return np.empty(0, np.uint64)
-    lengths = edges[1::2] - edges[::2]
-    first = np.cumsum(lengths) - lengths
-    place = np.arange(int(lengths.sum())) - np.repeat(first, lengths)
-    terms = table[data[inside]] * powers(_IN_WORD, int(lengths.max()))[place]
-    return mix(np.add.reduceat(terms, first))
+    """Polynomials in the words' bytes, read off one running sum over the text."""
+    gap = np.ones(len(data) + 2, bool)
+    gap[1:-1] = _GAP[data]
+    edges = np.flatnonzero(gap[1:] != gap[:-1])
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(table[data] * powers(_IN_WORD, len(data)), out=sums[1:])
+    start, end = edges[::2], edges[1::2]
+    return mix((sums[end] - sums[start]) * powers(_OUT_OF_WORD, len(data) + 1)[start])
 
 
 def _blocks(text: bytes):
@@ -67,16 +75,27 @@ def word_hashes(text: bytes | None, fold_case: bool = False) -> np.ndarray:
     return parts[0] if len(parts) == 1 else np.concatenate(parts)
 
 
+def word_edges(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Byte offsets at which words start and end."""
+    gap = np.ones(len(text) + 2, bool)
+    gap[1:-1] = _GAP[np.frombuffer(text, np.uint8)]
+    edges = np.flatnonzero(gap[1:] != gap[:-1])
+    return edges[::2], edges[1::2]
+
+
+def signed(x: np.ndarray) -> np.ndarray:
+    """The same 64 bits as Spark's long."""
+    return x.view(np.int64)
+
+
 class Windows:
     """Hashes of runs of consecutive words, of any length, from one prefix sum."""
 
-    _inverse = pow(_IN_TEXT, -1, 2**64)
-
     def __init__(self, words: np.ndarray):
         self.n = len(words)
         self._sums = np.zeros(self.n + 1, np.uint64)
         np.cumsum(words * powers(_IN_TEXT, self.n), out=self._sums[1:])
-        self._undo = powers(self._inverse, self.n + 1)
+        self._undo = powers(_OUT_OF_TEXT, self.n + 1)
 
     def runs(self, size: int) -> np.ndarray:
         """The hash of every run of `size` words, by first word."""
