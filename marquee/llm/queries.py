@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import mixing, quality, sharding, substrings
+from marquee.llm import jaccard, mixing, quality, sharding, substrings
 from marquee.llm.tables import SPACES, kept, read_table, word_count
 
 
@@ -43,3 +43,9 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     cut = substrings.remove_repeated_passages(read_table(spark, folder, "documents"))
     words = F.regexp_replace(F.btrim(F.coalesce("kept_text", F.lit("")), F.lit(SPACES)), "[ \\x09-\\x0D]+", " ")
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies: three-word n-grams, similarity of 0.9 or more."""
+    grouped = jaccard.similar_documents(read_table(spark, folder, "documents").select("doc_id", "text"), size=3, percent=90)
+    return grouped.select("doc_id", "n_shingles", "component_id")

@@ -45,14 +45,18 @@ def without(df: DataFrame, *names: str) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in df.columns if c.lower() not in taken])
 
 
+def ship_code() -> None:
+    """Let functions of this package travel to the tasks by value."""
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
+
+
 def in_tasks(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
              schema: str | StructType) -> DataFrame:
     """Run a function of Arrow batches in Spark's tasks.
 
-    The package's code travels with the function, so Python workers need numpy
-    and pyarrow but not this package on their path.
+    Python workers need numpy and pyarrow, but not this package on their path.
     """
-    cloudpickle.register_pickle_by_value(sys.modules[__package__])
+    ship_code()
     return df.mapInArrow(function, schema)
 
 
