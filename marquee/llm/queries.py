@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import jaccard, mixing, quality, sharding, substrings
+from marquee.llm import jaccard, mixing, packing, quality, sharding, substrings
 from marquee.llm.tables import SPACES, kept, read_table, word_count
 
 
@@ -49,3 +52,14 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies: three-word n-grams, similarity of 0.9 or more."""
     grouped = jaccard.similar_documents(read_table(spark, folder, "documents").select("doc_id", "text"), size=3, percent=90)
     return grouped.select("doc_id", "n_shingles", "component_id")
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """The pieces of all documents in sequences of 2048 tokens.
+
+    `tokenizer` is the path of a tokenizer definition; by default
+    word_bpe_49k.json in the folder that TOKENIZER_DIR names.
+    """
+    path = Path(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    pieces = packing.pack_documents(read_table(spark, folder, "documents"), path.read_text(encoding="utf-8"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

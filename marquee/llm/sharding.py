@@ -74,6 +74,42 @@ def find_splitters(keys: DataFrame, wanted: list[int], slack: int) -> list[tuple
     return [found.get(j, best[j]) for j in range(len(wanted))]
 
 
+def arrange(rows: DataFrame, keys: DataFrame, parts: int, tolerance: float, per_group: int = 1) -> DataFrame:
+    """Give every row of `rows` (with a column __key) the part of the key order in which it lies.
+
+    `keys` has the key and size of every row.  Adds __part, a struct of the
+    part's number and of the exact bytes and rows that come before it within
+    its group of `per_group` parts.
+    """
+    total = keys.agg(F.sum("size")).first()[0] or 0
+    wanted = [total * j // parts for j in range(1, parts)]
+    edges = [(0, 0, 0), *find_splitters(keys, wanted, int(tolerance * total / parts / 2))]
+
+    # For each 1/256 of the key range: the parts that begin in it, after the last that begins before it.
+    starts: list[list] = [[] for _ in range(256)]
+    for part, (first, size, count) in enumerate(edges):
+        _, size_before, count_before = edges[part - part % per_group]
+        if first < 2**64:
+            starts[first >> 56].append((first - 2**63, part, size - size_before, count - count_before))
+    ranges, latest = [], starts[0][0]
+    for top, begins in enumerate(starts):
+        ranges.append((top, [latest, *begins]))
+        latest = begins[-1] if begins else latest
+    ranges = rows.sparkSession.createDataFrame(
+        ranges, "__top int, __begins array<struct<first: bigint, part: int, bytes: bigint, rows: bigint>>")
+    return (
+        rows.withColumn("__top", F.shiftrightunsigned("__key", 56).cast("int"))
+        .join(F.broadcast(ranges), "__top")  # 256 rows with one entry per part
+        .withColumn("__part", F.array_max(F.filter("__begins", lambda b: b["first"] <= as_signed("__key"))))
+        .drop("__top", "__begins")
+    )
+
+
+def as_signed(key: str) -> Column:
+    """An unsigned key as the signed number of the same rank."""
+    return F.col(key).bitwiseXOR(F.lit(-2**63))
+
+
 def shard_by_bytes(docs: DataFrame, shards: int, *, row_bytes: int = 0, tolerance: float = 0.005,
                    part_bytes: int = 1 << 31) -> DataFrame:
     """All documents with their shard (0 .. shards-1) and their slot in it.
@@ -92,33 +128,11 @@ def shard_by_bytes(docs: DataFrame, shards: int, *, row_bytes: int = 0, toleranc
     keys = kept(docs.select(key.alias("key"), size.alias("size")), "shard-keys")
     total = keys.agg(F.sum("size")).first()[0] or 0
     per_shard = max(1, -(-total // (shards * part_bytes)))
-    parts = shards * per_shard
-    wanted = [total * j // parts for j in range(1, parts)]
-    edges = [(0, 0, 0), *find_splitters(keys, wanted, int(tolerance * total / parts / 2))]
-
-    # For each 1/256 of the key range: the parts that begin in it, after the last that begins before it.
-    starts: list[list] = [[] for _ in range(256)]
-    for part, (first, _, rows) in enumerate(edges):
-        if first < 2**64:
-            starts[first >> 56].append((first - 2**63, part, rows - edges[part - part % per_shard][2]))
-    ranges, latest = [], starts[0][0]
-    for top, begins in enumerate(starts):
-        ranges.append((top, [latest, *begins]))
-        latest = begins[-1] if begins else latest
-    ranges = docs.sparkSession.createDataFrame(
-        ranges, "__top int, __begins array<struct<first: bigint, part: int, rows: bigint>>")
-
-    as_signed = F.col("__key").bitwiseXOR(F.lit(-2**63))  # the signed number of the same rank
-    placed = (
-        docs.withColumn("__key", key)
-        .withColumn("__top", F.shiftrightunsigned("__key", 56).cast("int"))
-        .join(F.broadcast(ranges), "__top")  # 256 rows with one entry per part
-        .withColumn("__part", F.array_max(F.filter("__begins", lambda b: b["first"] <= as_signed)))
-        .withColumn("__at", F.col("__part.part"))
-    )
-    in_part = Window.partitionBy("__at").orderBy(as_signed, "doc_id")
+    placed = arrange(docs.withColumn("__key", key), keys, shards * per_shard, tolerance, per_shard)
+    in_part = Window.partitionBy("__at").orderBy(as_signed("__key"), "doc_id")
     return (
-        placed.withColumn("slot", F.row_number().over(in_part) - 1 + F.col("__part.rows"))
+        placed.withColumn("__at", F.col("__part.part"))
+        .withColumn("slot", F.row_number().over(in_part) - 1 + F.col("__part.rows"))
         .withColumn("shard", F.floor(F.col("__at") / per_shard).cast("int"))
-        .drop("__key", "__top", "__begins", "__part", "__at")
+        .drop("__key", "__part", "__at")
     )
