@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import jaccard, mixing, packing, quality, sharding, substrings
+from marquee.llm import jaccard, licenses, mixing, neighbours, packing, quality, sharding, substrings
 from marquee.llm.tables import SPACES, kept, read_table, word_count
 
 
@@ -63,3 +63,13 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = N
     path = Path(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     pieces = packing.pack_documents(read_table(spark, folder, "documents"), path.read_text(encoding="utf-8"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every license notice in the documents."""
+    return licenses.scan_licenses(read_table(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest of all embeddings for every vec_id that is divisible by 20."""
+    return neighbours.nearest_vectors(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
