@@ -181,6 +181,13 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(ends, "member", "edge")
 
 
+def one_of_each(docs: DataFrame, *, size: int = 5, percent: int = 80) -> DataFrame:
+    """The first document (by doc_id) of every group of near copies; documents without words stay."""
+    grouped = _grouped(docs, size, percent)
+    first = grouped.filter(F.col("__first").isNull() | (F.col("__first") == F.col("__mark")))
+    return first.dropDuplicates(["__mark"]).select(*docs.columns)
+
+
 def similar_documents(docs: DataFrame, *, size: int = 5, percent: int = 80) -> DataFrame:
     """All documents with n_shingles and component_id.
 
@@ -191,13 +198,17 @@ def similar_documents(docs: DataFrame, *, size: int = 5, percent: int = 80) -> D
     set and no links.  A null doc_id comes after all others and is its own
     component unless linked.  Repeated rows and ids are linked like any others.
     """
-    docs = without(docs, "n_shingles", "component_id")
+    return _grouped(without(docs, "n_shingles", "component_id"), size, percent).drop("__mark", "__first")
+
+
+def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The documents with their group, their mark, and the mark of the group's first document."""
     limit = int(min(0.5, 2.5 * (100 - percent) / 100) * 2**64)
     texts = docs.select(row_mark(docs).alias("mark"), F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"),
                         F.col("text").cast("binary").alias("text"))
     described = kept(in_tasks(texts, *_describe(size, percent, limit)), "jaccard-sets")
     classes = kept(described.filter("n > 0").groupBy("whole").agg(
-        F.first("n").alias("n"), F.min("doc").alias("first"), F.min("mark").alias("mark")), "jaccard-classes")
+        F.first("n").alias("n"), F.min(F.struct("doc", "mark")).alias("first")).withColumn("mark", F.col("first.mark")), "jaccard-classes")
 
     # Leave out sets with too many n-grams that no other set has; twice, as their leaving makes more n-grams unshared.
     grams = described.filter("n > 0").select("whole", F.explode("grams").alias("gram"))
@@ -242,10 +253,9 @@ def similar_documents(docs: DataFrame, *, size: int = 5, percent: int = 80) -> D
         components = kept(_components(links.unionByName(components.filter("member != component"))), "jaccard-components")
 
     labelled = classes.join(components.withColumnRenamed("member", "whole"), "whole", "left").withColumn("component", F.coalesce("component", "whole"))
-    smallest = labelled.groupBy("component").agg(F.min("first").alias("component_id"))
-    by_set = labelled.join(smallest, "component").select("whole", "component_id")
+    smallest = labelled.groupBy("component").agg(F.min("first").alias("smallest"))
+    by_set = labelled.join(smallest, "component").select("whole", "smallest.doc", F.col("smallest.mark").alias("__first"))
     results = (described.select("mark", "n", "whole").distinct().join(by_set, "whole", "left")
-               .select(F.col("mark").alias("__mark"), F.col("n").alias("n_shingles"), "component_id"))
-    return (docs.withColumn("__mark", row_mark(docs)).join(results, "__mark")
-            .withColumn("component_id", F.coalesce(F.nullif(F.col("component_id"), F.lit(2**63 - 1)), F.col("doc_id").cast("long")))
-            .drop("__mark"))
+               .select(F.col("mark").alias("__mark"), F.col("n").alias("n_shingles"), F.col("doc").alias("component_id"), "__first"))
+    own = F.coalesce(F.nullif(F.col("component_id"), F.lit(2**63 - 1)), F.col("doc_id").cast("long"))
+    return docs.withColumn("__mark", row_mark(docs)).join(results, "__mark").withColumn("component_id", own)

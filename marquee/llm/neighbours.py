@@ -19,7 +19,7 @@ from marquee.llm.tables import kept, ship_code
 #: Pivots, taken from as many vectors; pivots listed by a vector and read by a query.
 PIVOTS, LISTED, READ = 128, 24, 24
 #: Share of a block, nearest by footrule, that is compared exactly.
-COMPARED = 0.6
+COMPARED = 0.7
 #: Vectors and queries of one task.
 BLOCK = 4096
 

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import jaccard, licenses, mixing, neighbours, packing, quality, sharding, substrings
+from marquee.llm import context_trees, jaccard, licenses, mixing, neighbours, packing, pages, quality, sharding, substrings
 from marquee.llm.tables import SPACES, kept, read_table, word_count
 
 
@@ -73,3 +73,15 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest of all embeddings for every vec_id that is divisible by 20."""
     return neighbours.nearest_vectors(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def scored_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability, by models of the six sevenths of the documents that are not held out."""
+    fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7
+    scores = context_trees.score_texts(read_table(spark, folder, "documents"), fold != 2)
+    return scores.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return pages.extract_text(read_table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
