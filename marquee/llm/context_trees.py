@@ -24,7 +24,7 @@ from marquee.llm.words import signed, word_hashes
 
 DEPTH = 6
 #: Least share of the corpus for a context; at most its inverse are kept per depth.
-CONTEXT_SHARE = 2.0**-16
+CONTEXT_SHARE = 2.0**-15
 #: Least share of the corpus for a word whose count every task holds; others are joined.
 WORD_SHARE = 2.0**-20
 WORD_SLOTS_BITS = 21
@@ -104,32 +104,33 @@ class ByteModel:
 
     def __init__(self, contexts: list[tuple[np.ndarray, np.ndarray]]):
         parents = [None] + [np.searchsorted(up[0], low[0] & np.uint64((1 << 8 * d) - 1)) for d, (up, low) in enumerate(zip(contexts, contexts[1:]))]
-        halves = [_halves(c) for _, c in contexts]
         shares: list[np.ndarray] = [np.empty(0)] * len(contexts)
         weighted = np.zeros((0, 256))
         for depth in range(len(contexts) - 1, -1, -1):
-            own = _kt_log(*halves[depth])
+            halves = _halves(contexts[depth][1])
+            own = _kt_log(*halves)
             if depth == len(contexts) - 1:
-                shares[depth], weighted = np.ones(own.shape), own
+                shares[depth], weighted, longer = np.ones(own.shape, np.float32), own, halves
                 continue
             # Contexts that were not kept share one estimate for what the kept ones leave.
-            rest, below = [h.copy() for h in halves[depth]], np.zeros(own.shape)
+            rest, below = [h.copy() for h in halves], np.zeros(own.shape)
             np.add.at(below, parents[depth + 1], weighted)
             for side in range(2):
-                np.subtract.at(rest[side], parents[depth + 1], halves[depth + 1][side])
+                np.subtract.at(rest[side], parents[depth + 1], longer[side])
             below += _kt_log(*[np.maximum(r, 0) for r in rest])
             best = np.maximum(own, below)
             weighted = best + np.log(0.5 * np.exp(own - best) + 0.5 * np.exp(below - best))
-            shares[depth] = 0.5 * np.exp(own - weighted)
+            shares[depth], longer = (0.5 * np.exp(own - weighted)).astype(np.float32), halves
         self.start, tables, mixed, left = [0], [], np.zeros((1, 256)), np.ones((1, 256))
-        for depth, ((codes, _), (zeros, ones)) in enumerate(zip(contexts, halves)):
+        for depth, (codes, counts) in enumerate(contexts):
+            zeros, ones = _halves(counts)
             if depth:
                 mixed, left = mixed[parents[depth]], left[parents[depth]]
             one = (ones + 0.5) / (zeros + ones + 1)
-            tables.append(self._bytes(mixed + left * one))
+            tables.append(self._bytes(mixed + left * one).astype(np.float32))
             mixed, left = mixed + left * shares[depth] * one, left * (1 - shares[depth])
             self.start.append(self.start[-1] + len(codes))
-        self.log10 = np.concatenate(tables).astype(np.float32)
+        self.log10 = np.concatenate(tables)
         # steps[d][c * 256 + b]: the context of depth d + 1 that continues context c of depth d with byte b, or -1.
         self.steps = []
         for (short, _), (long, _) in zip(contexts, contexts[1:]):
@@ -173,8 +174,8 @@ def _read_contexts(grams: DataFrame, total: int) -> list[tuple[np.ndarray, np.nd
         codes, at = np.unique(rows["context"].to_numpy().astype(np.uint64), return_inverse=True)
         if not len(codes) and depth:
             break
-        table = np.zeros((max(1, len(codes)), 256))
-        np.add.at(table, (at, rows["next"].to_numpy().astype(int)), rows["n"].to_numpy())
+        table = np.zeros((max(1, len(codes)), 256), np.float32)
+        np.add.at(table, (at, rows["next"].to_numpy().astype(int)), rows["n"].to_numpy().astype(np.float32))
         out.append((codes if len(codes) else np.zeros(1, np.uint64), table))
     return out
 

@@ -10,8 +10,10 @@ padding.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +24,14 @@ from pyspark.sql.window import Window
 from marquee.llm.sharding import arrange, as_signed
 from marquee.llm.tables import columns_of, in_tasks, kept
 
+if TYPE_CHECKING:
+    from tokenizers import Encoding
+
 DIMENSIONS, GRID_BITS = 4, 10
 #: Tokens that one task sorts, and the most parts into which a corpus is dealt.
 PART_TOKENS, MOST_PARTS = 1 << 24, 20_000
-#: Words whose tokens a task remembers.
-CACHE = 1_000_000
+#: Words whose tokens a task remembers, and bytes of text that it splits at once.
+CACHE, CHUNK = 300_000, 1 << 21
 #: Words of Western European letters, with at most one closing comma or full stop.
 _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
@@ -73,26 +78,44 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        # For small letters alone the tokenizer's normalising and splitting can be left out.
+        bytes_only = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+        steps = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, bytes_only]}
+        self.letters = Tokenizer.from_str(json.dumps(json.loads(definition) | {"normalizer": None, "pre_tokenizer": steps}))
         self.known: dict[bytes, bytes] = {}
         self.stems: dict[str, bytes] = {}
         self.marks = {"": b""} | {m: self._ids([m])[0] for m in ".,"}
-        self.shares_stems = self._ids(["Été,"])[0] == self._ids(["été"])[0] + self.marks[","]
+        self.shares_stems = self._ids(["Été,"])[0] == self._stem_ids(["été"])[0] + self.marks[","]
 
     def _ids(self, words: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return self._split(words, self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False))
+
+    def _stem_ids(self, stems: list[str]) -> list[bytes]:
+        return self._split(stems, self.letters.encode(" ".join(stems), add_special_tokens=False))
+
+    @staticmethod
+    def _split(words: list[str], found: Encoding) -> list[bytes]:
         ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words) + 1)) * 4
         ids = np.array(found.ids, "<u4").tobytes()
         return [ids[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
+    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of every text."""
+        start = size = 0
+        for end, text in enumerate(texts, 1):
+            size += len(text)
+            if size >= CHUNK or end == len(texts):
+                yield from self._encode(texts[start:end])
+                start, size = end, 0
+
+    def _encode(self, texts: list[bytes]) -> list[bytes]:
         split = [t.split() for t in texts]
         if len(self.known) > CACHE:
             self.known, self.stems = {}, {}
         new = [(w, w.decode()) for w in {w for words in split for w in words} - self.known.keys()]
         plain = [(w, m[1].lower(), m[2]) for w, s in new if self.shares_stems and (m := _PLAIN.fullmatch(s))]
         stems = list({stem for _, stem, _ in plain} - self.stems.keys())
-        self.stems.update(zip(stems, self._ids(stems)))
+        self.stems.update(zip(stems, self._stem_ids(stems)))
         self.known.update((w, self.stems[stem] + self.marks[mark]) for w, stem, mark in plain)
         rest = [(w, s) for w, s in new if w not in self.known]
         self.known.update(zip([w for w, _ in rest], self._ids([s for _, s in rest])))
