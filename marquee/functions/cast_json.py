@@ -60,7 +60,7 @@ def _decode_strict(c: Column) -> Column:
 
 def decode_cast(c: Column) -> Column:
     """Decode cast JSON text to ``array<struct<...>>``; null unless a whole array of objects."""
-    fast = F.from_json(c, CAST_LIST, {"mode": "PERMISSIVE"})
+    fast = F.from_json(c, CAST_LIST, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
     # The text must be one array from its first to its last non-blank character.
-    return F.when(c.rlike(_WHOLE_ARRAY),
+    return F.when(c.rlike(_WHOLE_ARRAY) & F.try_parse_json(c).isNotNull(),
                   F.when(c.rlike(_MISTYPED_TEXT), _decode_strict(c)).otherwise(fast))

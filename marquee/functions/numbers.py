@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction (or
 # a fraction alone), optional exponent.  NaN and Infinity are not numbers here.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A base-10 integer; whether it fits 64 bits is decided by the cast.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def parse_decimal(c: Column) -> Column:

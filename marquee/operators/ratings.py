@@ -88,7 +88,7 @@ def search(view: DataFrame, min_avg: float = 3.5, min_votes: int = 3, title_like
 
 
 _REFUSED = re.compile(
-    r"\b(select|union|intersect|except|insert|update|delete|drop|create|alter|with|"
+    r"\b(select|union|intersect|except|insert|update|delete|drop|create|alter|"
     r"reflect|java_method|try_reflect)\b|;", re.IGNORECASE)
 
 
@@ -98,7 +98,7 @@ def filter_expression(text: str) -> Column:
     Statements, unions, subqueries and reflection calls are refused; the text
     must still come from a trusted caller, since it runs as Spark SQL.
     """
-    unquoted = re.sub(r"'(?:[^'\\]|\\.|'')*'", "''", text)
+    unquoted = re.sub(r"""'(?:[^'\\]|\\.|'')*'|"(?:[^"\\]|\\.|"")*\"""", "''", text)
     if _REFUSED.search(unquoted):
         raise ValueError("the filter must be a single boolean expression")
     return F.expr(text)

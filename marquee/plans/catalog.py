@@ -16,12 +16,12 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.ratings import unprefixed
-from marquee.session import table_name
 
 AVERAGES_SCHEMA = "movie_id string, avg_movie_rating double, number_of_votes bigint"
 
@@ -36,8 +36,10 @@ class RatingsCatalog:
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, view_name: str | None = None) -> "RatingsCatalog":
-        return cls(spark, root.rstrip("/"), table_name("movie_averages"),
-                   table_name("movie_lookup"), view_name or table_name("ratings"))
+        root = root.rstrip("/")
+        place = f"{crc32(root.encode()):08x}"  # the same folder has the same tables
+        return cls(spark, root, f"movie_averages_{place}", f"movie_lookup_{place}",
+                   view_name or "ratings")
 
     def _new_version(self, kind: str) -> str:
         return f"{self.root}/{kind}/v-{uuid.uuid4().hex[:12]}"
@@ -45,7 +47,11 @@ class RatingsCatalog:
     def _swap(self, table: str, df: DataFrame, kind: str) -> None:
         path = self._new_version(kind)
         df.write.parquet(path)
-        if self.spark.catalog.tableExists(table):
+        exists = self.spark.catalog.tableExists(table)
+        if exists and self.spark.table(table).schema != df.schema:
+            self.spark.sql(f"DROP TABLE {table}")  # an external table: its files stay
+            exists = False
+        if exists:
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
             self.spark.sql(f"REFRESH TABLE {table}")
         else:

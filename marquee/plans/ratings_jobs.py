@@ -241,7 +241,10 @@ def vote_null_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 def day_selection(spark: SparkSession, folder: str, pattern: str = ".*[12]") -> DataFrame:
     """Vote rows whose day matches ``pattern`` in full."""
-    return select_days(tables.votes(spark, folder), pattern)
+    votes = tables.votes(spark, folder)
+    # The day names come first (one row per day), so that the scan gets them as a pushed filter.
+    days = [r.day for r in select_days(votes.select("day").distinct(), pattern).collect()]
+    return votes.where(F.col("day").isin(days))
 
 
 def prefixed_lookup(spark: SparkSession, folder: str) -> DataFrame:

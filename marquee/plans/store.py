@@ -28,6 +28,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +41,18 @@ STORE_SCHEMA = ("src_file string, line_no int, user_id string, movie_id string,
                 "rating double, ts bigint, day string")
 STORE_COLUMNS = ["src_file", "line_no", "user_id", "movie_id", "rating", "ts", "day"]
 QUARANTINE_SCHEMA = "src_file string, line_no int, line string, reason string, day string"
-LOG_SCHEMA = "day string, delivery string"
+LOG_SCHEMA = "day string, delivery string, place bigint"
+LAYOUT_SCHEMA = "buckets int"
+
+
+def _stored_buckets(spark: SparkSession, root: str) -> int | None:
+    """The bucket count with which the store was written; None for a new store."""
+    try:
+        return spark.read.schema(LAYOUT_SCHEMA).parquet(f"{root}/layout").first().buckets
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 @dataclass
@@ -60,11 +72,17 @@ class VoteStore:
         """Register (creating if needed) the store tables under ``root``.
 
         Re-opening an existing folder re-registers the tables and recovers
-        their day partitions, so a new session sees the same store.
+        their day partitions, so a new session sees the same store.  The
+        bucket count is stored with the data; another value is refused.
         """
-        if buckets is None:
-            buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        store = cls(spark, root.rstrip("/"), buckets, table_name(prefix),
+        root = root.rstrip("/")
+        stored = _stored_buckets(spark, root)
+        if stored and buckets and buckets != stored:
+            raise ValueError(f"the store at {root} has {stored} buckets, not {buckets}")
+        buckets = stored or buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        if not stored:
+            spark.createDataFrame([(buckets,)], LAYOUT_SCHEMA).write.parquet(f"{root}/layout")
+        store = cls(spark, root, buckets, table_name(prefix),
                     table_name(prefix + "_quarantine"), table_name(prefix + "_log"))
         store._create()
         return store
@@ -129,8 +147,9 @@ class VoteStore:
                                    for c in ["valid_rows", "rejected_rows", *reasons]])
 
     def completed(self) -> set[tuple[str, str]]:
-        """(day, delivery) pairs whose replacement has finished (one per delivery)."""
-        return {(r.day, r.delivery) for r in self.spark.table(self.log_table).distinct().collect()}
+        """Each day with the delivery that replaced it last."""
+        latest = self.spark.table(self.log_table).groupBy("day").agg(F.max_by("delivery", "place").alias("delivery"))
+        return {(r.day, r.delivery) for r in latest.collect()}
 
     def stored_days(self) -> set[str]:
         """Day partitions present in the store, from the catalogue's partition list."""
@@ -143,17 +162,13 @@ class VoteStore:
     _QUARANTINE_NULLS = ("CAST(NULL AS STRING), CAST(NULL AS INT), CAST(NULL AS STRING), "
                          "CAST(NULL AS STRING)")
 
-    def _write_votes(self, rows: DataFrame, mode: str) -> None:
+    def _append_votes(self, rows: DataFrame) -> None:
         # Partitioning the write by (day, bucket id) gives every (day, bucket)
         # one file, written by one task, while all days and buckets are
         # written in parallel.  ``hash`` is the same Murmur3 hash that assigns
         # rows to buckets.
         bucket = F.expr(f"pmod(hash(movie_id, user_id), {self.buckets})")
-        data = rows.select(*STORE_COLUMNS).repartition("day", bucket)
-        writer = data.write
-        if mode == "overwrite":
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.insertInto(self.votes_table, overwrite=(mode == "overwrite"))
+        rows.select(*STORE_COLUMNS).repartition("day", bucket).write.insertInto(self.votes_table)
 
     def _clear_day(self, table: str, day: str, nulls: str) -> None:
         # A static partition overwrite with no rows empties that day and only it.
@@ -171,17 +186,19 @@ class VoteStore:
         for day in days:
             if day in stored:
                 self._clear_day(self.votes_table, day, self._VOTE_NULLS)
-        self._write_votes(rows.where(F.col("day").isin(days)), "append")
+        self._append_votes(rows.where(F.col("day").isin(days)))
 
     def load_history(self, history: DataFrame) -> None:
         """Load typed history rows (``votes`` table shape): counting rows, ids trimmed.
 
-        Every day with a counting row in ``history`` is replaced wholly (one
-        dynamic partition overwrite); other days stay.
+        Every day with a counting row in ``history`` is replaced wholly; other
+        days stay.
         """
         rows = counting_votes(history).withColumn("line_no", F.lit(None).cast("int"))
-        # Into an empty store a plain append is the same and skips the staging moves.
-        self._write_votes(rows, "overwrite" if self.stored_days() else "append")
+        if self.stored_days():
+            self.replace_days(rows, [r.day for r in rows.select("day").distinct().collect()])
+        else:
+            self._append_votes(rows)
 
     def ingest(self, lines: DataFrame, days: list[str] | None = None, resume: bool = True,
                delivery: str | None = None, days_per_job: int | None = None,
@@ -194,9 +211,9 @@ class VoteStore:
         the ingest log.  ``delivery`` names this delivery; when omitted, each
         day's delivery is identified by a fingerprint of its lines (line
         count and a sum of row hashes, one aggregate over the lines).  With
-        ``resume``, (day, delivery) pairs already logged are skipped, so a
-        restart redoes only unfinished days, while a corrected redelivery of
-        a day is a new delivery and is applied.  Replacing a day is itself
+        ``resume``, a day is skipped if this delivery was the last to replace
+        it, so a restart redoes only unfinished days, while a corrected or
+        restored delivery of a day is applied.  Replacing a day is itself
         idempotent, so an interrupted day is simply replaced again.
         ``stop_after_jobs`` ends the run early after that many day batches
         (an operator's bounded run).  Returns the days written by this run.
@@ -235,7 +252,8 @@ class VoteStore:
 
     def _log(self, entries: list[tuple[str, str]]) -> None:
         # One small row per finished (day, delivery); written after the day's data.
-        self.spark.createDataFrame(entries, LOG_SCHEMA).write.insertInto(self.log_table)
+        place = 1 + (self.spark.table(self.log_table).agg(F.max("place")).first()[0] or 0)
+        self.spark.createDataFrame([(*e, place) for e in entries], LOG_SCHEMA).write.insertInto(self.log_table)
 
     def compact(self, days: list[str] | None = None) -> None:
         """Rewrite days so each (day, bucket) is one file sorted by key and ts.
@@ -247,7 +265,7 @@ class VoteStore:
             days = sorted(self.stored_days())
         # The reliable checkpoint cuts the read from the table being replaced.
         staged = self.votes().where(F.col("day").isin(days)).checkpoint(eager=True)
-        self._write_votes(staged, "overwrite")
+        self.replace_days(staged, days)
 
 
 def fingerprints(lines: DataFrame) -> dict[str, str]:

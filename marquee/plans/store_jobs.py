@@ -115,14 +115,14 @@ WHERE b.movie_id IS NULL OR a.movie_id IS NULL OR a.number_of_votes <> b.number_
 
 
 # ------------------------------------------------------------------- helpers
-def bucket_count(rows: int, least: int = 1, rows_per_bucket: int = 4_000_000, most: int = 16_384) -> int:
+def bucket_count(rows: int, least: int = 1, rows_per_bucket: int = 4_000_000) -> int:
     """Buckets for a vote store of about ``rows`` rows.
 
     Every bucket of every day is read by the same task when votes are
     deduplicated, so the count sizes those tasks (a few million rows each);
     ``least`` keeps at least that many tasks busy on a small store.
     """
-    return max(least, min(most, math.ceil(rows / rows_per_bucket)))
+    return max(least, math.ceil(rows / rows_per_bucket))
 
 
 def history_store(spark: SparkSession, folder: str, name: str = "store") -> VoteStore:

@@ -74,7 +74,7 @@ def _parsed(lines: DataFrame, sep: str) -> DataFrame:
     matched, (user, movie, rating_txt, ts_txt) = _strict_fields(body, sep)
     return _spread(lines).select(
         "day", "src_file", "line_no", "line",
-        (F.trim(body, F.lit(" \t\n\r\f")) == "").alias("_blank"),
+        body.rlike(r"(?U)^\s*\z").alias("_blank"),
         matched.alias("_four"),
         user.alias("user_id"), movie.alias("movie_id"),
         rating_txt.alias("_rating_txt"), ts_txt.alias("_ts_txt"),

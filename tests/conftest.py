@@ -12,11 +12,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def data_folder(name: str) -> str:
-    return os.path.join(DATA_DIR, name)
+from marquee_data import data_folder
 
 
 @pytest.fixture(scope="session")

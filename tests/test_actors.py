@@ -28,6 +28,6 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_matches_sql(spark, which, name, job, sql):
-    from conftest import data_folder
+    from marquee_data import data_folder
     folder = data_folder(which)
     assert_same_rows(job(spark, folder), sql, folder)

@@ -17,7 +17,7 @@ NAMES = ["tied_votes", "credit_parse_failures", "budget_quality", "duplicate_mov
 @pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_matches_sql(spark, which, name):
-    from conftest import data_folder
+    from marquee_data import data_folder
     folder = data_folder(which)
     job = getattr(J, name)
     sql = getattr(J, name.upper() + "_SQL")

@@ -47,7 +47,7 @@ def test_chain_and_isolated(spark):
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_costar_components(spark, which):
-    from conftest import data_folder
+    from marquee_data import data_folder
     folder = data_folder(which)
     sql = f"""
     SELECT id, movie_id FROM (

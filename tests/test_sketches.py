@@ -19,7 +19,7 @@ def _within(pairs, loose=0.1, hard=0.25):
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_distinct_voters(spark, which):
-    from conftest import data_folder
+    from marquee_data import data_folder
     folder = data_folder(which)
     got = {r.movie_id: r.approx_voters for r in J.approx_distinct_voters(spark, folder).collect()}
     _, rows = run_sql(f"SELECT movie_id, count(DISTINCT user_id) FROM ({COUNTING_VOTES_SQL}) c GROUP BY 1",
@@ -31,7 +31,7 @@ def test_distinct_voters(spark, which):
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_daily_users(spark, which):
-    from conftest import data_folder
+    from marquee_data import data_folder
     folder = data_folder(which)
     got = {r.day: (r.rows, r.approx_users) for r in J.approx_daily_users(spark, folder).collect()}
     _, rows = run_sql("SELECT day, count(*), count(DISTINCT trim(user_id, ' ' || chr(9))) "
@@ -44,7 +44,7 @@ def test_daily_users(spark, which):
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_rating_quantiles(spark, which):
-    from conftest import data_folder
+    from marquee_data import data_folder
     folder = data_folder(which)
     got = {r.movie_id: r for r in J.approx_rating_quantiles(spark, folder).collect()}
     _, rows = run_sql(f"SELECT movie_id, list(rating ORDER BY rating) FROM ({LATEST_VOTE_SQL}) l GROUP BY 1",
@@ -63,7 +63,7 @@ def test_rating_quantiles(spark, which):
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_heavy_movies(spark, which):
-    from conftest import data_folder
+    from marquee_data import data_folder
     folder = data_folder(which)
     got = {r.movie_id: r.approx_votes for r in J.approx_heavy_movies(spark, folder).collect()}
     _, rows = run_sql(f"SELECT movie_id, count(*) FROM ({COUNTING_VOTES_SQL}) c GROUP BY 1", folder)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import tempfile
 
 from pyspark.sql import functions as F
@@ -153,3 +155,36 @@ def test_reprocessing_leaves_other_days_files_untouched(spark):
     assert {f: os.stat(f).st_mtime_ns for f in files("20240101")} == kept
     assert set(files("20240102")).isdisjoint(replaced)
     assert store.votes().where("day = '20240102'").count() == 1
+
+
+def test_other_days_stay_when_days_are_compacted_or_loaded(spark):
+    def history(*days):
+        return spark.createDataFrame([(d, "f", f"u{i}", "m1", 3.0, i) for d in days for i in range(3)],
+                                     "day string, src_file string, user_id string, movie_id string, rating double, ts long")
+
+    root = tempfile.mkdtemp(prefix="store-")
+    store = VoteStore.open(spark, root, buckets=3)
+    store.load_history(history("20240101", "20240102", "20240103"))
+    store.compact(days=["20240101"])
+    store.load_history(history("20240103", "20240104"))
+    counts = {r.day: r["count"] for r in store.votes().groupBy("day").count().collect()}
+    assert counts == {"20240101": 3, "20240102": 3, "20240103": 3, "20240104": 3}
+
+    # The bucket count is the store's, whatever the session's settings say.
+    again = VoteStore.open(spark, root)
+    assert again.buckets == 3
+    again.load_history(history("20240105"))
+    assert again.latest().count() == 3
+    with pytest.raises(ValueError):
+        VoteStore.open(spark, root, buckets=4)
+
+
+def test_an_earlier_delivery_can_be_restored(spark):
+    def lines(rating):
+        return spark.createDataFrame([("20240101", "f", 1, f"u1,m1,{rating},10")], "day string, src_file string, line_no int, line string")
+
+    store = VoteStore.open(spark, tempfile.mkdtemp(prefix="store-"), buckets=1)
+    for rating in (1.0, 2.0, 1.0):
+        assert store.ingest(lines(rating)) == ["20240101"]
+        assert [r.rating for r in store.votes().collect()] == [rating]
+    assert store.ingest(lines(1.0)) == []
