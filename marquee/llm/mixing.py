@@ -131,8 +131,8 @@ def mix_sources(docs: DataFrame, targets: DataFrame, *, cap: int = 2, size: Colu
 
     `targets` has (source, target) with the tokens wanted per source; a source
     without a row there is not taken.  `size` defaults to the number of words
-    (null text: 0).  Each source's taken tokens come within its smallest useful
-    document of the target, where the cap allows.  Reruns give the same copies.
+    (null text: 0).  Each source's taken tokens come near the target, where the
+    cap allows: a source of few documents may miss it by part of one.  Reruns give the same copies.
     Null sources form a source of their own; documents of size 0 change no sum;
     repeated rows get the same copies; empty tables give an empty result.
     Output columns size, copies and target replace input columns of those names.
