@@ -18,9 +18,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.numbers import parse_decimal_or_nan, parse_long
 from marquee.operators.votes import counts
 
-VOTE_FILE_SCHEMA = "user_id string, movie_id string, rating double, ts bigint"
+VOTE_FILE_SCHEMA = "user_id string, movie_id string, rating string, ts string"
 DAY_FROM_PATH = r"/([^/]+)/[^/]+/[^/]+$"
 
 
@@ -54,7 +55,7 @@ def _read(spark: SparkSession, paths: list[str], sep: str, mode: str) -> DataFra
     df = reader.csv(paths)
     path = F.col("_metadata.file_path")
     return df.select(F.regexp_extract(path, DAY_FROM_PATH, 1).alias("day"), path.alias("src_file"),
-                     "user_id", "movie_id", "rating", "ts")
+                     "user_id", "movie_id", parse_decimal_or_nan(F.col("rating")).alias("rating"), parse_long(F.col("ts")).alias("ts"))
 
 
 def read_clean(spark: SparkSession, root: str, days: list[str] | None = None, sep: str = ",") -> DataFrame:
