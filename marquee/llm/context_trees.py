@@ -61,7 +61,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in batch.column(0).to_pylist():
             texts.append(text or b"")
             size += len(texts[-1])
-            if size > 8 * CHUNK:
+            if size > 4 * CHUNK:
                 yield from counted()
                 texts, size = [], 0
     if texts:
