@@ -4,12 +4,13 @@ Of all ways to weight the documents so that every source meets its token
 target, entropy balancing takes the one closest to weight 1 for each document.
 Its dual is convex with one unknown per source: a document of size n gets the
 rate exp(a * n), cut at the largest rate allowed, and Newton's method finds the
-`a` at which the source's expected tokens equal its target.  All sources are
-solved together, as a table with one row per source, against exact counts of
-documents by size.  Rates then become whole copies: a hash of the document
-decides between the two nearest numbers, with one threshold per source placed
-so that the copies add up to the target, and single documents are moved to the
-other number where that brings the sum closer.
+`a` at which the source's expected tokens equal its target.  Documents are first
+summed by source and size, over all tasks, into classes so narrow that their
+number per source has a bound; the iterations then run on these sums, for all
+sources side by side.  Rates become whole copies: a hash of the document decides
+between the two nearest numbers, with one threshold per source placed so that
+the copies add up to the target, and up to two documents near the threshold are
+moved to their other number to close what is left.
 """
 
 from __future__ import annotations
@@ -18,16 +19,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from marquee.llm.tables import kept, without, word_count
+from marquee.llm.tables import kept, word_count
 
 NEWTON_STEPS = 30
 #: Share of its target by which a source may miss it before rounding.
-GAP = 1e-4
-#: Bins into which one round splits the range that holds a source's threshold.
-BINS = 1024
-THRESHOLD_ROUNDS = 3
-#: Single documents moved per source to close what rounding leaves open.
-MOVES = 4
+GAP = 1e-6
+#: Size classes per doubling of the size: sizes in a class differ by less than 0.3%.
+CLASSES = 256
+#: Equal parts of the order in which documents round up; a source's threshold lies between two of them.
+BINS = 1 << 16
+#: Documents nearest to a source's threshold among which two can be moved.
+CANDIDATES = 64
 
 
 def repeating_weights(sources: DataFrame, weights: tuple[float, ...] = (5, 2, 1)) -> DataFrame:
@@ -56,159 +58,138 @@ def capped_targets(sources: DataFrame, share: float = 1.5, cap: float = 2.0) ->
     )
 
 
-def _rate(cap: float, size: str = "size") -> Column:
+def _rate(cap: float) -> Column:
     """exp(tilt * size / unit), at most the cap; the cap itself where the target asks for everything."""
-    return F.when(F.col("full"), F.lit(cap)).otherwise(
-        F.least(F.lit(cap), F.exp(F.least(F.col("tilt") * F.col(size) / F.col("unit"), F.lit(50.0)))))
+    return F.when(F.col("full"), F.lit(cap)).otherwise(_tilted(F.col("tilt"), F.col("size"), cap))
 
 
-def solve_rates(sizes: DataFrame, targets: DataFrame, cap: float = 2.0) -> DataFrame:
+def _tilted(tilt: Column, size: Column, cap: float) -> Column:
+    return F.least(F.lit(cap), F.exp(F.least(tilt * size / F.col("unit"), F.lit(50.0))))
+
+
+def _beside(rows: DataFrame, sources: DataFrame, how: str = "inner") -> DataFrame:
+    """Join the row of each one's source; null is a source too."""
+    sources = sources.withColumnRenamed("source", "__source")
+    return rows.join(sources, F.col("source").eqNullSafe(F.col("__source")), how).drop("__source")
+
+
+def solve_rates(rows: DataFrame, targets: DataFrame, cap: float = 2.0) -> DataFrame:
     """The tilt of every source by Newton's method on the dual.
 
-    `sizes` has (source, size, docs), `targets` (source, target).  Adds to
-    `targets` the columns tilt, unit (the source's token-weighted mean size) and
-    full (the target is all that the cap allows).
+    `rows` has (source, size, docs) with sizes above 0, `targets` (source,
+    target).  Adds to `targets` the columns tilt, unit (the source's
+    token-weighted mean size) and full (the target is all that the cap allows).
     """
-    tokens = F.sum(F.col("docs") * F.col("size")).cast("double")
-    squares = F.sum(F.col("docs") * F.col("size").cast("double") * F.col("size"))
-    state = kept(
-        targets.join(sizes.groupBy(F.col("source").alias("__source")).agg(tokens.alias("tokens"), squares.alias("squares")),
-                     F.col("source").eqNullSafe(F.col("__source")), "left").drop("__source")
-        .withColumn("unit", F.greatest(F.coalesce(F.col("squares") / F.nullif(F.col("tokens"), F.lit(0.0)), F.lit(1.0)), F.lit(1.0)))
-        .withColumn("full", F.coalesce(F.col("target") >= cap * (1 - 1e-9) * F.col("tokens"), F.lit(True)))
-        .withColumn("tilt", F.log(F.greatest(F.col("target"), F.lit(1e-9)) / F.greatest("tokens", F.lit(1e-9))))
-        .withColumns({"low": F.lit(-1e9), "high": F.lit(1e9), "gap": F.lit(1.0)})
-        .drop("tokens", "squares"), "mix-rates")
-    columns = state.columns
-    for _ in range(NEWTON_STEPS):
-        rate = _rate(cap)
-        mass = F.col("docs") * F.col("size") * rate
-        slope = F.when(rate < cap, mass * F.col("size") / F.col("unit")).otherwise(0.0)
-        sums = (
-            sizes.withColumnRenamed("source", "__source")
-            .join(state, F.col("source").eqNullSafe(F.col("__source")))
-            .groupBy("source").agg(F.sum(mass).alias("mass"), F.sum(slope).alias("slope"))
-            .withColumnRenamed("source", "__source"))
-        missing = F.col("target") - F.col("mass")
-        newton = F.col("tilt") + F.greatest(F.lit(-2.0), F.least(F.lit(2.0), missing / F.greatest("slope", F.lit(1e-9))))
-        inside = (newton > F.col("low")) & (newton < F.col("high"))
-        state = kept(
-            state.join(sums, F.col("source").eqNullSafe(F.col("__source")), "left")
-            .withColumn("low", F.when(missing > 0, F.col("tilt")).otherwise(F.col("low")))
-            .withColumn("high", F.when(missing <= 0, F.col("tilt")).otherwise(F.col("high")))
-            .withColumn("gap", F.when(F.col("full") | F.col("mass").isNull(), 0.0)
-                        .otherwise(F.abs(missing) / F.greatest("target", F.lit(1.0))))
-            .withColumn("tilt", F.when(F.col("gap") < GAP, F.col("tilt")).when(inside, newton)
-                        .otherwise((F.col("low") + F.col("high")) / 2))
-            .select(*columns), "mix-rates")
-        if (state.agg(F.max("gap")).first()[0] or 0.0) < GAP:
-            break
-    return state.select("source", "target", "tilt", "unit", "full")
-
-
-def _copies(cap: float) -> Column:
-    """Whole copies of a document, from its hash and its source's row."""
-    rate = _rate(cap)
-    rounded = F.floor(rate) + (F.col("place") < F.col("threshold")).cast("long")
-    moved = F.array_contains("moved", F.col("mark"))
-    other = F.floor(rate) + (F.col("place") >= F.col("threshold")).cast("long")
-    return F.when(rate >= cap, F.lit(int(cap))).when(moved, other).otherwise(rounded)
+    tokens = F.col("docs") * F.col("size")
+    classes = (
+        rows.groupBy("source", F.floor(F.log2("size") * CLASSES).alias("class"))
+        .agg(F.sum(tokens).alias("tokens"), F.sum("docs").alias("docs"))
+        .groupBy("source").agg(F.sort_array(F.collect_list(  # at most 32 * CLASSES of them for sizes below 2**32
+            F.struct((F.col("tokens") / F.col("docs")).alias("size"), "tokens"))).alias("classes"), F.sum("tokens").alias("tokens")))
+    squares = F.aggregate("classes", F.lit(0.0), lambda total, c: total + c["tokens"] * c["size"])
+    start = (
+        _beside(targets, classes)
+        .withColumn("unit", squares / F.col("tokens"))
+        .withColumn("full", F.col("target") >= cap * (1 - 1e-9) * F.col("tokens")))
+
+    def expected(tilt: Column) -> Column:
+        """Expected tokens at a tilt, and their slope."""
+        def add(sums: Column, c: Column) -> Column:
+            rate = _tilted(tilt, c["size"], cap)
+            return F.struct((sums["mass"] + c["tokens"] * rate).alias("mass"), (sums["slope"] + F.when(
+                rate < cap, c["tokens"] * rate * c["size"] / F.col("unit")).otherwise(0.0)).alias("slope"))
+        return F.aggregate("classes", F.struct(F.lit(0.0).alias("mass"), F.lit(0.0).alias("slope")), add)
+
+    def better(state: Column, sums: Column) -> Column:
+        """One Newton step of at most 2, or half the interval where it would leave that."""
+        missing = F.col("target") - sums["mass"]
+        low = F.when(missing > 0, state["tilt"]).otherwise(state["low"])
+        high = F.when(missing > 0, state["high"]).otherwise(state["tilt"])
+        newton = state["tilt"] + F.greatest(F.lit(-2.0), F.least(F.lit(2.0), missing / F.greatest(sums["slope"], F.lit(1e-9))))
+        done = F.abs(missing) <= GAP * F.col("target")
+        tilt = F.when(done, state["tilt"]).when((newton > low) & (newton < high), newton).otherwise((low + high) / 2)
+        return F.struct(tilt.alias("tilt"), low.alias("low"), high.alias("high"), done.alias("done"))
+
+    def step(state: Column, _: Column) -> Column:
+        once = F.transform(F.array(expected(state["tilt"])), lambda sums: better(state, sums))
+        return F.when(state["done"], state).otherwise(F.get(once, F.lit(0)))
+
+    first = F.log(F.greatest("target", F.lit(1e-9)) / F.col("tokens"))
+    state = F.struct(first.alias("tilt"), F.lit(-1e9).alias("low"), F.lit(1e9).alias("high"), F.col("full").alias("done"))
+    solved = F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), state, step, lambda state: state["tilt"])
+    return kept(start.select("source", "target", solved.alias("tilt"), "unit", "full"), "mix-rates")
 
 
 def _place(cap: float) -> Column:
-    """Where in [0, 1) a document stands in the order in which documents round up.
+    """Where among BINS a document stands in the order in which documents round up.
 
     The draw u in [0, 1) over the fractional part f is below 1 for a share f of
-    the documents, so near 1/2 here the expected number rounds up.
+    the documents, so near BINS / 2 the expected number rounds up.
     """
     draw = F.shiftrightunsigned("mark", 11) / F.lit(float(2**53))
     ratio = draw / F.greatest(_rate(cap) - F.floor(_rate(cap)), F.lit(1e-12))
-    return ratio / (1 + ratio)
+    return F.least(F.floor(BINS * ratio / (1 + ratio)), F.lit(BINS - 1))
 
 
-def mix_sources(docs: DataFrame, targets: DataFrame, *, cap: int = 2, size: Column | None = None) -> DataFrame:
+def _rounded_up() -> Column:
+    return (F.col("place") < F.col("threshold")).cast("long")
+
+
+def _with_threshold(rows: DataFrame, rates: DataFrame, cap: float) -> DataFrame:
+    """Per source the place below which documents round up, and by how many tokens their sum then misses the target."""
+    tokens = F.col("docs") * F.col("size")
+    sums = _beside(rows, rates).groupBy("source", "target", _place(cap).alias("place")).agg(
+        F.sum(tokens * F.floor(_rate(cap))).alias("base"), F.sum(F.when(_rate(cap) < cap, tokens).otherwise(0)).alias("extra"))
+    source = Window.partitionBy("source")
+    reached = sums.withColumn("reach", F.sum("base").over(source) + F.sum("extra").over(source.orderBy("place")))
+    # A place is passed when taking all of it stays at or below the target.
+    found = reached.groupBy("source").agg(
+        F.min(F.when(F.col("reach") > F.col("target"), F.struct("place", (F.col("reach") - F.col("extra")).alias("taken")))).alias("stop"),
+        F.max("reach").alias("all"))
+    return kept(_beside(rates, found).select(
+        *rates.columns, F.coalesce("stop.place", F.lit(BINS)).alias("threshold"),
+        (F.coalesce("stop.taken", "all") - F.col("target")).alias("over")), "mix-thresholds")
+
+
+def _with_moves(rows: DataFrame, rates: DataFrame, cap: float) -> DataFrame:
+    """Per source, the at most two documents whose move to their other number brings the sum closest to the target."""
+    placed = _beside(rows, rates).filter(_rate(cap) < cap).withColumn("place", _place(cap))
+    change = F.col("docs") * F.col("size") * (1 - 2 * _rounded_up())
+    nearest = Window.partitionBy("source").orderBy(F.abs(F.col("place") - F.col("threshold")), "mark")
+    near = (placed.select("source", "mark", change.alias("change"), F.row_number().over(nearest).alias("n"))
+            .filter(F.col("n") <= CANDIDATES)
+            .groupBy("source").agg(F.sort_array(F.collect_list(F.struct("change", "mark"))).alias("near")))
+    nobody = F.struct(F.lit(0).cast("long").alias("change"), F.lit(None).cast("long").alias("mark"))
+    near = near.withColumn("near", F.concat(F.array(nobody, nobody), "near"))
+    pairs = F.flatten(F.transform("near", lambda a, i: F.transform("near", lambda b, j: F.when(i < j, F.struct(
+        F.abs(F.col("over") + a["change"] + b["change"]).alias("miss"), F.array(a["mark"], b["mark"]).alias("marks"))))))
+    moved = F.coalesce(F.array_compact(F.array_min(pairs)["marks"]), F.array().cast("array<bigint>"))
+    return kept(_beside(rates, near, "left").select(*rates.columns, moved.alias("moved")), "mix-moves")
+
+
+def mix_sources(docs: DataFrame, targets: DataFrame, *, cap: int = 2, size: Column | None = None, mark: Column | None = None) -> DataFrame:
     """All documents with the number of copies (0 .. cap) that the mix takes.
 
     `targets` has (source, target) with the tokens wanted per source; a source
     without a row there is not taken.  `size` defaults to the number of words
-    (null text: 0).  Each source's taken tokens come near the target, where the
-    cap allows: a source of few documents may miss it by part of one.  Reruns give the same copies.
-    Null sources form a source of their own; documents of size 0 change no sum;
-    repeated rows get the same copies; empty tables give an empty result.
-    Output columns size, copies and target replace input columns of those names.
+    (null text: 0), `mark`, by whose value documents are chosen, to a hash of id
+    and text.  Each source's taken tokens come near the target, where the cap
+    allows: a source of few documents may miss it by part of one.  Reruns give
+    the same copies.  Null sources form a source of their own; documents of size
+    0 change no sum; repeated rows get the same copies; empty tables give an
+    empty result.  Output columns size, copies and target replace input columns
+    of those names.
     """
-    docs = without(docs, "size", "copies", "target")
     size = word_count(F.col("text")) if size is None else size
-    mark = F.xxhash64(F.col("doc_id"), F.col("text"))
-    marked = docs.withColumns({"size": size, "mark": mark})
-    rows = kept(marked.groupBy("source", "size", "mark").agg(F.count("*").alias("docs")), "mix-documents")
-    sizes = kept(rows.filter("size > 0").groupBy("source", "size").agg(F.sum("docs").alias("docs")), "mix-sizes")
-    rates = solve_rates(sizes, targets.select("source", F.col("target").cast("double")), float(cap))
-
-    rates = _with_threshold(rows.filter("size > 0"), rates, float(cap))
-    for _ in range(MOVES):
-        rates = _with_move(rows.filter("size > 0"), rates, float(cap))
-    names = [c for c in marked.columns if c != "mark"]
-    rates = rates.withColumnRenamed("source", "__source")
-    return (
-        marked.join(rates, F.col("source").eqNullSafe(F.col("__source")), "left")
-        .withColumn("place", _place(float(cap)))
-        .withColumn("copies", F.coalesce(_copies(float(cap)), F.lit(0)).cast("int"))
-        .select(*names, "target", "copies")
-    )
-
-
-def _joined(rows: DataFrame, rates: DataFrame, cap: float) -> DataFrame:
-    return (rows.withColumnRenamed("source", "__source")
-            .join(rates, F.col("source").eqNullSafe(F.col("__source"))).drop("__source")
-            .withColumn("place", _place(cap)))
-
-
-def _with_threshold(rows: DataFrame, rates: DataFrame, cap: float) -> DataFrame:
-    """Find per source the place below which documents round up, in ever narrower ranges."""
-    state = rates.withColumns({"threshold": F.lit(0.0), "width": F.lit(1.0), "sure": F.lit(None).cast("double")})
-    columns = state.columns
-    for _ in range(THRESHOLD_ROUNDS):
-        placed = _joined(rows, state, cap)
-        rate = _rate(cap)
-        tokens = F.col("docs") * F.col("size").cast("double")
-        bin_ = F.floor((F.col("place") - F.col("threshold")) / F.col("width") * BINS)
-        bin_ = F.when(rate >= cap, F.lit(-1)).otherwise(F.least(F.greatest(bin_, F.lit(-1)), F.lit(BINS)))
-        sums = placed.groupBy("source", bin_.cast("int").alias("bin")).agg(
-            F.sum(tokens * F.floor(rate)).alias("base"),
-            F.sum(F.when(rate < cap, tokens).otherwise(0.0)).alias("extra"))
-        by_bin = Window.partitionBy("source").orderBy("bin")
-        # A bin is passed when taking all of it stays at or below the target.
-        passed = (
-            sums.withColumn("reach", F.sum("base").over(Window.partitionBy("source")) + F.sum("extra").over(by_bin))
-            .withColumnRenamed("source", "__source")
-            .join(state.select("source", "target"), F.col("source").eqNullSafe(F.col("__source")))
-            .groupBy("source").agg(F.min(F.when(F.col("reach") > F.col("target"), F.col("bin"))).alias("bin"))
-            .withColumnRenamed("source", "__source"))
-        step = F.col("width") / BINS
-        at = F.greatest(F.least(F.coalesce("bin", F.lit(BINS)), F.lit(BINS)), F.lit(0))
-        state = kept(
-            state.join(passed, F.col("source").eqNullSafe(F.col("__source")), "left")
-            .withColumn("threshold", F.col("threshold") + at * step)
-            .withColumn("width", step).select(*columns), "mix-thresholds")
-    return state.drop("width", "sure").withColumn("moved", F.array().cast("array<bigint>"))
-
-
-def _with_move(rows: DataFrame, rates: DataFrame, cap: float) -> DataFrame:
-    """Per source, move the one document to its other number that brings the sum closest to the target."""
-    placed = _joined(rows, rates, cap).withColumn("copies", _copies(cap))
-    tokens = F.col("docs") * F.col("size").cast("double")
-    over = (placed.groupBy("source").agg((F.sum(tokens * F.col("copies")) - F.first("target")).alias("over"))
-            .withColumnRenamed("source", "__source"))
-    rate = _rate(cap)
-    change = tokens * F.when(F.col("copies") > F.floor(rate), -1).otherwise(1)
-    after = F.abs(F.col("over") + change)
-    best = (
-        placed.join(over, F.col("source").eqNullSafe(F.col("__source"))).drop("__source")
-        .filter((rate < cap) & ~F.array_contains("moved", F.col("mark")) & (after < F.abs("over")))
-        .groupBy("source").agg(F.min(F.struct(after.alias("after"), F.col("mark"))).alias("best"))
-        .select(F.col("source").alias("__source"), F.col("best.mark").alias("next")))
-    return kept(
-        rates.join(best, F.col("source").eqNullSafe(F.col("__source")), "left")
-        .withColumn("moved", F.when(F.col("next").isNull(), F.col("moved")).otherwise(F.array_append("moved", F.col("next"))))
-        .drop("__source", "next"), "mix-moves")
+    mark = F.xxhash64(F.col("doc_id"), F.col("text")) if mark is None else mark
+    names = [c for c in docs.columns if c.lower() not in ("size", "copies", "target")]
+    marked = docs.select(*[F.col(f"`{c}`") for c in names], size.cast("long").alias("size"), mark.alias("__mark"))
+    rows = kept(marked.filter("size > 0").groupBy("source", "size", F.col("__mark").alias("mark")).agg(F.count("*").alias("docs")), "mix-documents")
+    rates = solve_rates(rows, targets.select("source", F.col("target").cast("double")), float(cap))
+    rates = _with_moves(rows, _with_threshold(rows, rates, float(cap)), float(cap))
+
+    taken = _beside(marked.withColumnRenamed("__mark", "mark"), rates, "left").withColumn("place", _place(float(cap)))
+    whole = F.floor(_rate(float(cap)))
+    up = F.when(F.array_contains("moved", F.col("mark")), 1 - _rounded_up()).otherwise(_rounded_up())
+    copies = F.when(_rate(float(cap)) >= cap, F.lit(cap)).otherwise(whole + up)
+    return taken.select(*[F.col(f"`{c}`") for c in names], "size", "target", F.coalesce(copies, F.lit(0)).cast("int").alias("copies"))

@@ -33,10 +33,11 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """What a mix of one and a half times the corpus takes of every document."""
-    docs = read_table(spark, folder, "documents")
-    sources = docs.groupBy("source").agg(F.sum(word_count(F.col("text"))).alias("source_size"))
+    docs = kept(read_table(spark, folder, "documents").select(
+        "doc_id", "source", word_count(F.col("text")).alias("words"), F.xxhash64("doc_id", "text").alias("hash")), "mix-sizes")
+    sources = docs.groupBy("source").agg(F.sum("words").alias("source_size"))
     targets = kept(mixing.capped_targets(mixing.repeating_weights(sources)), "mix-targets")
-    mixed = mixing.mix_sources(docs, targets).withColumnRenamed("source", "__source").drop("target")
+    mixed = mixing.mix_sources(docs, targets, size=F.col("words"), mark=F.col("hash")).withColumnRenamed("source", "__source").drop("target")
     return mixed.join(targets, F.col("source").eqNullSafe(F.col("__source"))).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies", "source")
 
