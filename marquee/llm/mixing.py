@@ -183,13 +183,15 @@ def mix_sources(docs: DataFrame, targets: DataFrame, *, cap: int = 2, size: Colu
     size = word_count(F.col("text")) if size is None else size
     mark = F.xxhash64(F.col("doc_id"), F.col("text")) if mark is None else mark
     names = [c for c in docs.columns if c.lower() not in ("size", "copies", "target")]
-    marked = docs.select(*[F.col(f"`{c}`") for c in names], size.cast("long").alias("size"), mark.alias("__mark"))
-    rows = kept(marked.filter("size > 0").groupBy("source", "size", F.col("__mark").alias("mark")).agg(F.count("*").alias("docs")), "mix-documents")
+    # The documents' own columns travel in one, so that none can clash with those used here.
+    own = F.struct(*[F.col(f"`{c}`") for c in names]).alias("own")
+    marked = docs.select(own, "source", size.cast("long").alias("size"), mark.alias("mark"))
+    rows = kept(marked.filter("size > 0").groupBy("source", "size", "mark").agg(F.count("*").alias("docs")), "mix-documents")
     rates = solve_rates(rows, targets.select("source", F.col("target").cast("double")), float(cap))
     rates = _with_moves(rows, _with_threshold(rows, rates, float(cap)), float(cap))
 
-    taken = _beside(marked.withColumnRenamed("__mark", "mark"), rates, "left").withColumn("place", _place(float(cap)))
+    taken = _beside(marked, rates, "left").withColumn("place", _place(float(cap)))
     whole = F.floor(_rate(float(cap)))
     up = F.when(F.array_contains("moved", F.col("mark")), 1 - _rounded_up()).otherwise(_rounded_up())
     copies = F.when(_rate(float(cap)) >= cap, F.lit(cap)).otherwise(whole + up)
-    return taken.select(*[F.col(f"`{c}`") for c in names], "size", "target", F.coalesce(copies, F.lit(0)).cast("int").alias("copies"))
+    return taken.select("own.*", "size", "target", F.coalesce(copies, F.lit(0)).cast("int").alias("copies"))
