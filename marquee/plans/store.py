@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from marquee.operators.latest import latest_of_counting
 from marquee.operators.votes import counting_votes
 from marquee.session import table_name
+from marquee.sources.daily_files import matching_days, raw_lines
 from marquee.sources.vote_lines import clean_votes, rejected_lines
 
 STORE_SCHEMA = ("src_file string, line_no int, user_id string, movie_id string, "
@@ -241,6 +242,15 @@ class VoteStore:
             written.extend(batch)
         return written
 
+    def ingest_files(self, root: str, pattern: str = ".*", **options) -> list[str]:
+        """Ingest the daily files of all day folders under ``root`` whose whole name matches ``pattern``.
+
+        Only files of matching days are opened.  ``options`` are those of
+        :meth:`ingest`.  Returns the days written.
+        """
+        days = matching_days(self.spark, root, pattern)
+        return self.ingest(raw_lines(self.spark, root, days), days=days, **options) if days else []
+
     def _quarantine(self, lines: DataFrame, days: list[str]) -> None:
         rows = self.spark.sql(f"SHOW PARTITIONS {self.quarantine_table}").collect()
         stored = {r[0].split("=", 1)[1] for r in rows}

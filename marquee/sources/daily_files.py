@@ -58,6 +58,18 @@ def _read(spark: SparkSession, paths: list[str], sep: str, mode: str) -> DataFra
                      "user_id", "movie_id", parse_decimal_or_nan(F.col("rating")).alias("rating"), parse_long(F.col("ts")).alias("ts"))
 
 
+def raw_lines(spark: SparkSession, root: str, days: list[str] | None = None) -> DataFrame:
+    """The lines of the given days as written: ``day, src_file, line_no, line``.
+
+    Files are split among tasks, so a line's number is not known: ``line_no``
+    is null.
+    """
+    path = F.col("_metadata.file_path")
+    return spark.read.text(day_paths(root, days)).select(
+        F.regexp_extract(path, DAY_FROM_PATH, 1).alias("day"), path.alias("src_file"),
+        F.lit(None).cast("int").alias("line_no"), F.col("value").alias("line"))
+
+
 def read_clean(spark: SparkSession, root: str, days: list[str] | None = None, sep: str = ",") -> DataFrame:
     """Valid votes of the given days: trimmed, typed, malformed lines dropped."""
     return _read(spark, day_paths(root, days), sep, "DROPMALFORMED").where(counts())

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import pytest
-
+import gzip
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators import ratings as R
@@ -179,6 +179,27 @@ def test_other_days_stay_when_days_are_compacted_or_loaded(spark):
         VoteStore.open(spark, root, buckets=4)
 
 
+def test_daily_files_load_by_day_pattern(spark, tmp_path):
+    # Made-up daily files, one of them compressed, with ratings that are not decimal numbers.
+    files = {"20240101": "u1,m1,2.0,100\nu2,m1,Infinity,200\n", "20240102": "u1,m1,4.0,300\n\nu3,m1,4.0d,5\n",
+             "20240103": "u2,m1,1.0,50\n"}
+    for day, text in files.items():
+        folder = tmp_path / day / "partition1"
+        folder.mkdir(parents=True)
+        if day == "20240102":
+            (folder / "r.csv.gz").write_bytes(gzip.compress(text.encode()))
+        else:
+            (folder / "r.csv").write_text(text)
+
+    store = _store(spark)
+    assert store.ingest_files(str(tmp_path), ".*[12]") == ["20240101", "20240102"]
+    assert _averages(store) == {"m1": (4.0, 1)}
+    assert sorted(r.reason for r in store.quarantine().collect()) == ["bad_rating", "bad_rating", "blank"]
+    assert store.ingest_files(str(tmp_path), ".*[23]") == ["20240103"]
+    assert _averages(store) == {"m1": (2.5, 2)}
+    assert store.ingest_files(str(tmp_path), "2023.*") == []
+
+
 def test_an_earlier_delivery_can_be_restored(spark):
     def lines(rating):
         return spark.createDataFrame([("20240101", "f", 1, f"u1,m1,{rating},10")], "day string, src_file string, line_no int, line string")
