@@ -169,3 +169,5 @@ def test_empty_tables(spark):
     assert substrings.remove_repeated_passages(empty).count() == 0
     assert jaccard.similar_documents(empty).count() == 0
     assert quality.judge_documents(empty).count() == 0
+    targets = spark.createDataFrame([("s1", 10.0)], "source string, target double")
+    assert mixing.mix_sources(empty, targets).count() == 0
