@@ -10,10 +10,8 @@ padding.
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Iterator
-from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -23,17 +21,16 @@ from pyspark.sql.window import Window
 
 from marquee.llm.sharding import arrange, as_signed
 from marquee.llm.tables import columns_of, in_tasks, kept
-
-if TYPE_CHECKING:
-    from tokenizers import Encoding
+from marquee.llm.words import word_edges, word_hashes
 
 DIMENSIONS, GRID_BITS = 4, 10
 #: Tokens that one task sorts, and the most parts into which a corpus is dealt.
 PART_TOKENS, MOST_PARTS = 1 << 24, 20_000
 #: Words whose tokens a task remembers, and bytes of text that it splits at once.
 CACHE, CHUNK = 300_000, 1 << 21
-#: Words of Western European letters, with at most one closing comma or full stop.
-_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+#: Lines that are one word of Western European letters, with at most one closing comma or full stop; others give nothing.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_PLAIN = re.compile(f"^(?:([{_LETTERS}]+)([.,]?)|.+)$", re.MULTILINE)
 
 
 def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
@@ -75,32 +72,32 @@ class WordTokenizer:
     """
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(definition)
-        # For small letters alone the tokenizer's normalising and splitting can be left out.
-        bytes_only = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
-        steps = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, bytes_only]}
-        self.letters = Tokenizer.from_str(json.dumps(json.loads(definition) | {"normalizer": None, "pre_tokenizer": steps}))
-        self.known: dict[bytes, bytes] = {}
+        # Small letters go to the vocabulary's model at once, with each byte as the character that stands for it there.
+        self.model, as_bytes = self.tokenizer.model, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = str.maketrans({c: as_bytes.pre_tokenize_str(c)[0][0] for c in map(chr, range(256)) if re.match(f"[{_LETTERS}]", c)})
+        self.known: dict[int, bytes] = {}
         self.stems: dict[str, bytes] = {}
         self.marks = {"": b""} | {m: self._ids([m])[0] for m in ".,"}
         self.shares_stems = self._ids(["Été,"])[0] == self._stem_ids(["été"])[0] + self.marks[","]
 
     def _ids(self, words: list[str]) -> list[bytes]:
-        return self._split(words, self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False))
+        found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return self._split(found.ids, np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words) + 1)))
 
     def _stem_ids(self, stems: list[str]) -> list[bytes]:
-        return self._split(stems, self.letters.encode(" ".join(stems), add_special_tokens=False))
+        tokens = [self.model.tokenize(s) for s in "\n".join(stems).translate(self.letters).split("\n") if s]
+        return self._split([t.id for found in tokens for t in found], np.cumsum([0, *map(len, tokens)]))
 
     @staticmethod
-    def _split(words: list[str], found: Encoding) -> list[bytes]:
-        ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words) + 1)) * 4
-        ids = np.array(found.ids, "<u4").tobytes()
-        return [ids[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+    def _split(ids: list[int], ends: np.ndarray) -> list[bytes]:
+        laid, cuts = np.array(ids, "<u4").tobytes(), (ends * 4).tolist()
+        return [laid[a:b] for a, b in zip(cuts, cuts[1:])]
 
-    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        """Little-endian 32-bit ids of every text."""
+    def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+        """The ids of every text."""
         start = size = 0
         for end, text in enumerate(texts, 1):
             size += len(text)
@@ -108,18 +105,37 @@ class WordTokenizer:
                 yield from self._encode(texts[start:end])
                 start, size = end, 0
 
-    def _encode(self, texts: list[bytes]) -> list[bytes]:
-        split = [t.split() for t in texts]
+    def _learn(self, keys: list[int], words: list[bytes]) -> None:
+        """Remember the ids of new words, given with their hashes."""
+        lines = b"\n".join(words).decode()
+        parts = _PLAIN.findall(lines) if self.shares_stems else [("", "")] * len(words)
+        stems = "\n".join([stem for stem, _ in parts]).lower().split("\n")
+        new = list(set(stems) - self.stems.keys() - {""})
+        self.stems.update(zip(new, self._stem_ids(new)))
+        self.known.update((key, self.stems[stem] + self.marks[mark]) for key, stem, (_, mark) in zip(keys, stems, parts) if stem)
+        rest = [(key, word) for key, word, stem in zip(keys, lines.split("\n"), stems) if not stem]
+        self.known.update(zip([key for key, _ in rest], self._ids([word for _, word in rest])))
+
+    def _encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        joined = b" ".join(texts)
+        hashes, (starts, ends) = word_hashes(joined), word_edges(joined)
+        _, first, at = np.unique(hashes, return_index=True, return_inverse=True)
+        distinct = hashes[first].tolist()
         if len(self.known) > CACHE:
             self.known, self.stems = {}, {}
-        new = [(w, w.decode()) for w in {w for words in split for w in words} - self.known.keys()]
-        plain = [(w, m[1].lower(), m[2]) for w, s in new if self.shares_stems and (m := _PLAIN.fullmatch(s))]
-        stems = list({stem for _, stem, _ in plain} - self.stems.keys())
-        self.stems.update(zip(stems, self._stem_ids(stems)))
-        self.known.update((w, self.stems[stem] + self.marks[mark]) for w, stem, mark in plain)
-        rest = [(w, s) for w, s in new if w not in self.known]
-        self.known.update(zip([w for w, _ in rest], self._ids([s for _, s in rest])))
-        return [b"".join([self.known[w] for w in words]) for words in split]
+        new = [i for i, key in enumerate(distinct) if key not in self.known]
+        if new:
+            spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist())
+            self._learn([distinct[i] for i in new], [joined[a:b] for a, b in spans])
+        ids = [self.known[key] for key in distinct]
+        lengths = np.array([len(i) // 4 for i in ids], np.int64)
+        # Lay the words' ids out in the order of the words.
+        counts = lengths[at]
+        stops = np.append(0, np.cumsum(counts))
+        source = np.repeat((np.cumsum(lengths) - lengths)[at] - stops[:-1], counts) + np.arange(stops[-1])
+        laid = np.frombuffer(b"".join(ids), "<u4")[source]
+        text_ends = np.cumsum([len(t) + 1 for t in texts])
+        return np.split(laid, stops[np.searchsorted(starts, text_ends[:-1])])
 
 
 def _tokenize(definition: str, end_id: int):
@@ -136,7 +152,7 @@ def _tokenize(definition: str, end_id: int):
             docs, marks, texts = columns_of(batch)
             points, counts, out = np.zeros((len(docs), DIMENSIONS)), [], []
             for row, ids in enumerate(tokenizer.encode([t or b"" for t in texts])):
-                ids = np.append(np.frombuffer(ids, "<u4"), end_id)
+                ids = np.append(ids, np.uint32(end_id))
                 used, times = np.unique(ids, return_counts=True)
                 points[row] = np.sqrt(times) @ directions[used] / np.sqrt(times @ lengths[used])
                 counts.append(len(ids))
