@@ -3,9 +3,10 @@
 A byte is read as eight binary choices.  For each choice, every context (the
 last 0, 1, .. DEPTH bytes) has a Krichevsky-Trofimov estimate from the corpus,
 and the weighting mixes the estimates of all depths by how well each explains
-the corpus.  Byte n-grams are counted over all training texts by Spark.  A
-context is kept if it makes up a given share of the corpus, so their number has
-a bound at any corpus size and the finished model fits in every task.
+the corpus.  Byte n-grams are counted over all training texts by Spark, and
+every context that occurs there takes part.  The contexts are dealt to tasks by
+their latest bytes; what results is a table with the probability of every n-gram
+of the texts.  Tasks hold its most frequent rows, the others are joined.
 
 Beside it stands a word-frequency score as a baseline, with exact counts.
 """
@@ -20,11 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.tables import columns_of, in_tasks, kept
-from marquee.llm.words import signed, word_hashes
+from marquee.llm.words import mix, signed, word_hashes
 
 DEPTH = 6
-#: Least share of the corpus for a context; at most its inverse are kept per depth.
-CONTEXT_SHARE = 2.0**-15
+#: Contexts are dealt to tasks by one byte more; those up to this length (at most 256 per byte) are weighted together.
+SHORT = 2
+#: Byte n-grams weighted at once, unless more of them share their latest SHORT + 1 bytes of context.
+GROUP = 1 << 17
+#: The most frequent byte n-grams, so many at most, whose probability every task holds; others are joined.
+HELD_GRAMS, GRAM_SLOTS_BITS = 1 << 20, 22
 #: Least share of the corpus for a word whose count every task holds; others are joined.
 WORD_SHARE = 2.0**-20
 WORD_SLOTS_BITS = 21
@@ -39,44 +44,41 @@ def _symbols(text: bytes | None) -> bytes:
     return b" ".join((text or b"").lower().split()) + END
 
 
+def _grams(symbols: bytes) -> np.ndarray:
+    """Every byte after the first DEPTH, with the DEPTH bytes before it in the higher places."""
+    data = np.frombuffer(symbols, np.uint8).astype(np.uint64)
+    codes = np.zeros(len(data) - DEPTH, np.uint64)
+    for k in range(DEPTH + 1):
+        codes = (codes << np.uint64(8)) | data[k:len(data) - DEPTH + k]
+    return codes
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words (kind 0) and of DEPTH + 1 bytes in a row (kind 1), summed per chunk."""
-    texts: list[bytes] = []
-
-    def counted() -> Iterator[pa.RecordBatch]:
-        grams, words = [], []
-        for text in texts:
-            data = np.frombuffer(END * DEPTH + _symbols(text), np.uint8).astype(np.uint64)
-            codes = np.zeros(len(data) - DEPTH, np.uint64)
-            for k in range(DEPTH + 1):
-                codes = (codes << np.uint64(8)) | data[k:len(data) - DEPTH + k]
-            grams.append(codes)
-            words += [word_hashes(text, fold_case=True), np.array([END_WORD])]
+    """Counts of words (kind 0) and of DEPTH + 1 bytes in a row (kind 1), summed per chunk.
+
+    Bytes of texts that are not for training are listed with a count of 0.
+    """
+    texts: dict[bool, list[bytes]] = {True: [], False: []}
+    size = {True: 0, False: 0}
+
+    def counted(trained: bool) -> Iterator[pa.RecordBatch]:
+        grams = [_grams(END * DEPTH + _symbols(text)) for text in texts[trained]]
+        words = [part for text in texts[trained] for part in (word_hashes(text, fold_case=True), np.array([END_WORD]))]
         for kind, values in enumerate((words, grams)):
-            code, count = np.unique(np.concatenate(values), return_counts=True)
-            yield pa.record_batch([pa.array(np.full(len(code), kind, np.int32)), pa.array(signed(code)), pa.array(count)], names=["kind", "code", "n"])
+            if kind or trained:
+                code, count = np.unique(np.concatenate(values), return_counts=True)
+                yield pa.record_batch([pa.array(np.full(len(code), kind, np.int32)), pa.array(signed(code)), pa.array(count * trained)], names=["kind", "code", "n"])
+        texts[trained], size[trained] = [], 0
 
-    size = 0
     for batch in batches:
-        for text in batch.column(0).to_pylist():
-            texts.append(text or b"")
-            size += len(texts[-1])
-            if size > 4 * CHUNK:
-                yield from counted()
-                texts, size = [], 0
-    if texts:
-        yield from counted()
-
-
-def _halves(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Zeros and ones of the 255 binary choices (columns 1..255) from counts of 256 bytes."""
-    zeros, ones = np.zeros(counts.shape), np.zeros(counts.shape)
-    level = counts
-    for bits in range(7, -1, -1):
-        pairs = level.reshape(len(level), -1, 2)
-        zeros[:, 1 << bits:2 << bits], ones[:, 1 << bits:2 << bits] = pairs[:, :, 0], pairs[:, :, 1]
-        level = pairs.sum(axis=2)
-    return zeros, ones
+        for trained, text in zip(*columns_of(batch)):
+            texts[trained].append(text or b"")
+            size[trained] += len(texts[trained][-1])
+            if size[trained] > 4 * CHUNK:
+                yield from counted(trained)
+    for trained in texts:
+        if texts[trained]:
+            yield from counted(trained)
 
 
 def _log_gamma_half(n: np.ndarray) -> np.ndarray:
@@ -95,115 +97,176 @@ def _kt_log(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma_half(zeros) + _log_gamma_half(ones) - factorial
 
 
-class ByteModel:
-    """Log10 probabilities of the next byte for every kept context.
+def _choices(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The eight binary choices behind each n-gram's last byte, one after the other, and which of them are ones.
 
-    `contexts` has, for each depth 0..DEPTH, the kept contexts' codes (sorted;
-    the latest byte lowest) and their counts of next bytes, one row each.
+    A choice is named by the context and, in the lowest byte, a one and the bits chosen before.
     """
+    bit = np.arange(8, dtype=np.uint64)
+    last = grams[:, None] & np.uint64(255)
+    node = (np.uint64(1) << bit) | (last >> (np.uint64(8) - bit))
+    return ((grams[:, None] - last) | node).ravel(), ((last >> (np.uint64(7) - bit)) & np.uint64(1)).astype(bool).ravel()
+
+
+def _shorter(choices: np.ndarray, depth: int) -> np.ndarray:
+    """The same choices with only the latest `depth` bytes as context."""
+    return choices & np.uint64((1 << 8 * (depth + 1)) - 1)
+
 
-    def __init__(self, contexts: list[tuple[np.ndarray, np.ndarray]]):
-        parents = [None] + [np.searchsorted(up[0], low[0] & np.uint64((1 << 8 * d) - 1)) for d, (up, low) in enumerate(zip(contexts, contexts[1:]))]
-        shares: list[np.ndarray] = [np.empty(0)] * len(contexts)
-        weighted = np.zeros((0, 256))
-        for depth in range(len(contexts) - 1, -1, -1):
-            halves = _halves(contexts[depth][1])
-            own = _kt_log(*halves)
-            if depth == len(contexts) - 1:
-                shares[depth], weighted, longer = np.ones(own.shape, np.float32), own, halves
-                continue
-            # Contexts that were not kept share one estimate for what the kept ones leave.
-            rest, below = [h.copy() for h in halves], np.zeros(own.shape)
-            np.add.at(below, parents[depth + 1], weighted)
-            for side in range(2):
-                np.subtract.at(rest[side], parents[depth + 1], longer[side])
-            below += _kt_log(*[np.maximum(r, 0) for r in rest])
-            best = np.maximum(own, below)
-            weighted = best + np.log(0.5 * np.exp(own - best) + 0.5 * np.exp(below - best))
-            shares[depth], longer = (0.5 * np.exp(own - weighted)).astype(np.float32), halves
-        self.start, tables, mixed, left = [0], [], np.zeros((1, 256)), np.ones((1, 256))
-        for depth, (codes, counts) in enumerate(contexts):
-            zeros, ones = _halves(counts)
-            if depth:
-                mixed, left = mixed[parents[depth]], left[parents[depth]]
+class ContextTrees:
+    """Binary choices merged into those of ever shorter contexts, from `deepest` to `shortest` bytes.
+
+    `zeros` and `ones` count what followed each choice in training; `longer` is
+    the log probability that still longer contexts give to it.
+    """
+
+    def __init__(self, choices: np.ndarray, zeros: np.ndarray, ones: np.ndarray, longer: np.ndarray, deepest: int, shortest: int):
+        self.levels = []
+        for depth in range(deepest, shortest - 1, -1):
+            choices, place = np.unique(_shorter(choices, depth), return_inverse=True)
+            zeros, ones, longer = (np.bincount(place, v, len(choices)) for v in (zeros, ones, longer))
+            own, share = _kt_log(zeros, ones), np.ones(len(choices))
+            if depth < DEPTH:
+                both = np.logaddexp(own, longer) - np.log(2)
+                own, share = both, 0.5 * np.exp(own - both)
+            self.levels.append((place, zeros, ones, share))
+            longer = own
+        self.choices, self.zeros, self.ones, self.weighted = choices, zeros, ones, longer
+
+    def chances(self, mixed: np.ndarray, left: np.ndarray, chance: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Probability of a one for every choice that was given, as the last of three arrays.
+
+        The arguments say the same of the next shorter contexts: what these add
+        to the mixture, the weight they leave, and the probability if a choice
+        never came up in a longer context.
+        """
+        for place, zeros, ones, share in reversed(self.levels):
             one = (ones + 0.5) / (zeros + ones + 1)
-            tables.append(self._bytes(mixed + left * one).astype(np.float32))
-            mixed, left = mixed + left * shares[depth] * one, left * (1 - shares[depth])
-            self.start.append(self.start[-1] + len(codes))
-        self.log10 = np.concatenate(tables)
-        # steps[d][c * 256 + b]: the context of depth d + 1 that continues context c of depth d with byte b, or -1.
-        self.steps = []
-        for (short, _), (long, _) in zip(contexts, contexts[1:]):
-            older = long >> np.uint64(8)
-            at = np.minimum(np.searchsorted(short, older), len(short) - 1)
-            known = np.flatnonzero(short[at] == older)
-            step = np.full(len(short) * 256 + 256, -1, np.int32)
-            step[at[known] * 256 + (long[known] & np.uint64(255)).astype(int)] = known
-            self.steps.append(step)
-
-    @staticmethod
-    def _bytes(one: np.ndarray) -> np.ndarray:
-        """Log10 probability of each byte as the sum over its eight choices."""
-        out, symbols = np.zeros(one.shape), np.arange(256)
-        for bit in range(8):
-            node = (1 << bit) | (symbols >> (8 - bit))
-            p = one[:, node]
-            out += np.log10(np.where((symbols >> (7 - bit)) & 1, p, 1 - p))
-        return out
-
-    def score(self, data: np.ndarray) -> np.ndarray:
-        """Log10 probability of every byte after the first DEPTH."""
-        context = np.zeros(len(data), np.int32)
-        row = np.zeros(len(data), np.int32)
-        for depth, step in enumerate(self.steps):
-            longer = np.full(len(data), -1, np.int32)
-            # Contexts that ended stay ended: -1 reads the last, empty block of the table.
-            longer[1:] = step[context[:-1] * 256 + data[:-1]]
-            row = np.where(longer >= 0, longer + self.start[depth + 1], row)
-            context = longer
-        return self.log10[row[DEPTH:], data[DEPTH:]]
-
-
-def _read_contexts(grams: DataFrame, total: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    out = []
-    for depth in range(DEPTH + 1):
-        code = F.col("code").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1))
-        counts = grams.groupBy(F.shiftrightunsigned(code, 8).alias("context"), code.bitwiseAND(F.lit(255)).alias("next")).agg(F.sum("n").alias("n"))
-        common = counts.groupBy("context").agg(F.sum("n").alias("all")).filter(F.col("all") >= max(1.0, CONTEXT_SHARE * total)).select("context")
-        rows = counts.join(common, "context").toArrow()  # at most 256 rows for each of 1 / CONTEXT_SHARE contexts
-        codes, at = np.unique(rows["context"].to_numpy().astype(np.uint64), return_inverse=True)
-        if not len(codes) and depth:
-            break
-        table = np.zeros((max(1, len(codes)), 256), np.float32)
-        np.add.at(table, (at, rows["next"].to_numpy().astype(int)), rows["n"].to_numpy().astype(np.float32))
-        out.append((codes if len(codes) else np.zeros(1, np.uint64), table))
-    return out
-
-
-def _score(model: ByteModel, slots: np.ndarray, logs: np.ndarray):
+            chance = np.where(zeros + ones > 0, mixed + left * one, chance)
+            mixed, left = mixed + left * share * one, left * (1 - share)
+            mixed, left, chance = mixed[place], left[place], chance[place]
+        return mixed, left, chance
+
+
+def _root(trees: ContextTrees) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    n = len(trees.choices)
+    return np.zeros(n), np.ones(n), np.full(n, 0.5)
+
+
+def _trees(grams: np.ndarray, counts: np.ndarray) -> tuple[ContextTrees, np.ndarray]:
+    """The contexts longer than SHORT of some n-grams, and which of the n-grams' choices are ones."""
+    choices, is_one = _choices(grams)
+    n = np.repeat(counts, 8)
+    return ContextTrees(choices, n * ~is_one, n * is_one, np.zeros(len(n)), DEPTH, SHORT + 1), is_one
+
+
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A task's n-grams and counts in groups that no context longer than SHORT is in twice."""
+    parts = [(b.column(0).to_numpy().view(np.uint64), b.column(1).to_numpy()) for b in batches]
+    if not parts:
+        return
+    grams, counts = (np.concatenate(p) for p in zip(*parts))
+    latest = _shorter(grams, SHORT + 1) >> np.uint64(8)
+    order = np.argsort(latest, kind="stable")
+    grams, counts, latest = grams[order], counts[order], latest[order]
+    start = 0
+    while start < len(grams):
+        end = np.searchsorted(latest, latest[min(start + GROUP, len(grams)) - 1], "left")
+        if end <= start or start + GROUP >= len(grams):
+            end = np.searchsorted(latest, latest[min(start + GROUP, len(grams)) - 1], "right")
+        yield grams[start:end], counts[start:end]
+        start = end
+
+
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What a task's contexts add to the choices in contexts of SHORT bytes."""
+    for grams, counts in _groups(batches):
+        trees, _ = _trees(grams, counts)
+        choices, place = np.unique(_shorter(trees.choices, SHORT), return_inverse=True)
+        sums = [np.bincount(place, v, len(choices)) for v in (trees.zeros, trees.ones, trees.weighted)]
+        yield pa.record_batch([pa.array(signed(choices)), *map(pa.array, sums)], names=["choice", "zeros", "ones", "longer"])
+
+
+def _gram_scores(short: np.ndarray, states: tuple[np.ndarray, np.ndarray, np.ndarray]):
+    """Log10 probability of every n-gram's last byte; `states` are those of the choices `short`."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for grams, counts in _groups(batches):
+            trees, is_one = _trees(grams, counts)
+            at = np.searchsorted(short, _shorter(trees.choices, SHORT))
+            one = trees.chances(*[s[at] for s in states])[2]
+            logs = np.log10(np.where(is_one, one, 1 - one)).reshape(-1, 8).sum(axis=1)
+            yield pa.record_batch([pa.array(signed(grams)), pa.array(counts), pa.array(logs)], names=["code", "n", "log10"])
+
+    return run
+
+
+def score_grams(grams: DataFrame) -> DataFrame:
+    """Log10 probability of the last byte of every n-gram (code, n) after the others, from all their counts."""
+    dealt = grams.select("code", "n").repartition(F.shiftrightunsigned("code", 8).bitwiseAND(F.lit((1 << 8 * (SHORT + 1)) - 1)))
+    merged = in_tasks(dealt, _merge, "choice long, zeros double, ones double, longer double").groupBy("choice").agg(
+        *[F.sum(c).alias(c) for c in ("zeros", "ones", "longer")])
+    rows = merged.toArrow().sort_by("choice")  # at most 255 choices for each of 256**SHORT contexts
+    short, *sums = (rows[c].to_numpy() for c in rows.column_names)
+    top = ContextTrees(short.view(np.uint64), *sums, SHORT, 0)
+    return kept(in_tasks(dealt, _gram_scores(short.view(np.uint64), top.chances(*_root(top))), "code long, n long, log10 double"), "scores-grams")
+
+
+def _frequent(grams: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Codes, in order, and log10 probabilities of the most frequent n-grams, at most HELD_GRAMS."""
+    level = F.floor(8 * F.log2("n"))
+    sizes = sorted(grams.filter("n > 0").groupBy(level.alias("level")).count().collect(), reverse=True)  # 8 for each power of two
+    totals = np.cumsum([r[1] for r in sizes])
+    levels = [r.level for r, total in zip(sizes, totals) if total <= HELD_GRAMS]
+    rows = grams.filter((F.col("n") > 0) & (level >= (levels[-1] if levels else 1 << 20))).select("code", "log10").toArrow().sort_by("code")
+    return rows["code"].to_numpy().view(np.uint64), rows["log10"].to_numpy()
+
+
+def _score(held: tuple[np.ndarray, np.ndarray], slots: np.ndarray, logs: np.ndarray):
     schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("trained", pa.bool_()), ("n_tokens", pa.int64()), ("common_known", pa.int64()), ("common_score", pa.float64()),
-                        ("score", pa.float64()), ("rare", pa.list_(pa.int64()))])
+                        ("held_score", pa.float64()), ("rare", pa.list_(pa.int64())), ("rare_grams", pa.list_(pa.int64()))])
+
+    def lists(parts: list[np.ndarray]) -> pa.Array:
+        ends = np.cumsum([0] + [len(p) for p in parts])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(signed(np.concatenate([np.empty(0, np.uint64), *parts]))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Most n-grams are found in their slot; one whose slot another took is searched for.
+        codes, values = held
+        gram_slots, gram_logs = np.full(1 << GRAM_SLOTS_BITS, 2**64 - 1, np.uint64), np.zeros(1 << GRAM_SLOTS_BITS)
+        own = mix(codes) >> np.uint64(64 - GRAM_SLOTS_BITS)
+        gram_slots[own], gram_logs[own] = codes, values
+
+        def look_up(grams: np.ndarray) -> tuple[float, np.ndarray]:
+            slot = mix(grams) >> np.uint64(64 - GRAM_SLOTS_BITS)
+            there = gram_slots[slot] == grams
+            total, others = float(gram_logs[slot[there]].sum()), grams[~there]
+            if not len(codes):
+                return total, others
+            at = np.minimum(np.searchsorted(codes, others), len(codes) - 1)
+            found = codes[at] == others
+            return total + float(values[at[found]].sum()), others[~found]
+
         for batch in batches:
             rows, docs, trained, texts = columns_of(batch)
-            tokens, known, common, rare, ends, scores = [], [], [], [np.empty(0, np.uint64)], [0], []
+            tokens, known, common, rare, scores, rare_grams = [], [], [], [], [], []
             for text in texts:
                 words = np.append(word_hashes(text, fold_case=True), END_WORD)
                 slot = (words >> np.uint64(64 - WORD_SLOTS_BITS)).astype(np.int64)
-                held = slots[slot] == words
+                is_held = slots[slot] == words
                 tokens.append(len(words))
-                known.append(int(held.sum()))
-                common.append(float(logs[slot[held]].sum()))
-                rare.append(words[~held])
-                ends.append(ends[-1] + len(rare[-1]))
+                known.append(int(is_held.sum()))
+                common.append(float(logs[slot[is_held]].sum()))
+                rare.append(words[~is_held])
                 symbols = END * DEPTH + _symbols(text)
-                scores.append(sum(float(model.score(np.frombuffer(symbols[a:a + CHUNK + DEPTH], np.uint8)).sum(dtype=np.float64))
-                                  for a in range(0, len(symbols) - DEPTH, CHUNK)))
-            yield pa.record_batch([pa.array(c, t) for c, t in zip((rows, docs, trained, tokens, known, common, scores), schema.types)] + [
-                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(signed(np.concatenate(rare))))], schema=schema)
+                pieces = [look_up(_grams(symbols[a:a + CHUNK + DEPTH])) for a in range(0, len(symbols) - DEPTH, CHUNK)]
+                scores.append(sum(p[0] for p in pieces))
+                rare_grams.append(np.concatenate([p[1] for p in pieces]))
+            yield pa.record_batch([pa.array(c, t) for c, t in zip((rows, docs, trained, tokens, known, common, scores), schema.types)]
+                                  + [lists(rare), lists(rare_grams)], schema=schema)
 
-    return run, "row long, doc_id long, trained boolean, n_tokens long, common_known long, common_score double, score double, rare array<long>"
+    return run, ("row long, doc_id long, trained boolean, n_tokens long, common_known long, common_score double, held_score double, "
+                 "rare array<long>, rare_grams array<long>")
 
 
 def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
@@ -217,11 +280,11 @@ def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
     models are uniform.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(is_training, F.lit(False)).alias("trained"), F.col("text").cast("binary").alias("text"))
-    counts = kept(in_tasks(texts.filter("trained").select("text"), _count, "kind int, code long, n long")
+    counts = kept(in_tasks(texts.select("trained", "text"), _count, "kind int, code long, n long")
                   .groupBy("kind", "code").agg(F.sum("n").alias("n")), "scores-counts")
     words, grams = counts.filter("kind = 0").select("code", "n"), counts.filter("kind = 1").select("code", "n")
     train_tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model = ByteModel(_read_contexts(grams, grams.agg(F.sum("n")).first()[0] or 0))
+    gram_scores = score_grams(grams)
 
     common = words.filter(F.col("n") >= WORD_SHARE * train_tokens).toArrow()  # at most 1 / WORD_SHARE rows
     codes, numbers = common["code"].to_numpy().view(np.uint64), common["n"].to_numpy()
@@ -231,13 +294,15 @@ def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
     slots[slot], logs[slot] = codes[order], np.log10(numbers[order] + 1.0)
 
     numbered = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "trained", "text")
-    scored = kept(in_tasks(numbered, *_score(model, slots, logs)), "scores-texts")
+    scored = kept(in_tasks(numbered, *_score(_frequent(gram_scores), slots, logs)), "scores-texts")
     rare = scored.select("row", F.explode("rare").alias("code"))
     found = rare.join(words, "code").groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1.0)).alias("rare_score"))
+    rare_grams = scored.select("row", F.explode("rare_grams").alias("code"))
+    others = rare_grams.join(gram_scores, "code").groupBy("row").agg(F.sum("log10").alias("others_score"))
     level = float(np.log10(train_tokens + distinct + 1.0))
-    return scored.join(found, "row", "left").select(
+    return scored.join(found, "row", "left").join(others, "row", "left").select(
         "doc_id", "trained", "n_tokens",
         (F.col("common_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0)) - F.col("n_tokens") * level).alias("base_score"),
-        "score")
+        (F.col("held_score") + F.coalesce("others_score", F.lit(0.0))).alias("score"))

@@ -109,19 +109,32 @@ def test_repeated_passages_are_cut(docs, rows):
     assert got == want
 
 
-def test_byte_model_is_a_distribution_and_prefers_its_language():
-    texts = [b"the cat sat on the mat and the dog sat on the log"] * 20
-    contexts = []
-    for depth in range(4):
-        counts = {}
-        for t in texts:
-            t = b"\n" * 3 + t
-            for i in range(3, len(t)):
-                counts.setdefault(int.from_bytes(t[i - depth:i], "big"), np.zeros(256))[t[i]] += 1
-        codes = sorted(counts)
-        contexts.append((np.array(codes, np.uint64), np.array([counts[c] for c in codes])))
-    model = context_trees.ByteModel(contexts)
-    assert np.allclose((10.0 ** model.log10.astype(float)).sum(axis=1), 1, atol=1e-4)
+def test_byte_model_is_a_distribution_and_prefers_its_language(spark):
+    text, depth = b"the cat sat on the mat and the dog sat on the log", context_trees.DEPTH
+    counts = Counter()
+    padded = b"\n" * depth + text + b"\n"
+    for i in range(depth, len(padded)):
+        counts[int.from_bytes(padded[i - depth:i + 1], "big")] += 20
+    contexts = {code >> 8 for code in counts} | {int.from_bytes(b"zebras", "big")}
+    grams = [(c << 8 | b, counts[c << 8 | b]) for c in contexts for b in range(256)]
+    scored = {r.code: r.log10 for r in context_trees.score_grams(spark.createDataFrame(grams, "code long, n long")).collect()}
+    for c in contexts:
+        assert sum(10.0 ** scored[c << 8 | b] for b in range(256)) == pytest.approx(1, abs=1e-9)
+    assert all(scored[code] > np.log10(0.3) for code in counts)
+
+
+@pytest.mark.parametrize("held", [1 << 20, 50])
+def test_rare_contexts_count_in_scores(spark, monkeypatch, held):
+    """A word that is a tiny part of a long made-up corpus is still known, whether tasks hold it or not."""
+    monkeypatch.setattr(context_trees, "HELD_GRAMS", held)
+    pick = random.Random(5)
+    filler = [" ".join("".join(pick.choice("abcdefgh") for _ in range(4)) for _ in range(4000)) for _ in range(8)]
+    word = "zyxwvutsrqponm"
+    texts = [*filler, word, word, word, word, "mzoxqvsynwrupt"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in context_trees.score_texts(rows, F.col("doc_id") < 11).collect()}
+    assert scores[11] == pytest.approx(scores[10])
+    assert scores[11] > -1.0 * len(word) and scores[12] < -1.0 * len(word)
 
 
 def test_hilbert_curve_visits_neighbours():
