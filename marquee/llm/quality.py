@@ -33,7 +33,7 @@ CERTAIN_WORDS = 300.0
 #: Share of a group's documents on which the estimate rests.
 BULK = 0.75
 STEPS = 4
-#: Weight, in documents, of the language's pooled estimate in each group's.
+#: Weight, in documents, of the language's pooled estimate in each group's; smaller groups are also judged by the language's bulk.
 POOLED = 50.0
 #: Squared distance beyond which a document is rejected.
 CUTOFF = 100.0
@@ -91,7 +91,8 @@ def _vector(counts: DataFrame) -> DataFrame:
     """The statistics whose spread hardly depends on a document's length.
 
     A rate over n words varies by 1/sqrt(n); rates are taken from their group's
-    median and multiplied by the square root of the words, up to CERTAIN_WORDS.
+    median, or the language's where the group has fewer than POOLED documents,
+    and multiplied by the square root of the words, up to CERTAIN_WORDS.
     """
     words = F.greatest(F.col("n_words"), F.lit(1))
     rates = {
@@ -103,8 +104,11 @@ def _vector(counts: DataFrame) -> DataFrame:
         "repeats": F.col("n_repeat_words") / words,
     }
     rated = counts.withColumns({f"r_{k}": v for k, v in rates.items()})
-    medians = rated.groupBy("lang", "source").agg(
-        *[F.percentile_approx(f"r_{k}", 0.5, 2000).alias(f"m_{k}") for k in rates])
+    medians = [F.percentile_approx(f"r_{k}", 0.5, 2000).alias(f"m_{k}") for k in rates]
+    of_groups = rated.groupBy("lang", "source").agg(F.count_if(~F.col("base_failed")).alias("n"), *medians)
+    of_languages = rated.groupBy("lang").agg(*medians)
+    medians = _with_language(of_groups, of_languages).select("lang", "source", *[
+        F.when(F.col("n") < POOLED, F.col(f"lang_m_{k}")).otherwise(F.col(f"m_{k}")).alias(f"m_{k}") for k in rates])
     certain = F.sqrt(words * CERTAIN_WORDS / (words + CERTAIN_WORDS))
     return _beside(rated, medians).select(
         *counts.columns, *[((F.col(f"r_{k}") - F.col(f"m_{k}")) * certain).alias(f"x_{k}") for k in rates])
@@ -116,12 +120,32 @@ def _beside(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.join(groups, same, "left").drop("__lang", "__source")
 
 
+def _with_language(groups: DataFrame, languages: DataFrame) -> DataFrame:
+    """Beside each group's columns those of its language, named lang_..."""
+    named = languages.select(*[F.col(c).alias(f"lang_{c}") for c in languages.columns])
+    return groups.join(named, F.col("lang").eqNullSafe(F.col("lang_lang"))).drop("lang_lang")
+
+
+def _bulk(ranked: DataFrame) -> DataFrame:
+    """Mark as `inside` the documents on which the next estimate rests: the BULK nearest of each group.
+
+    A few documents cannot tell which of them is the outlier, so in groups of
+    fewer than POOLED they must be among the BULK nearest of the language, too.
+    """
+    limit = F.percentile_approx("distance", BULK, 2000).alias("limit")
+    of_groups = ranked.groupBy("lang", "source").agg(F.count("*").alias("n"), limit)
+    limits = _with_language(of_groups, ranked.groupBy("lang").agg(limit)).select(
+        "lang", "source", F.least("limit", F.when(F.col("n") < POOLED, F.col("lang_limit"))).alias("limit"))
+    return _beside(ranked, limits).withColumn("inside", F.col("distance") <= F.col("limit"))
+
+
 def _moments(rows: DataFrame) -> DataFrame:
-    """Mean and Cholesky factor of the covariance per group, drawn towards the language's."""
+    """Mean and Cholesky factor of the covariance of each group's rows `inside`, drawn towards the language's."""
     names = list(FLOORS)
     pairs = [(a, b) for i, a in enumerate(names) for b in names[:i + 1]]
-    sums = {f"s_{a}": F.sum(f"x_{a}") for a in names} | {f"q_{a}_{b}": F.sum(F.col(f"x_{a}") * F.col(f"x_{b}")) for a, b in pairs}
-    by_group = kept(rows.groupBy("lang", "source").agg(F.count("*").alias("n"), *[v.alias(k) for k, v in sums.items()]), "quality-sums")
+    values = {f"s_{a}": F.col(f"x_{a}") for a in names} | {f"q_{a}_{b}": F.col(f"x_{a}") * F.col(f"x_{b}") for a, b in pairs}
+    sums = {k: F.sum(F.when(F.col("inside"), v).otherwise(0.0)) for k, v in values.items()}
+    by_group = kept(rows.groupBy("lang", "source").agg(F.count_if("inside").alias("n"), *[v.alias(k) for k, v in sums.items()]), "quality-sums")
     pooled = by_group.groupBy(F.col("lang").alias("__lang")).agg(
         F.sum("n").alias("p_n"), *[F.sum(k).alias(f"p_{k}") for k in sums])
     both = by_group.join(pooled, F.col("lang").eqNullSafe(F.col("__lang"))).drop("__lang")
@@ -166,8 +190,7 @@ def judge_documents(docs: DataFrame, *, carry: tuple[str, ...] = ("doc_id", "lan
     squares = reduce(add, [F.pow(F.col(f"x_{a}") / s, 2) for a, s in FLOORS.items()])
     ranked = fit.withColumn("distance", squares)
     for _ in range(STEPS):
-        limits = ranked.groupBy("lang", "source").agg(F.percentile_approx("distance", BULK, 2000).alias("limit"))
-        estimates = _moments(_beside(ranked, limits).filter("distance <= limit"))
+        estimates = _moments(_bulk(ranked))
         ranked = _distance(fit, estimates)
     judged = _distance(rows, estimates)
     near = F.coalesce(F.col("distance") <= CUTOFF, F.lit(True))

@@ -55,6 +55,18 @@ def test_word_statistics(docs, rows):
     assert got == want
 
 
+def test_junk_in_a_rare_source_is_rejected(spark):
+    """Made-up texts: one source of plain words, and sources with a single document, plain or full of symbols."""
+    pick = random.Random(8)
+
+    def text(symbols):
+        return " ".join("".join(pick.choice("abcdefgh") for _ in range(pick.randint(2, 8))) + "#$|" * symbols for _ in range(200))
+
+    texts = [(i, text(False), "en", "large") for i in range(120)] + [(200, text(True), "en", "one"), (201, text(False), "en", "two"), (202, text(True), "en", "large")]
+    judged = quality.judge_documents(spark.createDataFrame(texts, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id for r in judged.filter("not kept").collect()} == {200, 202}
+
+
 def test_shards_hold_equal_bytes(docs, rows):
     placed = sharding.shard_by_bytes(docs, 3, row_bytes=16).collect()
     assert len(placed) == len(rows)
