@@ -4,6 +4,8 @@ A vector is represented by its nearest pivots in order.  Every block of vectors
 has an inverted file: for each pivot, the vectors that list it, with its rank.
 A query reads the files of its own nearest pivots, ranks what it finds by the
 footrule distance between the two orders, and compares the nearest part exactly.
+An inner product is at most the product of both lengths, so every other vector
+long enough to reach the worst score found is compared as well: none is missed.
 """
 
 from __future__ import annotations
@@ -65,6 +67,9 @@ def _search(pivots: np.ndarray, longest: float, k: int):
         first = np.searchsorted(same[by_value], same[by_value])
         keep = np.sort(by_value[np.arange(len(same)) - first <= k])
         ids, vectors = ids[keep], vectors[keep]
+        lengths = np.sqrt((vectors**2).sum(axis=1))
+        longest_first = np.argsort(-lengths, kind="stable")
+        ids, vectors, lengths = ids[longest_first], vectors[longest_first], lengths[longest_first]
 
         listed = np.ascontiguousarray(_orders(vectors, longest, pivots, LISTED).T)
         own = _orders(wanted, float(np.sqrt((wanted**2).sum(axis=1).max())), pivots, READ)
@@ -79,10 +84,17 @@ def _search(pivots: np.ndarray, longest: float, k: int):
             if len(at) > most:
                 at = at[apart <= np.partition(apart, most)[most]]
             at = at[ids[at] != query]
-            rough = vectors[at] @ vector
-            if len(at) > k:
+            reach = len(ids)
+            if len(at) >= k:
+                rough = vectors[at] @ vector
                 least = np.partition(rough, len(at) - k)[len(at) - k]
-                at = at[rough >= least - 1e-9 * (1 + abs(least))]
+                reach = np.searchsorted(-lengths * np.sqrt(vector @ vector), 1e-9 * (1 + abs(least)) - least, "right")
+            rough = vectors[:reach] @ vector
+            rough[ids[:reach] == query] = -np.inf
+            at = np.flatnonzero(ids[:reach] != query)
+            if len(at) > k:
+                least = np.partition(rough, reach - k)[reach - k]
+                at = np.flatnonzero(rough >= least - 1e-9 * (1 + abs(least)))
             scores = (vectors[at] * vector).sum(axis=1)  # the same sum for equal vectors
             best = np.lexsort((ids[at], -scores))[:k]
             found.append((np.full(len(best), query), ids[at][best], scores[best]))

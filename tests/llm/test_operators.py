@@ -176,6 +176,17 @@ def test_nearest_vectors_recall(spark):
     assert len(found) == 200 and hits >= 180
 
 
+def test_nearest_vectors_of_unequal_length_are_all_found(spark):
+    pick = np.random.RandomState(2)
+    vectors = pick.normal(size=(600, 32)) * np.exp(pick.normal(size=(600, 1)) * 0.5)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_vectors(table, F.col("vec_id") % 20 == 0, k=10).collect()
+    for query in range(0, 600, 20):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query] == np.argsort(-scores)[:10].tolist()
+
+
 def test_page_model_on_pages_it_has_not_seen():
     model = pages.TreeModel().fit(pages.labelled_pages())
     right = total = 0
