@@ -29,13 +29,15 @@ BLOCKS = frozenset(
     "address article aside blockquote body button center dd details dialog div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hgroup hr html iframe li main menu nav ol option p pre section select summary table "
     "tbody td tfoot th thead tr ul".split())
-#: Elements whose content is never shown as text.
-UNSEEN = "script|style|title|template|noscript|textarea|svg|math|object|iframe|head"
+#: Elements whose content is never shown as text.  A head is not among them: what may stand in it is, or has no text,
+#: and anything else ends it, with or without an end tag.
+UNSEEN = "script|style|title|template|noscript|textarea|svg|math|object|iframe"
 #: Open elements that end where another one begins.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"},
         "tr": {"td", "th", "tr"}, "option": {"option"}}
 _TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<unseen>{UNSEEN})\b[^>]*>.*?(?:</(?P=unseen)\s*>|(?=<body)|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?:svg|math)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*(?<=/)>"
+    rf"|<(?P<unseen>{UNSEEN})\b[^>]*>.*?(?:</(?P=unseen)\s*>|(?=<body)|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?/][^>]*>", re.I | re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")

@@ -187,6 +187,14 @@ def test_nearest_vectors_of_unequal_length_are_all_found(spark):
         assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query] == np.argsort(-scores)[:10].tolist()
 
 
+def test_text_after_elements_without_end_tags():
+    model = pages.TreeModel().fit(pages.labelled_pages())
+    article = "<article><h1>Title</h1><p>Some text.</p></article>"
+    assert model.main_text('<svg class="i"/>' + article) == "Title\n\nSome text."
+    assert model.main_text("<html><head><meta charset=utf-8><title>Unseen</title>" + article) == "Title\n\nSome text."
+    assert model.main_text('<svg class="i"><text>Unseen</text></svg>' + article) == "Title\n\nSome text."
+
+
 def test_page_model_on_pages_it_has_not_seen():
     model = pages.TreeModel().fit(pages.labelled_pages())
     right = total = 0
