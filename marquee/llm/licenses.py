@@ -4,7 +4,8 @@ Overlapping windows of every text get MinHash signatures over their pairs of
 neighbouring words; windows that agree with a window of a known notice in any
 band retrieve it.  With ten bands of two, a window that shares 80% of its pairs
 is retrieved with a probability of 99.996%.  A notice is reported where the text
-there holds enough of its word pairs, counted exactly.
+there holds enough of its word pairs, counted exactly.  Punctuation around words
+and comment marks between them play no part.
 """
 
 from __future__ import annotations
@@ -56,8 +57,21 @@ SIZES = (12, 4)
 _FUNCTIONS = (np.random.RandomState(11).randint(0, 2**62, BANDS * ROWS).astype(np.uint64) * np.uint64(2) + np.uint64(1))[:, None]
 
 
-def _pairs(text: bytes) -> np.ndarray:
-    return Windows(word_hashes(text, fold_case=True)).runs(2)
+_BYTES = np.arange(256)
+#: Bytes that are neither white space nor ASCII punctuation.
+_SOLID = (_BYTES >= 128) | np.isin(_BYTES, list(range(48, 58)) + list(range(65, 91)) + list(range(97, 123))) | (_BYTES < 9) | ((_BYTES > 13) & (_BYTES < 32))
+
+
+def _bare_pairs(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of neighbouring words without the punctuation at their edges, and each such word's place among all words."""
+    data = np.frombuffer(text.replace(b"\xe2\x80\x9c", b'\"\"\"').replace(b"\xe2\x80\x9d", b'\"\"\"'), np.uint8)
+    solid, (first, end) = np.flatnonzero(_SOLID[data]), word_edges(text)
+    low, high = np.searchsorted(solid, first), np.searchsorted(solid, end)
+    where = np.flatnonzero(high > low)
+    border = np.zeros(len(data) + 1, np.int8)
+    border[solid[low[where]]], border[solid[high[where] - 1] + 1] = 1, -1
+    bare = np.where(np.cumsum(border[:-1], dtype=np.int8) > 0, data, np.uint8(32))
+    return Windows(word_hashes(bare.tobytes(), fold_case=True)).runs(2), where
 
 
 def band_keys(pairs: np.ndarray, size: int) -> np.ndarray:
@@ -78,7 +92,7 @@ class Templates:
     """Notices with the band keys of their windows."""
 
     def __init__(self, notices: dict[str, list[str]]):
-        self.pairs = [(name, _pairs(t.encode())) for name, texts in notices.items() for t in texts]
+        self.pairs = [(name, _bare_pairs(t.encode())[0]) for name, texts in notices.items() for t in texts]
         self.by_key: dict[int, dict[int, list[tuple[int, int]]]] = {s: defaultdict(list) for s in SIZES}
         for number, (_, pairs) in enumerate(self.pairs):
             size = next((s for s in SIZES if len(pairs) + 1 >= s), SIZES[-1])
@@ -91,7 +105,7 @@ class Templates:
 
     def find(self, text: bytes, least: float) -> list[tuple[str, int, int, float]]:
         """(name, first word, words, share of the notice's word pairs there), best match first where notices overlap."""
-        pairs, places = _pairs(text), set()
+        (pairs, where), places = _bare_pairs(text), set()
         for size, by_key in self.by_key.items():
             if len(pairs) + 1 < size:
                 continue
@@ -104,7 +118,8 @@ class Templates:
             name, wanted = self.pairs[number]
             share = float(np.isin(wanted, pairs[start:start + len(wanted)]).mean())
             if share >= least:
-                found.append((name, start, len(wanted) + 1, share))
+                last = min(start + len(wanted), len(where) - 1)
+                found.append((name, int(where[start]), int(where[last] - where[start]) + 1, share))
         chosen: list[tuple[str, int, int, float]] = []
         for match in sorted(found, key=lambda m: (-m[3], -m[2], m[1], m[0])):
             if all(match[1] + match[2] <= m[1] or m[1] + m[2] <= match[1] for m in chosen):

@@ -162,6 +162,13 @@ def test_license_notices_are_found(spark):
     assert [(r.doc_id, r.license, r.start) for r in found] == [(1, "MIT", 2)]
 
 
+@pytest.mark.parametrize("text, name", [
+    ("It is released under the MIT License, see LICENSE", "MIT"), ("(licensed under CC BY 4.0, see below)", "CC-BY-4.0"),
+    ("/*\n * Licensed under\n * the Apache License,\n * Version 2.0; see\n */", "Apache-2.0")])
+def test_license_notices_with_other_punctuation(text, name):
+    assert [m[0] for m in licenses.Templates(licenses.NOTICES).find(text.encode(), 0.8)] == [name]
+
+
 def test_nearest_vectors_recall(spark):
     pick = np.random.RandomState(1)
     vectors = pick.normal(size=(400, 16))
