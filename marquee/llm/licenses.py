@@ -22,12 +22,23 @@ from pyspark.sql import functions as F
 from marquee.llm.tables import columns_of, in_tasks
 from marquee.llm.words import Windows, mix, word_edges, word_hashes
 
-#: Notices by SPDX identifier: short forms that texts and source files carry.
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met")
+_BSD_TERMS = _BSD + (
+    ": 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+    "following disclaimer in the documentation and/or other materials provided with the ")
+_ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+
+#: Notices by SPDX identifier: short forms, file headers and the beginnings of whole license texts.  What stands in
+#: braces tells a license from its versions and variants: a text without it does not have the notice.
 NOTICES = {
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+        "Licensed under the {Apache License, Version 2.0}.",
+        "Licensed under the {Apache License, Version 2.0} (the \"License\"); you may not use this file except in "
         "compliance with the License.",
+        "{Apache License Version 2.0, January 2004}",
     ],
     "MIT": [
         "Released under the MIT License.",
@@ -35,21 +46,41 @@ NOTICES = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction",
     ],
-    "GPL-3.0-only": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License",
-    ],
-    "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met",
-    ],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License.", "Licensed under CC BY 4.0."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    # The opening alone, which both licenses share, counts as the more common one.
+    "BSD-3-Clause": [_BSD, _BSD_TERMS + "distribution. 3. {Neither the name} of", "Licensed under the {BSD 3-Clause} License."],
+    "BSD-2-Clause": [_BSD_TERMS + "{distribution. THIS SOFTWARE} IS PROVIDED BY", "Licensed under the {BSD 2-Clause} License."],
+    "ISC": [_ISC + "hereby {granted, provided that} the above copyright notice and this permission notice appear in all copies.",
+            "Licensed under the {ISC License}."],
+    "0BSD": [_ISC + "hereby {granted. THE SOFTWARE} IS PROVIDED \"AS IS\""],
+    "Zlib": ["This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+             "liable for any damages arising from the use of this software."],
+    "BSL-1.0": ["Distributed under the {Boost Software License, Version 1.0}."],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}.",
+                "{Mozilla Public License Version 2.0} 1. Definitions"],
+    "EPL-1.0": ["This program and the accompanying materials are made available under the terms of the {Eclipse Public License v1.0}",
+                "{Eclipse Public License - v 1.0} THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE PUBLIC LICENSE"],
+    "EPL-2.0": ["This program and the accompanying materials are made available under the terms of the {Eclipse Public License " + v
+                for v in ("2.0}", "v2.0}", "v. 2.0}")]
+    + ["{Eclipse Public License - v 2.0} THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE PUBLIC LICENSE"],
     "CC0-1.0": ["Dedicated to the public domain under CC0 1.0."],
 }
+for _short, _long in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+                      "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items():
+    NOTICES[f"CC-{_short}-4.0"] = [f"This work is licensed under a Creative {{Commons {_long} 4.0}} International License.",
+                                   f"Licensed under {{CC {_short} 4.0}}."]
+for _short, _kind, _version, _date in (
+        ("GPL-2.0", "General", "2", "June 1991"), ("GPL-3.0", "General", "3", "29 June 2007"), ("LGPL-2.1", "Lesser General", "2.1", "February 1999"),
+        ("LGPL-3.0", "Lesser General", "3", "29 June 2007"), ("AGPL-3.0", "Affero General", "3", "19 November 2007")):
+    _terms = (f"free software: you can redistribute it and/or modify it under the terms of the {{GNU {_kind} Public License}} as published by "
+              f"the Free Software Foundation, either {{version {_version} of the License")
+    NOTICES[f"{_short}-only"] = [
+        f"This work is licensed under the {{GNU {_kind} Public License, version {_version}}}.",
+        f"under the terms of the {{GNU {_kind} Public License version {_version}}} as published by the Free Software Foundation",
+        f"This program is {_terms}}}",
+        f"{{GNU {_kind} Public License Version {_version}, {_date}}}",
+    ]
+    NOTICES[f"{_short}-or-later"] = [f"This program is {_terms}, or (at your option) any later version}}."]
 
 BANDS, ROWS = 10, 2
 #: Words of a window; a notice is retrieved by windows of the largest size that fits it.
@@ -93,6 +124,8 @@ class Templates:
 
     def __init__(self, notices: dict[str, list[str]]):
         self.pairs = [(name, _bare_pairs(t.encode())[0]) for name, texts in notices.items() for t in texts]
+        self.needed = [np.concatenate([np.empty(0, np.uint64), *[_bare_pairs(part.encode())[0] for part in re.findall("{(.*?)}", t)]])
+                       for texts in notices.values() for t in texts]
         self.by_key: dict[int, dict[int, list[tuple[int, int]]]] = {s: defaultdict(list) for s in SIZES}
         for number, (_, pairs) in enumerate(self.pairs):
             size = next((s for s in SIZES if len(pairs) + 1 >= s), SIZES[-1])
@@ -104,7 +137,7 @@ class Templates:
             self.marked[size][[k >> 44 for k in keys]] = True
 
     def find(self, text: bytes, least: float) -> list[tuple[str, int, int, float]]:
-        """(name, first word, words, share of the notice's word pairs there), best match first where notices overlap."""
+        """(name, first word, words, share of the notice's word pairs there), that with most words in common where notices overlap."""
         (pairs, where), places = _bare_pairs(text), set()
         for size, by_key in self.by_key.items():
             if len(pairs) + 1 < size:
@@ -114,14 +147,19 @@ class Templates:
             for key, place in zip(keys[band, at].tolist(), at.tolist()):
                 places.update((number, max(0, place - offset)) for number, offset in by_key.get(key, ()))
         found = []
+        present = set(pairs.tolist()) if places else set()
+        possible = {number for number in {p[0] for p in places} if present.issuperset(self.needed[number].tolist())}
         for number, start in places:
+            if number not in possible:
+                continue
             name, wanted = self.pairs[number]
             share = float(np.isin(wanted, pairs[start:start + len(wanted)]).mean())
-            if share >= least:
+            # Words that a text adds, such as list numbers, can move the needed ones beyond the notice's length.
+            if share >= least and np.isin(self.needed[number], pairs[start:start + len(wanted) + len(wanted) // 8]).all():
                 last = min(start + len(wanted), len(where) - 1)
                 found.append((name, int(where[start]), int(where[last] - where[start]) + 1, share))
         chosen: list[tuple[str, int, int, float]] = []
-        for match in sorted(found, key=lambda m: (-m[3], -m[2], m[1], m[0])):
+        for match in sorted(found, key=lambda m: (-m[3] * m[2], -m[3], m[1], m[0])):
             if all(match[1] + match[2] <= m[1] or m[1] + m[2] <= match[1] for m in chosen):
                 chosen.append(match)
         return sorted(chosen, key=lambda m: m[1])
@@ -133,7 +171,8 @@ def scan_licenses(docs: DataFrame, *, least: float = 0.8, notices: dict[str, lis
     `start` counts words from 0; `containment` is the share of the notice's word
     pairs that the text has there, at least `least`.  Documents without a
     notice, without text or with fewer words than any notice have no row.
-    Repeated rows are reported once each.
+    Repeated rows are reported once each.  `notices` has texts by license name;
+    words in braces must be in a document's text as they are.
     """
     templates = Templates(notices or NOTICES)
     schema = pa.schema([("doc_id", pa.int64()), ("license", pa.string()), ("start", pa.int64()), ("n_words", pa.int64()),

@@ -169,6 +169,25 @@ def test_license_notices_with_other_punctuation(text, name):
     assert [m[0] for m in licenses.Templates(licenses.NOTICES).find(text.encode(), 0.8)] == [name]
 
 
+GNU = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by "
+       "the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions "
+       "are met:\n\n* Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."
+       "\n\n* Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+       "documentation and/or other materials provided with the distribution.\n\n{}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS")
+
+
+@pytest.mark.parametrize("text, name", [
+    (GNU.format("General", "2"), "GPL-2.0-or-later"), (GNU.format("General", "3"), "GPL-3.0-or-later"),
+    (GNU.format("Affero General", "3"), "AGPL-3.0-or-later"), (GNU.format("Lesser General", "2.1"), "LGPL-2.1-or-later"),
+    (BSD.format(""), "BSD-2-Clause"), (BSD.format("* Neither the name of the holder may be used. "), "BSD-3-Clause"),
+    ("GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991\n", "GPL-2.0-only"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+    ("This is free and unencumbered software released into the public domain.", "Unlicense")])
+def test_license_versions_and_variants(text, name):
+    assert [m[0] for m in licenses.Templates(licenses.NOTICES).find(f"Some words. {text} More words.".encode(), 0.8)] == [name]
+
+
 def test_nearest_vectors_recall(spark):
     pick = np.random.RandomState(1)
     vectors = pick.normal(size=(400, 16))
