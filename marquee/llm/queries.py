@@ -8,7 +8,21 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import context_trees, jaccard, licenses, mixing, neighbours, packing, pages, quality, sharding, substrings
+from marquee.llm import (
+    centroids,
+    context_trees,
+    fill_in_middle,
+    jaccard,
+    licenses,
+    mixing,
+    neighbours,
+    packing,
+    pages,
+    quality,
+    sharding,
+    substrings,
+    toxicity,
+)
 from marquee.llm.tables import SPACES, kept, read_table, word_count
 
 
@@ -76,10 +90,37 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.nearest_vectors(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
+def id_fold(folds: int) -> Column:
+    """A document's fold, from its id alone."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster among eight, after ten rounds."""
+    found = centroids.cluster_vectors(read_table(spark, folder, "embeddings"), k=8, rounds=10, dimensions=64, scale=1024, seed=3)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, learnt from the three quarters of the documents that are not held out."""
+    held_out = id_fold(4) == 2
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity.score_toxicity(docs, read_table(spark, folder, "labels"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle training text, and the text restored from it."""
+    made = fill_in_middle.fill_in_middle(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
 def scored_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability, by models of the six sevenths of the documents that are not held out."""
-    fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7
-    scores = context_trees.score_texts(read_table(spark, folder, "documents"), fold != 2)
+    scores = context_trees.score_texts(read_table(spark, folder, "documents"), id_fold(7) != 2)
     return scores.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

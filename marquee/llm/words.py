@@ -56,7 +56,7 @@ def _hash_block(data: np.ndarray, table: np.ndarray) -> np.ndarray:
     return mix((sums[end] - sums[start]) * powers(_OUT_OF_WORD, len(data) + 1)[start])
 
 
-def _blocks(text: bytes):
+def blocks(text: bytes):
     """Pieces of about BLOCK bytes that end at white space (or at the end of a longer word)."""
     start = 0
     while len(text) - start > BLOCK:
@@ -71,7 +71,7 @@ def _blocks(text: bytes):
 def word_hashes(text: bytes | None, fold_case: bool = False) -> np.ndarray:
     """One hash per word; fold_case reads A-Z as a-z."""
     table = _FOLDED if fold_case else _BYTE
-    parts = [_hash_block(np.frombuffer(b, np.uint8), table) for b in _blocks(text or b"")]
+    parts = [_hash_block(np.frombuffer(b, np.uint8), table) for b in blocks(text or b"")]
     return parts[0] if len(parts) == 1 else np.concatenate(parts)
 
 
