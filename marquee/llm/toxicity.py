@@ -31,7 +31,7 @@ SAMPLE = 20_000
 #: Evidence (twice the log-likelihood ratio) that a feature must show, chosen on a validation part of the learnable rows.
 EVIDENCE = 12.0
 #: Features of the model at most; those with the most evidence.
-FEATURES = 1 << 16
+FEATURES = 1 << 13
 
 _BASE = 0x9E3779B97F4A7C15
 _UNDO = pow(_BASE, -1, 2**64)
@@ -94,7 +94,7 @@ def fit_weights(toxic: list[np.ndarray], unlabelled: list[np.ndarray], features:
     Each document is the array of its features' places.
     """
     def entries(docs):
-        return np.repeat(np.arange(len(docs)), [len(d) for d in docs]), np.concatenate([*docs, np.empty(0, np.int64)]).astype(np.int64)
+        return np.repeat(np.arange(len(docs), dtype=np.int32), [len(d) for d in docs]), np.concatenate([*docs, np.empty(0, np.int32)])
 
     (toxic_row, toxic_feature), (any_row, any_feature) = entries(toxic), entries(unlabelled)
     w = np.zeros(features + 1)
@@ -165,10 +165,12 @@ def train(toxic_docs: DataFrame, any_docs: DataFrame, share: float) -> Model:
     def present(batches):
         for batch in batches:
             found = [finder.present(t) for t in batch["__text"].cast(pa.binary()).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(found, pa.list_(pa.int64()))], names=["toxic", "found"])
+            places = pa.array([f.astype(np.int32).tobytes() for f in found], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["toxic"], places], names=["toxic", "places"])
 
-    rows = in_tasks(learnt, present, "toxic boolean, found array<long>").orderBy("toxic", "found").collect()
-    weights, bias = fit_weights(*[[np.array(r.found, np.int64) for r in rows if r.toxic == kind] for kind in (True, False)],
+    # Two samples of bounded size, as packed integers.
+    rows = in_tasks(learnt, present, "toxic boolean, places binary").orderBy("toxic", "places").collect()
+    weights, bias = fit_weights(*[[np.frombuffer(r.places, np.int32) for r in rows if r.toxic == kind] for kind in (True, False)],
                                 len(features), min(max(share, 1e-3), 0.9))
     return Model(features, weights, bias)
 

@@ -65,6 +65,6 @@ def test_without_labels_or_documents(spark):
 
 def test_risk_is_corrected_for_toxic_documents_among_the_unlabelled():
     """One feature marks all toxic documents; a fifth of the unlabelled ones have it too."""
-    has, lacks = np.array([0]), np.array([], np.int64)
+    has, lacks = np.array([0], np.int32), np.array([], np.int32)
     weights, bias = fit_weights([has] * 50, [has] * 20 + [lacks] * 80, 1, share=0.2)
     assert weights[0] + bias > 2 and bias < -2
