@@ -2,9 +2,10 @@
 
 The aggregate and the lookup are catalogue tables whose data lives in
 versioned folders under the catalogue root.  Replacing either writes a new
-folder completely and then repoints the table at it, so readers see the old
-version or the new one, never a half-written table, and a rerun after a stop
-simply writes another version.
+folder completely, names it in a log and then repoints the table at it, so
+readers see the old version or the new one, never a half-written table, and a
+rerun after a stop simply writes another version.  A later session opens the
+same folder and finds the tables under the same names.
 
 The view is defined in SQL over the two table names and joins at query time:
 a refreshed lookup shows at once and the aggregate is not recomputed.  Spark
@@ -14,14 +15,13 @@ under ``spark.sql.autoBroadcastJoinThreshold`` and using a shuffle join above.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
-from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.ratings import unprefixed
+from marquee.plans.versions import append_log, fixed_name, new_folder, read_log
 
 AVERAGES_SCHEMA = "movie_id string, avg_movie_rating double, number_of_votes bigint"
 
@@ -37,35 +37,39 @@ class RatingsCatalog:
     @classmethod
     def open(cls, spark: SparkSession, root: str, view_name: str | None = None) -> "RatingsCatalog":
         root = root.rstrip("/")
-        place = f"{crc32(root.encode()):08x}"  # the same folder has the same tables
-        return cls(spark, root, f"movie_averages_{place}", f"movie_lookup_{place}",
-                   view_name or "ratings")
-
-    def _new_version(self, kind: str) -> str:
-        return f"{self.root}/{kind}/v-{uuid.uuid4().hex[:12]}"
-
-    def _swap(self, table: str, df: DataFrame, kind: str) -> None:
-        path = self._new_version(kind)
-        df.write.parquet(path)
+        cat = cls(spark, root, fixed_name("movie_averages", root), fixed_name("movie_lookup", root), view_name or "ratings")
+        for kind, folder in {e.part: e.folder for e in read_log(spark, root)}.items():
+            cat._show(kind, folder)
+        return cat
+
+    def _swap(self, df: DataFrame, kind: str) -> None:
+        folder = new_folder(f"{self.root}/{kind}")
+        df.write.parquet(folder)
+        place = 1 + max((e.place for e in read_log(self.spark, self.root)), default=0)
+        append_log(self.spark, self.root, [(place, kind, None, folder)])
+        self._show(kind, folder)
+
+    def _show(self, kind: str, folder: str) -> None:
+        """Let the catalogue's table of this kind read a folder."""
+        table = {"averages": self.averages_table, "lookup": self.lookup_table}[kind]
         exists = self.spark.catalog.tableExists(table)
-        if exists and self.spark.table(table).schema != df.schema:
+        if exists and self.spark.table(table).schema != self.spark.read.parquet(folder).schema:
             self.spark.sql(f"DROP TABLE {table}")  # an external table: its files stay
             exists = False
         if exists:
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
             self.spark.sql(f"REFRESH TABLE {table}")
         else:
-            self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+            self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{folder}'")
 
     def store_averages(self, averages: DataFrame) -> None:
         """Replace the stored aggregate as a whole (``movie_id, avg_movie_rating, number_of_votes``)."""
-        self._swap(self.averages_table,
-                   averages.select("movie_id", "avg_movie_rating", "number_of_votes"), "averages")
+        self._swap(averages.select("movie_id", "avg_movie_rating", "number_of_votes"), "averages")
 
     def store_lookup(self, lookup: DataFrame) -> None:
         """Replace the stored metadata file (``id, title, runtime`` and any other
         columns; a ``movie_`` prefix on the header is accepted and dropped)."""
-        self._swap(self.lookup_table, unprefixed(lookup), "lookup")
+        self._swap(unprefixed(lookup), "lookup")
 
     def averages(self) -> DataFrame:
         return self.spark.table(self.averages_table)

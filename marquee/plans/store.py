@@ -1,27 +1,14 @@
 """The vote store: a day-partitioned, key-bucketed table of clean votes.
 
-Layout
-    ``<root>/votes``       Parquet, partitioned by ``day``; inside every day
-                           the rows are bucketed by ``(movie_id, user_id)``
-                           and each bucket file is sorted by
-                           ``(movie_id, user_id, ts)``.
-    ``<root>/quarantine``  Rejected raw lines with their reason, by day.
-    ``<root>/ingest_log``  One row per (day, delivery) whose replacement has
-                           finished; a restarted ingest skips exactly those.
-
-Why this layout
-    * A day is the unit of delivery and of replacement.  Replacing a day
-      overwrites only that partition (dynamic partition overwrite, or a static
-      ``INSERT OVERWRITE ... PARTITION`` for a delivery with no valid line), so
-      the cost of reprocessing is the size of one day, and other days' files
-      are never touched.
-    * Bucketing every day by the latest-vote key means the latest-vote
-      aggregate reads matching buckets of all days in one task and needs no
-      shuffle of the vote history; only per-movie partial sums move.  The
-      bucket hash spreads a hot movie over all buckets, because the user is
-      part of the key.
-    * The catalogue names the table, so the bucket spec travels with it and a
-      view can be defined over table names in SQL.
+``<root>/votes`` holds the votes, ``<root>/quarantine`` the rejected lines with
+their reason, both by day and as :class:`~marquee.plans.versions.VersionedTable`:
+a delivered day is written aside and then replaces the day in one step.  Other
+days' files are never touched, and a day can be given back what it held before.
+
+Votes are bucketed by ``(movie_id, user_id)`` and sorted within a bucket, so the
+latest-vote aggregate reads matching buckets of all days in one task and
+shuffles nothing.  The user in the key spreads a hot movie over all buckets.
+Files carry Bloom filters on ``user_id``, so finding one user skips most of them.
 """
 
 from __future__ import annotations
@@ -34,15 +21,12 @@ from pyspark.sql import functions as F
 
 from marquee.operators.latest import latest_of_counting
 from marquee.operators.votes import counting_votes
-from marquee.session import table_name
+from marquee.plans.versions import VersionedTable, new_folder, remove_written
 from marquee.sources.daily_files import matching_days, raw_lines
-from marquee.sources.vote_lines import clean_votes, rejected_lines
+from marquee.sources.vote_lines import REASONS, judged_lines
 
-STORE_SCHEMA = ("src_file string, line_no int, user_id string, movie_id string, "
-                "rating double, ts bigint, day string")
-STORE_COLUMNS = ["src_file", "line_no", "user_id", "movie_id", "rating", "ts", "day"]
-QUARANTINE_SCHEMA = "src_file string, line_no int, line string, reason string, day string"
-LOG_SCHEMA = "day string, delivery string, place bigint"
+VOTE_COLUMNS = "src_file string, line_no int, user_id string, movie_id string, rating double, ts bigint"
+QUARANTINE_COLUMNS = "src_file string, line_no int, line string, reason string"
 LAYOUT_SCHEMA = "buckets int"
 
 
@@ -58,23 +42,19 @@ def _stored_buckets(spark: SparkSession, root: str) -> int | None:
 
 @dataclass
 class VoteStore:
-    """Handle on one vote store: its folder, catalogue names and bucket count."""
+    """Handle on one vote store: its folder, bucket count and tables."""
 
     spark: SparkSession
     root: str
     buckets: int
-    votes_table: str
-    quarantine_table: str
-    log_table: str
+    vote_table: VersionedTable
+    quarantine_table: VersionedTable
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str, buckets: int | None = None,
-             prefix: str = "votes") -> "VoteStore":
-        """Register (creating if needed) the store tables under ``root``.
+    def open(cls, spark: SparkSession, root: str, buckets: int | None = None) -> "VoteStore":
+        """The store under ``root``, created if needed, as its last commit left it.
 
-        Re-opening an existing folder re-registers the tables and recovers
-        their day partitions, so a new session sees the same store.  The
-        bucket count is stored with the data; another value is refused.
+        The bucket count is stored with the data; another value is refused.
         """
         root = root.rstrip("/")
         stored = _stored_buckets(spark, root)
@@ -83,34 +63,15 @@ class VoteStore:
         buckets = stored or buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         if not stored:
             spark.createDataFrame([(buckets,)], LAYOUT_SCHEMA).write.parquet(f"{root}/layout")
-        store = cls(spark, root, buckets, table_name(prefix),
-                    table_name(prefix + "_quarantine"), table_name(prefix + "_log"))
-        store._create()
-        return store
-
-    def _create(self) -> None:
-        sql = self.spark.sql
-        sql(f"CREATE TABLE IF NOT EXISTS {self.votes_table} ({STORE_SCHEMA}) USING parquet "
-            f"PARTITIONED BY (day) CLUSTERED BY (movie_id, user_id) "
-            f"SORTED BY (movie_id, user_id, ts) INTO {self.buckets} BUCKETS "
-            f"LOCATION '{self.root}/votes'")
-        sql(f"CREATE TABLE IF NOT EXISTS {self.quarantine_table} ({QUARANTINE_SCHEMA}) "
-            f"USING parquet PARTITIONED BY (day) LOCATION '{self.root}/quarantine'")
-        sql(f"CREATE TABLE IF NOT EXISTS {self.log_table} ({LOG_SCHEMA}) USING parquet "
-            f"LOCATION '{self.root}/ingest_log'")
-        for t in (self.votes_table, self.quarantine_table):
-            try:
-                sql(f"ALTER TABLE {t} RECOVER PARTITIONS")
-            except Exception as err:
-                # A new store has no folder yet, so there is nothing to recover.
-                if "does not exist" not in str(err) and "FileNotFound" not in str(err):
-                    raise
+        votes = VersionedTable(spark, f"{root}/votes", "votes", VOTE_COLUMNS, "day", buckets,
+                               ["movie_id", "user_id"], ["movie_id", "user_id", "ts"],
+                               {"parquet.bloom.filter.enabled#user_id": "true"})
+        return cls(spark, root, buckets, votes, VersionedTable(spark, f"{root}/quarantine", "quarantine", QUARANTINE_COLUMNS, "day"))
 
     # ----------------------------------------------------------------- reads
     def votes(self) -> DataFrame:
         """All stored votes (``day, src_file, line_no, user_id, movie_id, rating, ts``)."""
-        return self.spark.table(self.votes_table).select(
-            "day", "src_file", "line_no", "user_id", "movie_id", "rating", "ts")
+        return self.vote_table.rows().select("day", "src_file", "line_no", "user_id", "movie_id", "rating", "ts")
 
     def latest(self) -> DataFrame:
         """Latest vote per (movie_id, user_id) over all stored days.
@@ -119,75 +80,45 @@ class VoteStore:
         bucketed by the key, so this reads each bucket of every day in one
         task and shuffles nothing.
         """
-        rows = self.spark.table(self.votes_table).select("movie_id", "user_id", "rating", "ts")
-        return latest_of_counting(rows, clustered=True)
+        return latest_of_counting(self.vote_table.rows().select("movie_id", "user_id", "rating", "ts"), clustered=True)
+
+    def votes_of(self, user: str) -> DataFrame:
+        """One user's votes; row groups whose Bloom filter lacks the id are not read."""
+        return self.votes().where(F.col("user_id") == user)
 
     def quarantine(self) -> DataFrame:
-        return self.spark.table(self.quarantine_table).select(
-            "day", "src_file", "line_no", "line", "reason")
+        return self.quarantine_table.rows().select("day", "src_file", "line_no", "line", "reason")
 
     def report(self, days: list[str] | None = None) -> DataFrame:
-        """Per delivered day: valid rows stored and rejected lines by reason.
-
-        Reads the ingest log for the delivered days, the store and the
-        quarantine; every aggregate is grouped by day, so the result has one
-        row per delivered day.
-        """
-        delivered = self.spark.table(self.log_table).select("day").distinct()
-        if days is not None:
-            delivered = delivered.where(F.col("day").isin(days))
+        """Per delivered day: valid rows stored and rejected lines by reason."""
+        delivered = sorted({d for d, _ in self.completed()} if days is None else {d for d, _ in self.completed()} & set(days))
+        delivered = self.spark.createDataFrame([(d,) for d in delivered], "day string")
         valid = (self.votes().join(delivered, "day", "left_semi").groupBy("day")
                  .agg(F.count(F.lit(1)).alias("valid_rows")))
-        reasons = ["blank", "field_count", "empty_field", "bad_rating", "bad_ts"]
         q = self.quarantine().join(delivered, "day", "left_semi")
         rejected = q.groupBy("day").agg(
             F.count(F.lit(1)).alias("rejected_rows"),
-            *[F.count(F.when(F.col("reason") == r, F.lit(1))).alias(r) for r in reasons])
+            *[F.count(F.when(F.col("reason") == r, F.lit(1))).alias(r) for r in REASONS])
         out = delivered.join(valid, "day", "left").join(rejected, "day", "left")
         return out.select("day", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
-                                   for c in ["valid_rows", "rejected_rows", *reasons]])
+                                   for c in ["valid_rows", "rejected_rows", *REASONS]])
 
     def completed(self) -> set[tuple[str, str]]:
-        """Each day with the delivery that replaced it last."""
-        latest = self.spark.table(self.log_table).groupBy("day").agg(F.max_by("delivery", "place").alias("delivery"))
-        return {(r.day, r.delivery) for r in latest.collect()}
+        """Each day that a delivery replaced last, with that delivery."""
+        last = {e.part: e.delivery for e in self.vote_table.log()}
+        return {(day, delivery) for day, delivery in last.items() if delivery}
 
     def stored_days(self) -> set[str]:
-        """Day partitions present in the store, from the catalogue's partition list."""
-        rows = self.spark.sql(f"SHOW PARTITIONS {self.votes_table}").collect()
-        return {r[0].split("=", 1)[1] for r in rows}
+        return set(self.vote_table.current())
 
     # ---------------------------------------------------------------- writes
-    _VOTE_NULLS = ("CAST(NULL AS STRING), CAST(NULL AS INT), CAST(NULL AS STRING), "
-                   "CAST(NULL AS STRING), CAST(NULL AS DOUBLE), CAST(NULL AS BIGINT)")
-    _QUARANTINE_NULLS = ("CAST(NULL AS STRING), CAST(NULL AS INT), CAST(NULL AS STRING), "
-                         "CAST(NULL AS STRING)")
-
-    def _append_votes(self, rows: DataFrame) -> None:
-        # Partitioning the write by (day, bucket id) gives every (day, bucket)
-        # one file, written by one task, while all days and buckets are
-        # written in parallel.  ``hash`` is the same Murmur3 hash that assigns
-        # rows to buckets.
-        bucket = F.expr(f"pmod(hash(movie_id, user_id), {self.buckets})")
-        rows.select(*STORE_COLUMNS).repartition("day", bucket).write.insertInto(self.votes_table)
-
-    def _clear_day(self, table: str, day: str, nulls: str) -> None:
-        # A static partition overwrite with no rows empties that day and only it.
-        self.spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (day = '{_day_literal(day)}') "
-                       f"SELECT {nulls} WHERE false")
-
-    def replace_days(self, rows: DataFrame, days: list[str]) -> None:
+    def replace_days(self, rows: DataFrame, days: list[str], delivery: dict[str, str] | None = None) -> None:
         """Make ``days`` hold exactly the given rows; other days are untouched.
 
-        Days already in the store are emptied first (metadata-sized
-        statements) and the rows appended in one pass, so the input is read
-        once.  A day with no row in ``rows`` ends up empty.
+        A day with no row in ``rows`` ends up empty.
         """
-        stored = self.stored_days()
-        for day in days:
-            if day in stored:
-                self._clear_day(self.votes_table, day, self._VOTE_NULLS)
-        self._append_votes(rows.where(F.col("day").isin(days)))
+        written = self.vote_table.write(rows.where(F.col("day").isin(days)))
+        self.vote_table.commit({_day_name(day): written.get(day) for day in days}, delivery)
 
     def load_history(self, history: DataFrame) -> None:
         """Load typed history rows (``votes`` table shape): counting rows, ids trimmed.
@@ -195,52 +126,50 @@ class VoteStore:
         Every day with a counting row in ``history`` is replaced wholly; other
         days stay.
         """
-        rows = counting_votes(history).withColumn("line_no", F.lit(None).cast("int"))
-        if self.stored_days():
-            self.replace_days(rows, [r.day for r in rows.select("day").distinct().collect()])
-        else:
-            self._append_votes(rows)
+        self.vote_table.commit(self.vote_table.write(counting_votes(history).withColumn("line_no", F.lit(None).cast("int"))))
 
     def ingest(self, lines: DataFrame, days: list[str] | None = None, resume: bool = True,
                delivery: str | None = None, days_per_job: int | None = None,
                stop_after_jobs: int | None = None) -> list[str]:
         """Ingest raw lines of delivered days, replacing each day wholly.
 
-        ``lines`` has ``day, src_file, line_no, line``.  Each delivered day
-        is replaced by its valid lines (even when it has none), its rejected
-        lines go to the quarantine, and then (day, delivery) is recorded in
-        the ingest log.  ``delivery`` names this delivery; when omitted, each
+        ``lines`` has ``day, src_file, line_no, line``.  They are read and
+        parsed once, into a staging table.  Each delivered day is then replaced
+        by its valid lines (even when it has none) and its rejected lines go
+        to the quarantine.  ``delivery`` names this delivery; when omitted, each
         day's delivery is identified by a fingerprint of its lines (line
-        count and a sum of row hashes, one aggregate over the lines).  With
-        ``resume``, a day is skipped if this delivery was the last to replace
-        it, so a restart redoes only unfinished days, while a corrected or
-        restored delivery of a day is applied.  Replacing a day is itself
-        idempotent, so an interrupted day is simply replaced again.
-        ``stop_after_jobs`` ends the run early after that many day batches
-        (an operator's bounded run).  Returns the days written by this run.
+        count and a sum of row hashes).  With ``resume``, a day is skipped if
+        this delivery was the last to replace it, so a restart redoes only
+        unfinished days, while a corrected or restored delivery of a day is
+        applied.  ``stop_after_jobs`` ends the run early after that many day
+        batches (an operator's bounded run).  Returns the days written by this
+        run.
         """
-        if delivery is None:
-            prints = fingerprints(lines)
-        else:
-            present = days or [r.day for r in lines.select("day").distinct().collect()]
-            prints = {d: delivery for d in present}
-        if days is None:
-            days = sorted(prints)
-        if resume:
-            done = self.completed()
-            days = [d for d in days if (d, prints.get(d, "")) not in done]
-        step = days_per_job or max(1, len(days))
-        written: list[str] = []
-        for i, start in enumerate(range(0, len(days), step)):
-            if stop_after_jobs is not None and i >= stop_after_jobs:
-                break
-            batch = days[start:start + step]
-            part = lines.where(F.col("day").isin(batch))
-            self.replace_days(clean_votes(part), batch)
-            self._quarantine(part, batch)
-            self._log([(d, prints.get(d, "")) for d in batch])
-            written.extend(batch)
-        return written
+        done = self.completed() if resume else set()
+        if delivery is not None:
+            finished = [d for d, name in done if name == delivery]
+            lines = lines.where(~F.col("day").isin(finished)) if finished else lines
+        if days is not None:
+            lines = lines.where(F.col("day").isin(days))
+        staging = new_folder(f"{self.root}/staging")
+        judged = judged_lines(lines)
+        judged.write.parquet(staging)
+        staged = self.spark.read.schema(judged.schema).parquet(staging)
+        prints = fingerprints(staged)
+        for day in days or []:
+            prints.setdefault(day, "0:None")
+        if delivery is not None:
+            prints = {day: delivery for day in prints}
+        todo = sorted(day for day in prints if (day, prints[day]) not in done)
+        step = days_per_job or max(1, len(todo))
+        batches = [todo[i:i + step] for i in range(0, len(todo), step)][:stop_after_jobs]
+        for batch in batches:
+            part = staged.where(F.col("day").isin(batch))
+            rejected = self.quarantine_table.write(part.where("reason IS NOT NULL"))
+            self.quarantine_table.commit({_day_name(day): rejected.get(day) for day in batch}, prints)
+            self.replace_days(part.where("reason IS NULL"), batch, prints)
+        remove_written(self.spark, staging)
+        return [day for batch in batches for day in batch]
 
     def ingest_files(self, root: str, pattern: str = ".*", **options) -> list[str]:
         """Ingest the daily files of all day folders under ``root`` whose whole name matches ``pattern``.
@@ -251,47 +180,53 @@ class VoteStore:
         days = matching_days(self.spark, root, pattern)
         return self.ingest(raw_lines(self.spark, root, days), days=days, **options) if days else []
 
-    def _quarantine(self, lines: DataFrame, days: list[str]) -> None:
-        rows = self.spark.sql(f"SHOW PARTITIONS {self.quarantine_table}").collect()
-        stored = {r[0].split("=", 1)[1] for r in rows}
-        for day in days:
-            if day in stored:
-                self._clear_day(self.quarantine_table, day, self._QUARANTINE_NULLS)
-        rejected = rejected_lines(lines).select("src_file", "line_no", "line", "reason", "day")
-        rejected.write.insertInto(self.quarantine_table)
+    def take_back(self, days: list[str], delivery: str) -> list[str]:
+        """Give days back the rows they held before a delivery; returns the days changed.
 
-    def _log(self, entries: list[tuple[str, str]]) -> None:
-        # One small row per finished (day, delivery); written after the day's data.
-        place = 1 + (self.spark.table(self.log_table).agg(F.max("place")).first()[0] or 0)
-        self.spark.createDataFrame([(*e, place) for e in entries], LOG_SCHEMA).write.insertInto(self.log_table)
-
-    def compact(self, days: list[str] | None = None) -> None:
-        """Rewrite days so each (day, bucket) is one file sorted by key and ts.
-
-        Many small appends leave several files per bucket; reading them still
-        needs no shuffle, but one sorted file per bucket is cheaper to scan.
+        No file is written but the log: the earlier version is named again.  A
+        day that held none becomes empty.  Days that ``delivery`` did not
+        replace last are left alone, so taking back twice changes nothing, and
+        so are days whose earlier version was removed for good.
         """
-        if days is None:
-            days = sorted(self.stored_days())
-        # The reliable checkpoint cuts the read from the table being replaced.
-        staged = self.votes().where(F.col("day").isin(days)).checkpoint(eager=True)
-        self.replace_days(staged, days)
+        back: dict[str, str | None] = {}
+        for table in (self.quarantine_table, self.vote_table):
+            earlier = table.before_delivery(days, delivery)
+            back = {day: entry.folder if entry else None for day, entry in earlier.items()}
+            table.commit(back, {day: entry.delivery for day, entry in earlier.items() if entry})
+        return sorted(back)
 
-
-def fingerprints(lines: DataFrame) -> dict[str, str]:
+    def compact(self, days: list[str] | None = None) -> None:
+        """Rewrite days so each (day, bucket) is one file sorted by key and ts."""
+        days = sorted(days or self.stored_days())
+        self.replace_days(self.votes().where(F.col("day").isin(days)), days, dict(self.completed()))
+
+    def remove_user(self, user: str) -> list[str]:
+        """Rewrite the days that hold votes or rejected lines of one user without them; returns those days."""
+        changed = set()
+        trimmed = F.regexp_extract("line", r'^[\s"]*([^\s",;|]*)[\s"]*(?:[,;|\t]|$)', 1)
+        for table, own in ((self.quarantine_table, trimmed == user), (self.vote_table, F.col("user_id") == user)):
+            rows = table.rows()
+            days = [r.day for r in rows.where(own).select("day").distinct().collect()]
+            if days:
+                written = table.write(rows.where(F.col("day").isin(days) & ~F.coalesce(own, F.lit(False))))
+                last = {e.part: e.delivery for e in table.log()}
+                table.commit({day: written.get(day) for day in days}, last)
+            changed |= set(days)
+        return sorted(changed)
+
+
+def fingerprints(staged: DataFrame) -> dict[str, str]:
     """Per delivered day, an identity of its lines: count and sum of row hashes.
 
     One grouped aggregate; the result has one row per day.
     """
-    h = F.xxhash64("src_file", "line_no", "line")
-    rows = (lines.groupBy("day")
-            .agg(F.count(F.lit(1)).alias("n"),
-                 F.sum(h.cast("decimal(20,0)")).alias("s"))
+    rows = (staged.groupBy("day")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("line_hash").cast("decimal(20,0)")).alias("s"))
             .collect())
     return {r.day: f"{r.n}:{r.s}" for r in rows}
 
 
-def _day_literal(day: str) -> str:
+def _day_name(day: str) -> str:
     if not day.replace("-", "").isalnum():
         raise ValueError(f"not a day folder name: {day!r}")
     return day

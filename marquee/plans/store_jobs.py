@@ -11,6 +11,7 @@ service does: a delivered day replaces that day wholly.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from marquee.plans.ratings_jobs import (
     movie_averages_sql,
 )
 from marquee.plans.store import VoteStore
+from marquee.plans.stored_ratings import StoredRatings
 from marquee.session import job_folder
 from marquee.sources import tables
 from marquee.sources.vote_lines import clean_votes, permissive_votes
@@ -291,3 +293,20 @@ def reprocess_impact(spark: SparkSession, folder: str) -> DataFrame:
     changed = (F.col("avg_before").isNull() | F.col("avg_after").isNull()
                | (F.col("votes_before") != F.col("votes_after")) | rel)
     return j.where(changed).select("movie_id", "avg_before", "votes_before", "avg_after", "votes_after")
+
+
+def load_day_files(spark: SparkSession, root: str, patterns: tuple[str, ...]) -> DataFrame:
+    """Averages after each of several loads of daily files into one store.
+
+    Each load takes the day folders under ``root`` whose whole name matches its
+    pattern and replaces those days; ``load`` numbers them from 1.
+    """
+    store = VoteStore.open(spark, job_folder(spark, "files"))
+    ratings = StoredRatings.open(store)
+    loads = []
+    for number, pattern in enumerate(patterns, 1):
+        store.ingest_files(root, pattern)
+        ratings.refresh()
+        # Kept as a table: the next load moves the stored averages on.
+        loads.append(ratings.averages().select(F.lit(number).alias("load"), "*").checkpoint())
+    return reduce(DataFrame.unionByName, loads)

@@ -1,12 +1,11 @@
 """Readers for daily vote files as delivered: ``<root>/<day>/<part>/<file>.csv[.gz]``.
 
 Each daily file is headerless text with ``user_id, movie_id, rating, ts``.
-Spark's CSV reader does the parsing (plain or gzip), with the fixed schema:
+Lines are read as text (plain or gzip) and parsed by
+:mod:`marquee.sources.vote_lines`, as everywhere else:
 
-* :func:`read_clean` is the strict ingest reader: fields trimmed, malformed
-  lines dropped (``DROPMALFORMED``), then rows with any null field or a NaN
-  rating dropped, since the CSV reader keeps empty fields as nulls;
-* :func:`read_permissive` keeps every line, unreadable fields as nulls.
+* :func:`read_clean` gives the valid votes, trimmed and typed;
+* :func:`read_permissive` keeps every non-blank line, unreadable fields as nulls.
 
 The day is the name of the folder two levels above the file, and the file
 path is kept as ``src_file``.  Reading only some days means passing only
@@ -18,10 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.numbers import parse_decimal_or_nan, parse_long
-from marquee.operators.votes import counts
+from marquee.sources.vote_lines import clean_votes, permissive_votes
 
-VOTE_FILE_SCHEMA = "user_id string, movie_id string, rating string, ts string"
 DAY_FROM_PATH = r"/([^/]+)/[^/]+/[^/]+$"
 
 
@@ -47,17 +44,6 @@ def matching_days(spark: SparkSession, root: str, pattern: str) -> list[str]:
     return sorted(r.day for r in listing.collect())
 
 
-def _read(spark: SparkSession, paths: list[str], sep: str, mode: str) -> DataFrame:
-    reader = (spark.read.schema(VOTE_FILE_SCHEMA).option("sep", sep).option("mode", mode)
-              .option("header", False).option("quote", '"').option("escape", '"')
-              .option("ignoreLeadingWhiteSpace", mode == "DROPMALFORMED")
-              .option("ignoreTrailingWhiteSpace", mode == "DROPMALFORMED"))
-    df = reader.csv(paths)
-    path = F.col("_metadata.file_path")
-    return df.select(F.regexp_extract(path, DAY_FROM_PATH, 1).alias("day"), path.alias("src_file"),
-                     "user_id", "movie_id", parse_decimal_or_nan(F.col("rating")).alias("rating"), parse_long(F.col("ts")).alias("ts"))
-
-
 def raw_lines(spark: SparkSession, root: str, days: list[str] | None = None) -> DataFrame:
     """The lines of the given days as written: ``day, src_file, line_no, line``.
 
@@ -72,9 +58,9 @@ def raw_lines(spark: SparkSession, root: str, days: list[str] | None = None) ->
 
 def read_clean(spark: SparkSession, root: str, days: list[str] | None = None, sep: str = ",") -> DataFrame:
     """Valid votes of the given days: trimmed, typed, malformed lines dropped."""
-    return _read(spark, day_paths(root, days), sep, "DROPMALFORMED").where(counts())
+    return clean_votes(raw_lines(spark, root, days), sep).drop("line_no")
 
 
 def read_permissive(spark: SparkSession, root: str, days: list[str] | None = None, sep: str = ",") -> DataFrame:
-    """Every line of the given days; bad fields become nulls, nothing is trimmed."""
-    return _read(spark, day_paths(root, days), sep, "PERMISSIVE")
+    """Every non-blank line of the given days; bad fields become nulls, nothing is trimmed."""
+    return permissive_votes(raw_lines(spark, root, days), sep).drop("line_no")

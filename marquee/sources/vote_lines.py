@@ -10,7 +10,9 @@ files and days and the parsing stays in built-in expressions.
 * :func:`permissive_votes` keeps every non-blank line and turns unreadable
   fields into nulls (the lenient reader);
 * :func:`rejected_lines` lists the lines :func:`clean_votes` drops, with the
-  first reason, so an ingest can quarantine them.
+  first reason, so an ingest can quarantine them;
+* :func:`judged_lines` gives both in one pass, for an ingest that reads its
+  files once.
 """
 
 from __future__ import annotations
@@ -29,6 +31,9 @@ from marquee.functions.text import (
     unquote_exact,
 )
 
+#: Why a line is rejected; the first that applies.
+REASONS = ["blank", "field_count", "empty_field", "bad_rating", "bad_ts"]
+
 VOTE_COLUMNS = ["day", "src_file", "line_no", "user_id", "movie_id", "rating", "ts"]
 
 
@@ -53,7 +58,7 @@ def _strict_fields(body: Column, sep: str) -> tuple[Column, list[Column]]:
     quoted = body.contains('"')
     parts = F.split(body, _split_pattern(sep), -1)
     fields = [F.when(quoted, unquote(F.regexp_extract(body, pattern, i), blanks))
-              .otherwise(trim_blanks(parts[i - 1], blanks)) for i in range(1, 5)]
+              .otherwise(trim_blanks(F.get(parts, F.lit(i - 1)), blanks)) for i in range(1, 5)]
     four = F.when(quoted, body.rlike(pattern)).otherwise(F.size(parts) == 4)
     return four, fields
 
@@ -83,6 +88,18 @@ def _parsed(lines: DataFrame, sep: str) -> DataFrame:
     )
 
 
+def _reason() -> Column:
+    """The first test that a parsed line fails; null for a valid one."""
+    return (
+        F.when(F.col("_blank"), "blank")
+        .when(~F.col("_four"), "field_count")
+        .when((F.col("user_id") == "") | (F.col("movie_id") == "")
+              | (F.col("_rating_txt") == "") | (F.col("_ts_txt") == ""), "empty_field")
+        .when(F.col("rating").isNull(), "bad_rating")
+        .when(F.col("ts").isNull(), "bad_ts")
+    )
+
+
 def clean_votes(lines: DataFrame, sep: str = ",") -> DataFrame:
     """Valid lines as typed votes; every other line is dropped.
 
@@ -106,19 +123,24 @@ def rejected_lines(lines: DataFrame, sep: str = ",") -> DataFrame:
     ``empty_field``, ``bad_rating``, ``bad_ts``.  Every line is either here
     or a row of :func:`clean_votes`, never both.
     """
-    p = _parsed(lines, sep)
-    reason = (
-        F.when(F.col("_blank"), "blank")
-        .when(~F.col("_four"), "field_count")
-        .when((F.col("user_id") == "") | (F.col("movie_id") == "")
-              | (F.col("_rating_txt") == "") | (F.col("_ts_txt") == ""), "empty_field")
-        .when(F.col("rating").isNull(), "bad_rating")
-        .when(F.col("ts").isNull(), "bad_ts")
-    )
-    return (p.select("day", "src_file", "line_no", "line", reason.alias("reason"))
+    return (_parsed(lines, sep).select("day", "src_file", "line_no", "line", _reason().alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 
+def judged_lines(lines: DataFrame, sep: str = ",") -> DataFrame:
+    """Every line once: a vote, or its text and the reason for its rejection.
+
+    ``reason`` is null for valid lines, whose vote fields are those of
+    :func:`clean_votes`; ``line`` is kept for rejected ones only.
+    ``line_hash`` identifies the line with its place.
+    """
+    valid = _reason().isNull()
+    fields = [F.when(valid, F.col(c)).alias(c) for c in ["user_id", "movie_id", "rating", "ts"]]
+    return _parsed(lines, sep).select(
+        "day", "src_file", "line_no", *fields, _reason().alias("reason"), F.when(~valid, F.col("line")).alias("line"),
+        F.xxhash64("src_file", "line_no", "line").alias("line_hash"))
+
+
 def permissive_votes(lines: DataFrame, sep: str = ",") -> DataFrame:
     """Every non-blank line, with unreadable fields as nulls.
 

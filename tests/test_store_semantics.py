@@ -114,7 +114,6 @@ def test_prefixed_metadata_and_global_view(spark):
 
 
 def test_compaction_gives_one_sorted_file_per_bucket(spark, tiny):
-    import glob
     import os
 
     import pyarrow.parquet as pq
@@ -129,7 +128,9 @@ def test_compaction_gives_one_sorted_file_per_bucket(spark, tiny):
     before = sorted(map(tuple, store.votes().collect()))
     store.compact()
     assert sorted(map(tuple, store.votes().collect())) == before
-    for day_dir in glob.glob(os.path.join(store.root, "votes", "day=*")):
+    folders = store.vote_table.current().values()
+    assert folders
+    for day_dir in folders:
         files = [f for f in os.listdir(day_dir) if f.endswith(".parquet")]
         buckets = [f.split("_")[-1].split(".")[0] for f in files]
         assert len(buckets) == len(set(buckets)) <= 3
@@ -147,7 +148,7 @@ def test_reprocessing_leaves_other_days_files_untouched(spark):
     store.ingest(_lines(spark, "20240101", DAY1).unionByName(_lines(spark, "20240102", DAY2)))
 
     def files(day):
-        return sorted(glob.glob(os.path.join(store.root, "votes", f"day={day}", "*.parquet")))
+        return sorted(glob.glob(os.path.join(store.vote_table.current()[day], "*.parquet")))
 
     kept = {f: os.stat(f).st_mtime_ns for f in files("20240101")}
     replaced = files("20240102")
