@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 VOTES = ["day", "src_file", "user_id", "movie_id", "rating", "ts"]
 VOTE_LINES = ["day", "src_file", "line_no", "line"]
 LOOKUP = ["id", "title", "runtime"]
-CREDITS = ["movie_id", "title", "cast"]
+CREDITS = ["movie_id", "title", "cast", "crew"]
 
 
 def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] | None = None) -> DataFrame:
