@@ -3,8 +3,10 @@
 A prefix-tree join.  All n-grams have one global order, rare ones first, and
 two sets can only reach the similarity if they share one of the first few
 n-grams of each; most documents have too many n-grams of their own to be linked
-with anything and leave at once.  The others meet in small groups, where sets
-are kept in a prefix tree: documents that begin alike share the branches, an
+with anything and leave at once.  The others meet in small groups, of sets that
+share such an n-gram and are about equally large, since sets of other sizes cannot
+be similar: a passage that thousands of documents share unites few of them.  There
+sets are kept in a prefix tree: documents that begin alike share the branches, an
 overlap is counted once per branch, and a subtree is left as soon as what
 remains of both sets cannot reach the similarity.  Links become components, so
 a group of thousands of near copies needs no list of its pairs.
@@ -12,6 +14,7 @@ a group of thousands of near copies needs no list of its pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,6 +45,16 @@ def _misses(n: Column, percent: int) -> Column:
     return n - F.ceil(n * percent / 100)
 
 
+def _bands(n: Column, percent: int) -> Column:
+    """The size bands in which a set meets others: its own (first) and the next.
+
+    Sets that can be linked are in the same band or in neighbouring ones.
+    """
+    width = max(math.log(100 / percent) * (1 + 1e-6), 1e-9)
+    own = F.floor(F.log(n) / width)
+    return F.array(own, own + 1)
+
+
 def _describe(size: int, percent: int, limit: int):
     """Per document: its set's size and hash, and the n-grams below `limit` (at least those of its prefix)."""
     schema = pa.schema([("mark", pa.int64()), ("doc", pa.int64()), ("n", pa.int64()), ("whole", pa.int64()), ("grams", pa.list_(pa.int64()))])
@@ -166,11 +179,11 @@ def _join_group(percent: int):
 
 
 def _joined(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Join within each (leader, left, right) group; rows (member, link) say what each member is connected to."""
+    """Join within each (leader, band, left, right) group; rows (member, link) say what each member is connected to."""
     ship_code()
     run, schema = _join_group(percent)
     rows = groups.join(sets.withColumnRenamed("whole", "member"), "member")
-    found = rows.groupBy("leader", "left", "right").applyInArrow(run, schema)
+    found = rows.groupBy("leader", "band", "left", "right").applyInArrow(run, schema)
     return found.filter("member != component")
 
 
@@ -226,29 +239,32 @@ def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
     counted = grams.join(grams.groupBy("gram").agg(F.count("*").alias("sets")), "gram")
     rare_first = Window.partitionBy("whole").orderBy(F.col("gram").between(0, limit - 1).desc(), "sets", "gram")
     prefixes = (counted.withColumn("place", F.row_number().over(rare_first))
-                .filter((F.col("place") <= _misses(F.col("n"), percent) + 1) & (F.col("sets") > 1)).select("whole", "gram"))
+                .filter((F.col("place") <= _misses(F.col("n"), percent) + 1) & (F.col("sets") > 1)).select("whole", "gram", F.posexplode(_bands(F.col("n"), percent)).alias("above", "band")))
     prefixes = kept(prefixes, "jaccard-prefixes")
-    leaders = prefixes.groupBy("gram").agg(F.min("whole").alias("leader"), F.max("whole").alias("last")).filter("leader < last")
-    members = kept(prefixes.join(leaders, "gram").select("leader", F.col("whole").alias("member")).distinct(), "jaccard-members")
+    # Sets that are all from the band below meet there.
+    leaders = (prefixes.groupBy("gram", "band").agg(F.min("whole").alias("leader"), F.max("whole").alias("last"), F.min("above").alias("above"))
+               .filter("leader < last AND above = 0").drop("above", "last"))
+    members = kept(prefixes.join(leaders, ["gram", "band"]).select("leader", "band", F.col("whole").alias("member")).distinct(), "jaccard-members")
     chosen = near.join(members.select(F.col("member").alias("whole")).distinct(), "whole").select("mark", "whole")
     sets = kept(in_tasks(texts.join(chosen, "mark").select("whole", "text"), *_sets(size)), "jaccard-near-sets")
 
-    blocks = members.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    dealt = members.join(blocks, "leader").withColumn("right", F.pmod(F.xxhash64("member"), F.col("blocks")).cast("int"))
+    group = ["leader", "band"]
+    blocks = members.groupBy(*group).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    dealt = members.join(blocks, group).withColumn("right", F.pmod(F.xxhash64("member"), F.col("blocks")).cast("int"))
     # The leader is in every block, so that what is linked to it in one is linked in all.
     everywhere = F.when(F.col("member") == F.col("leader"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("right"))
-    within = dealt.select("leader", "member", F.lit(-1).alias("left"), F.explode(everywhere).alias("right"), F.col("member").alias("known"))
+    within = dealt.select(*group, "member", F.lit(-1).alias("left"), F.explode(everywhere).alias("right"), F.col("member").alias("known"))
     links = kept(_joined(within, sets, percent), "jaccard-links")
     components = kept(_components(links), "jaccard-components")
 
     # In groups of several blocks, members outside the leader's component still have to meet the other blocks.
     large = dealt.filter("blocks > 1").join(components, "member", "left").withColumn("known", F.coalesce("component", "member")).drop("component")
-    own = large.filter("member = leader").select("leader", F.col("known").alias("main"))
-    outside = large.join(own, "leader").filter("known != main").drop("main")
+    own = large.filter("member = leader").select(*group, F.col("known").alias("main"))
+    outside = large.join(own, group).filter("known != main").drop("main")
     if outside.limit(1).count():
-        probes = outside.select("leader", "member", "known", F.col("right").alias("left"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("right"))
-        lefts = outside.groupBy("leader").agg(F.collect_set("right").alias("lefts"))
-        targets = large.join(lefts, "leader").select("leader", "member", "known", F.explode("lefts").alias("left"), "right")
+        probes = outside.select(*group, "member", "known", F.col("right").alias("left"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("right"))
+        lefts = outside.groupBy(*group).agg(F.collect_set("right").alias("lefts"))
+        targets = large.join(lefts, group).select(*group, "member", "known", F.explode("lefts").alias("left"), "right")
         links = links.unionByName(kept(_joined(probes.unionByName(targets).distinct(), sets, percent), "jaccard-links"))
         components = kept(_components(links.unionByName(components.filter("member != component"))), "jaccard-components")
 
