@@ -45,6 +45,11 @@ def _misses(n: Column, percent: int) -> Column:
     return n - F.ceil(n * percent / 100)
 
 
+def _growing(df: DataFrame) -> DataFrame:
+    """A join side that grows with the input: it is never broadcast, so small inputs run the plan of large ones."""
+    return df.hint("merge")
+
+
 def _bands(n: Column, percent: int) -> Column:
     """The size bands in which a set meets others: its own (first) and the next.
 
@@ -231,11 +236,14 @@ def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
             grams.filter(F.col("gram").between(0, limit - 1)).groupBy("gram")
             .agg(F.min("whole").alias("whole"), F.max("whole").alias("other")).filter("whole = other")
             .groupBy("whole").agg(F.count("*").alias("alone")))
-        near = kept(near.join(alone, "whole", "left").filter(F.coalesce("alone", F.lit(0)) <= _misses(F.col("n"), percent))
+        near = kept(near.join(_growing(alone), "whole", "left").filter(F.coalesce("alone", F.lit(0)) <= _misses(F.col("n"), percent))
                     .drop("alone"), "jaccard-near")
-        grams = described.select("mark", "grams").join(near, "mark").select("whole", "n", F.explode("grams").alias("gram")).distinct()
+        if "n" in grams.columns:
+            grams = grams.join(_growing(near.select("whole")), "whole", "left_semi")
+        else:
+            grams = described.select("mark", "grams").join(_growing(near), "mark").select("whole", "n", F.explode("grams").alias("gram"))
+        grams = kept(grams, "jaccard-grams")
 
-    grams = kept(grams, "jaccard-grams")
     counted = grams.join(grams.groupBy("gram").agg(F.count("*").alias("sets")), "gram")
     rare_first = Window.partitionBy("whole").orderBy(F.col("gram").between(0, limit - 1).desc(), "sets", "gram")
     prefixes = (counted.withColumn("place", F.row_number().over(rare_first))
@@ -246,7 +254,7 @@ def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
                .filter("leader < last AND above = 0").drop("above", "last"))
     members = kept(prefixes.join(leaders, ["gram", "band"]).select("leader", "band", F.col("whole").alias("member")).distinct(), "jaccard-members")
     chosen = near.join(members.select(F.col("member").alias("whole")).distinct(), "whole").select("mark", "whole")
-    sets = kept(in_tasks(texts.join(chosen, "mark").select("whole", "text"), *_sets(size)), "jaccard-near-sets")
+    sets = kept(in_tasks(texts.join(_growing(chosen), "mark").select("whole", "text"), *_sets(size)), "jaccard-near-sets")
 
     group = ["leader", "band"]
     blocks = members.groupBy(*group).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
@@ -274,4 +282,4 @@ def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
     results = (described.select("mark", "n", "whole").distinct().join(by_set, "whole", "left")
                .select(F.col("mark").alias("__mark"), F.col("n").alias("n_shingles"), F.col("doc").alias("component_id"), "__first"))
     own = F.coalesce(F.nullif(F.col("component_id"), F.lit(2**63 - 1)), F.col("doc_id").cast("long"))
-    return docs.withColumn("__mark", row_mark(docs)).join(results, "__mark").withColumn("component_id", own)
+    return docs.withColumn("__mark", row_mark(docs)).join(_growing(results), "__mark").withColumn("component_id", own)
