@@ -241,7 +241,9 @@ def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
         if "n" in grams.columns:
             grams = grams.join(_growing(near.select("whole")), "whole", "left_semi")
         else:
-            grams = described.select("mark", "grams").join(_growing(near), "mark").select("whole", "n", F.explode("grams").alias("gram"))
+            # Repeated rows share a mark; each set counts once.
+            sets = described.select("mark", "grams").join(_growing(near), "mark").dropDuplicates(["mark"])
+            grams = sets.select("whole", "n", F.explode("grams").alias("gram"))
         grams = kept(grams, "jaccard-grams")
 
     counted = grams.join(grams.groupBy("gram").agg(F.count("*").alias("sets")), "gram")

@@ -241,3 +241,27 @@ def test_empty_tables(spark):
     assert quality.judge_documents(empty).count() == 0
     targets = spark.createDataFrame([("s1", 10.0)], "source string, target double")
     assert mixing.mix_sources(empty, targets).count() == 0
+
+
+def test_repeated_rows_do_not_hide_links(spark):
+    """Made-up texts that differ in a few words; every row occurs three times."""
+    pick = random.Random(11)
+    base = ["".join(pick.choice("abcdefgh") for _ in range(5)) for _ in range(200)]
+    texts = []
+    for i in range(8):
+        edited = list(base)
+        for place in pick.sample(range(200), 2):
+            edited[place] = f"new{i}{place}"
+        texts.append((i, " ".join(edited)))
+    once = jaccard.similar_documents(spark.createDataFrame(texts, "doc_id long, text string"), size=3, percent=90)
+    thrice = jaccard.similar_documents(spark.createDataFrame(texts * 3, "doc_id long, text string"), size=3, percent=90)
+    grams = [{tuple(w[i:i + 3]) for i in range(198)} for w in (t.split() for _, t in texts)]
+    parent = list(range(8))
+    for _ in parent:
+        for a in range(8):
+            for b in range(8):
+                if 100 * len(grams[a] & grams[b]) >= 90 * len(grams[a] | grams[b]):
+                    parent[a] = parent[b] = min(parent[a], parent[b])
+    want = dict(enumerate(parent))
+    assert len(set(parent)) < 8
+    assert {r.doc_id: r.component_id for r in once.collect()} == {r.doc_id: r.component_id for r in thrice.collect()} == want
