@@ -216,7 +216,8 @@ def similar_documents(docs: DataFrame, *, size: int = 5, percent: int = 80) -> D
     set and no links.  A null doc_id comes after all others and is its own
     component unless linked.  Repeated rows and ids are linked like any others.
     """
-    return _grouped(without(docs, "n_shingles", "component_id"), size, percent).drop("__mark", "__first")
+    grouped = _grouped(without(docs, "n_shingles", "component_id"), size, percent).drop("__mark", "__first")
+    return grouped.withColumnsRenamed({"__n": "n_shingles", "__component": "component_id"})
 
 
 def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -282,6 +283,6 @@ def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
     smallest = labelled.groupBy("component").agg(F.min("first").alias("smallest"))
     by_set = labelled.join(smallest, "component").select("whole", "smallest.doc", F.col("smallest.mark").alias("__first"))
     results = (described.select("mark", "n", "whole").distinct().join(by_set, "whole", "left")
-               .select(F.col("mark").alias("__mark"), F.col("n").alias("n_shingles"), F.col("doc").alias("component_id"), "__first"))
-    own = F.coalesce(F.nullif(F.col("component_id"), F.lit(2**63 - 1)), F.col("doc_id").cast("long"))
-    return docs.withColumn("__mark", row_mark(docs)).join(_growing(results), "__mark").withColumn("component_id", own)
+               .select(F.col("mark").alias("__mark"), F.col("n").alias("__n"), F.col("doc").alias("__component"), "__first"))
+    own = F.coalesce(F.nullif(F.col("__component"), F.lit(2**63 - 1)), F.col("doc_id").cast("long"))
+    return docs.withColumn("__mark", row_mark(docs)).join(_growing(results), "__mark").withColumn("__component", own)
