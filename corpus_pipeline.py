@@ -2,12 +2,14 @@
 
 Each stage takes the documents that the one before it left, and its decisions
 take effect: rejected documents and near copies go, repeated passages are cut
-out, and the mix leaves out or repeats documents.
+out, and the mix leaves out or repeats documents.  Columns beyond those that the
+stages work on keep their values, whatever their names.
 """
 
 from __future__ import annotations
 
 import os
+from functools import wraps
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,21 @@ from marquee.llm import jaccard, mixing, packing, quality, substrings
 from marquee.llm.tables import kept, read_table, row_mark, word_count
 
 
+WORKED_ON = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def keeping_columns(stage):
+    """A stage that sees further columns under names of their own, so none of its results can take their place."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        aside = {c: f"__column_{i}" for i, c in enumerate(docs.columns) if c not in WORKED_ON}
+        done = stage(spark, docs.withColumnsRenamed(aside), sf_dir)
+        return done.withColumnsRenamed({name: c for c, name in aside.items()})
+
+    return run_stage
+
+
+@keeping_columns
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
     marked = docs.withColumn("__mark", row_mark(docs))
@@ -25,17 +42,20 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return marked.join(rejected, "__mark", "left_anti").select(*docs.columns)
 
 
+@keeping_columns
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group of near copies."""
     return jaccard.one_of_each(docs)
 
 
+@keeping_columns
 def documents_without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that an earlier one has; those with nothing left go."""
     cut = substrings.remove_repeated_passages(docs).filter(F.col("n_removed") < F.greatest("n_words", F.lit(1)))
     return cut.withColumns({"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}).select(*docs.columns)
 
 
+@keeping_columns
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
     sources = docs.groupBy("source").agg(F.sum(word_count(F.col("text"))).alias("source_size"))
