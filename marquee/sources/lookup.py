@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_metadata_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
@@ -10,10 +11,19 @@ def read_metadata_csv(spark: SparkSession, path: str, multi_line: bool = False)
 
     Fields may be double-quoted with doubled quotes inside, so titles and JSON
     columns can hold commas and quotes.  No schema inference: every column is
-    a string, as delivered.  ``multi_line`` lets quoted fields span lines.
+    a string, as delivered.  ``multi_line`` lets quoted fields span lines, and
+    keeps their line breaks as they are, whichever way the records end.
     """
-    return (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-            .option("multiLine", multi_line).csv(path))
+    reader = spark.read.option("header", True).option("quote", '"').option("escape", '"')
+    if not multi_line:
+        return reader.csv(path)
+    # A reader that looks for the line ending itself would also change it inside fields.
+    rows = reader.option("multiLine", True).option("lineSep", "\n").csv(path)
+    *names, last = rows.columns
+    if not last.endswith("\r"):
+        return rows
+    value = F.regexp_replace(F.col(f"`{last}`"), "\\r\\z", "")
+    return rows.select(*[f"`{c}`" for c in names], F.when(value != "", value).alias(last[:-1]))
 
 
 def prefixed(lookup: DataFrame, prefix: str = "movie_") -> DataFrame:
