@@ -33,7 +33,7 @@ CERTAIN_WORDS = 300.0
 #: Share of a group's documents on which the estimate rests.
 BULK = 0.75
 STEPS = 4
-#: Weight, in documents, of the language's pooled estimate in each group's; smaller groups are also judged by the language's bulk.
+#: Weight, in documents, of the language's figures in each of its groups': centre, bulk and spread.
 POOLED = 50.0
 #: Squared distance beyond which a document is rejected.
 CUTOFF = 100.0
@@ -91,8 +91,8 @@ def _vector(counts: DataFrame) -> DataFrame:
     """The statistics whose spread hardly depends on a document's length.
 
     A rate over n words varies by 1/sqrt(n); rates are taken from their group's
-    median, or the language's where the group has fewer than POOLED documents,
-    and multiplied by the square root of the words, up to CERTAIN_WORDS.
+    median, drawn towards the language's, and multiplied by the square root of
+    the words, up to CERTAIN_WORDS.
     """
     words = F.greatest(F.col("n_words"), F.lit(1))
     rates = {
@@ -108,7 +108,7 @@ def _vector(counts: DataFrame) -> DataFrame:
     of_groups = rated.groupBy("lang", "source").agg(F.count_if(~F.col("base_failed")).alias("n"), *medians)
     of_languages = rated.groupBy("lang").agg(*medians)
     medians = _with_language(of_groups, of_languages).select("lang", "source", *[
-        F.when(F.col("n") < POOLED, F.col(f"lang_m_{k}")).otherwise(F.col(f"m_{k}")).alias(f"m_{k}") for k in rates])
+        _drawn(F.col(f"m_{k}"), F.col(f"lang_m_{k}")).alias(f"m_{k}") for k in rates])
     certain = F.sqrt(words * CERTAIN_WORDS / (words + CERTAIN_WORDS))
     return _beside(rated, medians).select(
         *counts.columns, *[((F.col(f"r_{k}") - F.col(f"m_{k}")) * certain).alias(f"x_{k}") for k in rates])
@@ -126,16 +126,22 @@ def _with_language(groups: DataFrame, languages: DataFrame) -> DataFrame:
     return groups.join(named, F.col("lang").eqNullSafe(F.col("lang_lang"))).drop("lang_lang")
 
 
+def _drawn(own: Column, language: Column) -> Column:
+    """A group's figure and its language's, weighted as by the group's `n` documents and POOLED others."""
+    return (F.col("n") * own + POOLED * language) / (F.col("n") + POOLED)
+
+
 def _bulk(ranked: DataFrame) -> DataFrame:
     """Mark as `inside` the documents on which the next estimate rests: the BULK nearest of each group.
 
-    A few documents cannot tell which of them is the outlier, so in groups of
-    fewer than POOLED they must be among the BULK nearest of the language, too.
+    A few documents cannot tell which of them is the outlier, so where the
+    language's limit is tighter, a group's limit is drawn towards it, the more
+    the smaller the group is.
     """
     limit = F.percentile_approx("distance", BULK, 2000).alias("limit")
     of_groups = ranked.groupBy("lang", "source").agg(F.count("*").alias("n"), limit)
     limits = _with_language(of_groups, ranked.groupBy("lang").agg(limit)).select(
-        "lang", "source", F.least("limit", F.when(F.col("n") < POOLED, F.col("lang_limit"))).alias("limit"))
+        "lang", "source", _drawn(F.col("limit"), F.least("limit", "lang_limit")).alias("limit"))
     return _beside(ranked, limits).withColumn("inside", F.col("distance") <= F.col("limit"))
 
 

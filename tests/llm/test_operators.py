@@ -67,6 +67,20 @@ def test_junk_in_a_rare_source_is_rejected(spark):
     assert {r.doc_id for r in judged.filter("not kept").collect()} == {200, 202}
 
 
+def test_one_more_document_does_not_change_the_verdict_on_others(spark):
+    """Made-up texts: a source in which a third of the documents is full of symbols, with 49, 50 and 51 documents."""
+    pick = random.Random(9)
+
+    def text(symbols):
+        return " ".join("".join(pick.choice("abcdefgh") for _ in range(pick.randint(2, 8))) + "#$|" * symbols for _ in range(200))
+
+    large = [(i, text(False), "en", "large") for i in range(150)]
+    small = [(1000 + i, text(i % 3 == 0), "en", "small") for i in range(51)]
+    for n in (49, 50, 51):
+        judged = quality.judge_documents(spark.createDataFrame(large + small[:n], "doc_id long, text string, lang string, source string"))
+        assert {r.doc_id for r in judged.filter("not kept").collect()} == set(range(1000, 1000 + n, 3))
+
+
 def test_shards_hold_equal_bytes(docs, rows):
     placed = sharding.shard_by_bytes(docs, 3, row_bytes=16).collect()
     assert len(placed) == len(rows)
