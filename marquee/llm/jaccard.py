@@ -8,7 +8,8 @@ share such an n-gram and are about equally large, since sets of other sizes cann
 be similar: a passage that thousands of documents share unites few of them.  There
 sets are kept in a prefix tree: documents that begin alike share the branches, an
 overlap is counted once per branch, and a subtree is left as soon as what
-remains of both sets cannot reach the similarity.  Links become components, so
+remains of both sets cannot reach the similarity (the tree is held in arrays, a
+level at a time).  Links become components, so
 a group of thousands of near copies needs no list of its pairs.
 """
 
@@ -29,9 +30,9 @@ from marquee.operators.graph import connected_components
 
 #: Sets joined in one task; larger groups are dealt out in blocks of this size.
 BLOCK = 2000
-#: Levels of the prefix tree: each holds the n-grams of one part of the hash range.
-LEVELS = 16
-_CUTS = (np.arange(1, LEVELS, dtype=np.uint64) << np.uint64(60))
+#: Levels of the prefix tree: each holds the n-grams of one part of the hash range, which their highest bits name.
+LEVELS = 8
+SHIFT = np.uint64(61)
 
 
 def gram_set(text: bytes | None, size: int) -> np.ndarray:
@@ -96,54 +97,59 @@ def _sets(size: int):
 
 
 class PrefixTree:
-    """Sets of n-grams by their parts in hash order; finds those similar enough to another set."""
+    """Sets of n-grams by their parts in hash order; finds those similar enough to one of them.
 
-    def __init__(self, percent: int):
+    Sets that begin alike lie side by side and share a node on each level, an
+    array entry.  A search walks down level by level over all nodes it has not
+    yet left, so a group of thousands of sets takes a few array operations.
+    """
+
+    def __init__(self, sets: list[np.ndarray], percent: int):
         self.percent = percent
-        self.root: dict = {}
-
-    def _possible(self, shared: int, seen: int, size: int, rest: int, least: int, most: int) -> bool:
-        """Whether a set with `seen` n-grams so far and least..most still to come can reach the similarity."""
-        more = min(max(rest, least), most)
-        return (shared + min(rest, more)) * (100 + self.percent) >= self.percent * (size + seen + more)
-
-    def similar(self, parts: list[tuple], size: int) -> Iterator[int]:
-        """Names of all sets in the tree that are linked with this one, likely ones first."""
-        left = [size]
-        for _, part in parts:
-            left.append(left[-1] - len(part))
-        stack = [(self.root, 0, 0, 0)]
-        while stack:
-            node, depth, shared, seen = stack.pop()
-            if depth == LEVELS:
-                yield node["name"]
-                continue
-            key, own = parts[depth]
-            same = None
-            for other, (part, least, most, child) in node.items():
-                overlap = len(own) if other == key else len(own & part)
-                step = (child, depth + 1, shared + overlap, seen + len(part))
-                if self._possible(step[2], step[3], size, left[depth + 1], least, most):
-                    if other == key:
-                        same = step
-                    else:
-                        stack.append(step)
-            if same:
-                stack.append(same)
-
-    def add(self, name: int, parts: list[tuple], size: int) -> None:
-        node, rest = self.root, size
-        for key, part in parts:
-            rest -= len(part)
-            _, least, most, child = node.get(key, (part, rest, rest, {}))
-            node[key] = (part, min(least, rest), max(most, rest), child)
-            node = child
-        node["name"] = name
-
-
-def _parts(grams: np.ndarray) -> list[tuple]:
-    ends = np.searchsorted(grams, _CUTS)
-    return [(hash(p.tobytes()), frozenset(p.tolist())) for p in np.split(grams, ends)]
+        sizes = np.array([len(s) for s in sets])
+        grams, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+        counts = np.bincount(owner * LEVELS + (grams >> SHIFT).astype(np.int64), minlength=len(sets) * LEVELS).reshape(-1, LEVELS)
+        seen = counts.cumsum(axis=1)
+        start = np.cumsum(sizes) - sizes
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams))])
+        begins = mix(sums[start[:, None] + seen] - sums[start][:, None] + seen.astype(np.uint64))
+        #: The given places of the sets, in the order of the tree.
+        self.order = np.lexsort(begins.T[::-1])
+        begins, seen, counts, start, self.sizes = (x[self.order] for x in (begins, seen, counts, start, sizes))
+        self.rest = self.sizes[:, None] - seen
+        self.start = start
+        _, self.codes = np.unique(grams, return_inverse=True)
+        self.own = np.zeros(len(grams), bool)
+        self.levels, above = [], np.zeros(len(sets), np.int64)
+        for depth in range(LEVELS):
+            new = np.diff(begins[:, depth], prepend=~begins[:1, depth]) != 0
+            first = np.flatnonzero(new)
+            rest, end = self.rest[:, depth], np.append(first[1:], len(sets))
+            self.levels.append((above[first], end, (start + seen[:, depth] - counts[:, depth])[first], counts[first, depth], seen[first, depth],
+                                np.minimum.reduceat(rest, first), np.maximum.reduceat(rest, first)))
+            above = np.cumsum(new) - 1
+
+    def similar(self, place: int) -> np.ndarray:
+        """The places after this one, in the order of the tree, whose sets are linked with the set here."""
+        size, start = self.sizes[place], self.start[place]
+        mine = self.codes[start:start + size]
+        self.own[mine] = True
+        shared = np.zeros(1, np.int64)  # by node of the level above; -1 where the search has left it
+        for depth, (above, end, first, length, seen, least, most) in enumerate(self.levels):
+            nodes = np.flatnonzero((shared[above] >= 0) & (end > place + 1))
+            sizes = length[nodes]
+            ends = np.cumsum(sizes)
+            hits = self.own[self.codes[np.repeat(first[nodes] - ends + sizes, sizes) + np.arange(sizes.sum())]]
+            total = np.append(0, np.cumsum(hits))
+            common = shared[above[nodes]] + total[ends] - total[ends - sizes]
+            # The most that the rest of both sets can add, for the set below the node that suits best.
+            rest = self.rest[place, depth]
+            more = np.minimum(np.maximum(rest, least[nodes]), most[nodes])
+            possible = (common + np.minimum(rest, more)) * (100 + self.percent) >= self.percent * (size + seen[nodes] + more)
+            shared = np.full(len(end), -1)
+            shared[nodes[possible]] = common[possible]
+        self.own[mine] = False
+        return np.flatnonzero(shared >= 0)
 
 
 def _join_group(percent: int):
@@ -151,34 +157,17 @@ def _join_group(percent: int):
     schema = pa.schema([("member", pa.int64()), ("component", pa.int64())])
 
     def run(table: pa.Table) -> pa.Table:
-        sets = {m: (known, grams) for m, known, grams in zip(*(table[c].to_pylist() for c in ("member", "known", "grams")))}
-        parent: dict[int, int] = {}
-
-        def find(x: int) -> int:
-            while parent[x] != x:
-                parent[x] = parent[parent[x]]
-                x = parent[x]
-            return x
-
-        for member, (known, _) in sets.items():
-            parent.setdefault(known, known)
-            parent[member] = known if member != known else member
-        tree, components = PrefixTree(percent), set()
-        for member in sorted(sets):
-            grams = np.frombuffer(sets[member][1], np.uint64)
-            parts = _parts(grams)
-            components = {find(c) for c in components}
-            if components - {find(member)}:
-                for other in tree.similar(parts, len(grams)):
-                    a, b = find(member), find(other)
-                    if a != b:
-                        parent[max(a, b)] = min(a, b)
-                        components.discard(max(a, b))
-                        if not components - {min(a, b)}:
-                            break
-            components.add(find(member))
-            tree.add(member, parts, len(grams))
-        return pa.table([pa.array(list(sets), pa.int64()), pa.array([find(m) for m in sets], pa.int64())], schema=schema)
+        members, at = np.unique(table["member"].to_numpy(), return_index=True)
+        component = table["known"].to_numpy()[at]
+        if len(np.unique(component)) > 1:
+            grams = table["grams"].combine_chunks()
+            tree = PrefixTree([np.frombuffer(grams[i].as_py(), np.uint64) for i in at.tolist()], percent)
+            members, component = members[tree.order], component[tree.order]
+            for place in range(len(members)):
+                linked = np.unique(np.append(component[tree.similar(place)], component[place]))
+                if len(linked) > 1:
+                    component[np.isin(component, linked)] = linked[0]
+        return pa.table([pa.array(members), pa.array(component)], schema=schema)
 
     return run, "member long, component long"
 
@@ -188,7 +177,10 @@ def _joined(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     ship_code()
     run, schema = _join_group(percent)
     rows = groups.join(sets.withColumnRenamed("whole", "member"), "member")
-    found = rows.groupBy("leader", "band", "left", "right").applyInArrow(run, schema)
+    group = ["leader", "band", "left", "right"]
+    # Groups are small in bytes but long in work: with a fixed number of tasks they are not merged into a few.
+    tasks = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = rows.repartition(tasks, *group).groupBy(*group).applyInArrow(run, schema)
     return found.filter("member != component")
 
 

@@ -279,3 +279,19 @@ def test_repeated_rows_do_not_hide_links(spark):
     want = dict(enumerate(parent))
     assert len(set(parent)) < 8
     assert {r.doc_id: r.component_id for r in once.collect()} == {r.doc_id: r.component_id for r in thrice.collect()} == want
+
+
+def test_prefix_tree_finds_exactly_the_similar_sets():
+    """Made-up sets of every size, many of them edited copies near the limit."""
+    pick = np.random.RandomState(4)
+    base = pick.randint(0, 2**63, 60).astype(np.uint64) * np.uint64(2)
+    sets = [np.unique(np.append(base[pick.rand(60) < 0.97], pick.randint(0, 2**63, pick.randint(0, 4)).astype(np.uint64))) for _ in range(120)]
+    sets += [base[:1], base[1:2], base[:10], np.sort(base)[:9], np.arange(5, dtype=np.uint64)]
+    sets = [np.unique(s) for s in sets]
+    sets = [np.array(s, np.uint64) for s in sorted({tuple(s.tolist()) for s in sets})]
+    for percent in (80, 90):
+        tree = jaccard.PrefixTree(sets, percent)
+        found = {frozenset((int(tree.order[i]), int(tree.order[j]))) for i in range(len(sets)) for j in tree.similar(i)}
+        want = {frozenset((i, j)) for i, a in enumerate(sets) for j, b in enumerate(sets[:i])
+                if 100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b))}
+        assert found == want and 0 < len(want) < len(sets) ** 2 / 2
