@@ -112,12 +112,13 @@ class VoteStore:
         return set(self.vote_table.current())
 
     # ---------------------------------------------------------------- writes
-    def replace_days(self, rows: DataFrame, days: list[str], delivery: dict[str, str] | None = None) -> None:
+    def replace_days(self, rows: DataFrame, days: list[str], delivery: dict[str, str] | None = None, in_buckets: bool = False) -> None:
         """Make ``days`` hold exactly the given rows; other days are untouched.
 
-        A day with no row in ``rows`` ends up empty.
+        A day with no row in ``rows`` ends up empty.  ``in_buckets``: the rows
+        were read from this store and not shuffled since.
         """
-        written = self.vote_table.write(rows.where(F.col("day").isin(days)))
+        written = self.vote_table.write(rows.where(F.col("day").isin(days)), in_buckets)
         self.vote_table.commit({_day_name(day): written.get(day) for day in days}, delivery)
 
     def load_history(self, history: DataFrame) -> None:
@@ -198,7 +199,7 @@ class VoteStore:
     def compact(self, days: list[str] | None = None) -> None:
         """Rewrite days so each (day, bucket) is one file sorted by key and ts."""
         days = sorted(days or self.stored_days())
-        self.replace_days(self.votes().where(F.col("day").isin(days)), days, dict(self.completed()))
+        self.replace_days(self.votes().where(F.col("day").isin(days)), days, dict(self.completed()), in_buckets=True)
 
     def remove_user(self, user: str) -> list[str]:
         """Rewrite the days that hold votes or rejected lines of one user without them; returns those days."""
@@ -208,7 +209,7 @@ class VoteStore:
             rows = table.rows()
             days = [r.day for r in rows.where(own).select("day").distinct().collect()]
             if days:
-                written = table.write(rows.where(F.col("day").isin(days) & ~F.coalesce(own, F.lit(False))))
+                written = table.write(rows.where(F.col("day").isin(days) & ~F.coalesce(own, F.lit(False))), in_buckets=True)
                 last = {e.part: e.delivery for e in table.log()}
                 table.commit({day: written.get(day) for day in days}, last)
             changed |= set(days)

@@ -21,6 +21,8 @@ from marquee.session import table_name
 
 LOG_SCHEMA = "place bigint, part string, delivery string, folder string"
 
+BY_SIZE = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
+
 #: Folders that this process has written; only these may be removed by it.
 _written_here: set[str] = set()
 
@@ -114,17 +116,27 @@ class VersionedTable:
         return self.spark.read.schema(self.columns).parquet(*folders)
 
     # ----------------------------------------------------------------- writes
-    def write(self, rows: DataFrame) -> dict[str, str]:
-        """Write rows to a new folder that does not count yet: the folder of each partition value."""
+    def write(self, rows: DataFrame, in_buckets: bool = False) -> dict[str, str]:
+        """Write rows to a new folder that does not count yet: the folder of each partition value.
+
+        ``in_buckets`` says that the rows come from a table with the same
+        buckets and were not shuffled since.  Each task then reads one bucket
+        and writes it again, without a shuffle.
+        """
         folder, name = new_folder(self.root), table_name(self.kind)
         names = self.spark.table(self.name).columns
-        if self.buckets:
+        rows = rows.select(*names)
+        if self.buckets and not in_buckets:
             # One file for every partition and bucket; `hash` is the function that also assigns the buckets.
-            bucket = F.expr(f"pmod(hash({', '.join(self.keys)}), {self.buckets})")
-            writer = rows.select(*names).repartition(self.part, bucket).write.bucketBy(self.buckets, *self.keys).sortBy(*self.sort)
-        else:
-            writer = rows.select(*names).write
-        writer.partitionBy(self.part).options(**self.options).option("path", folder).saveAsTable(name)
+            rows = rows.repartition(self.part, F.expr(f"pmod(hash({', '.join(self.keys)}), {self.buckets})"))
+        writer = rows.write.bucketBy(self.buckets, *self.keys).sortBy(*self.sort) if self.buckets else rows.write
+        # Spark reads a plain scan by file size unless told to keep to the buckets.
+        before = self.spark.conf.get(BY_SIZE)
+        self.spark.conf.set(BY_SIZE, str(not in_buckets and before == "true").lower())
+        try:
+            writer.partitionBy(self.part).options(**self.options).option("path", folder).saveAsTable(name)
+        finally:
+            self.spark.conf.set(BY_SIZE, before)
         found = [r[0] for r in self.spark.sql(f"SHOW PARTITIONS {name}").collect()]
         self.spark.sql(f"DROP TABLE {name}")  # its files stay
         return {p.split("=", 1)[1]: f"{folder}/{p}" for p in found}

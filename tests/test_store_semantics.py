@@ -210,3 +210,17 @@ def test_an_earlier_delivery_can_be_restored(spark):
         assert store.ingest(lines(rating)) == ["20240101"]
         assert [r.rating for r in store.votes().collect()] == [rating]
     assert store.ingest(lines(1.0)) == []
+
+
+def test_compaction_keeps_votes_in_their_buckets(spark, monkeypatch):
+    """Made-up votes are rewritten without a shuffle, still one file per day and bucket."""
+    import os
+
+    votes = [(d, "f", f"u{i}", f"m{i % 9}", 3.0, i) for d in ("20240101", "20240102") for i in range(60)]
+    store = VoteStore.open(spark, tempfile.mkdtemp(prefix="store-"), buckets=3)
+    store.load_history(spark.createDataFrame(votes, "day string, src_file string, user_id string, movie_id string, rating double, ts long"))
+    monkeypatch.setattr(type(store.votes()), "repartition", None)
+    store.compact()
+    assert store.votes().count() == 120
+    for folder in store.vote_table.current().values():
+        assert len([f for f in os.listdir(folder) if f.endswith(".parquet")]) == 3
