@@ -71,9 +71,8 @@ class StoredRatings:
         seen, now = self._seen(self.latest_table), max((e.place for e in self.store.vote_table.log()), default=0)
         folder = None
         if now > seen:
-            name = _set_name(now)
-            folder = self.latest_table.write(self._changes(seen).withColumn("change_set", F.lit(name))).get(name)
-            self.latest_table.commit({name: folder})
+            # The first set comes straight from the store's buckets.
+            folder = self._add_set(now, self._changes(seen), in_buckets=not self.store.vote_table.current(before=seen + 1))
         self._refresh_averages()
         for table in (self.latest_table, self.average_table):
             if len(table.current()) > MOST_SETS:
@@ -83,6 +82,12 @@ class StoredRatings:
         return news.select(*KEY, change.alias("change"), "rating_before", "ts_before",
                            F.col("rating").alias("rating_after"), F.col("ts").alias("ts_after"))
 
+    def _add_set(self, place: int, changes: DataFrame, in_buckets: bool) -> str | None:
+        name = _set_name(place)
+        folder = self.latest_table.write(changes.withColumn("change_set", F.lit(name)), in_buckets).get(name)
+        self.latest_table.commit({name: folder})
+        return folder
+
     def _seen(self, table: VersionedTable) -> int:
         return max((int(e.part) for e in table.log()), default=0)
 
@@ -130,7 +135,7 @@ class StoredRatings:
             rows = self.latest().select("*", *nothing)
         else:
             rows = self._sums()
-        written = table.write(rows.withColumn("change_set", F.lit(name)))
+        written = table.write(rows.withColumn("change_set", F.lit(name)), in_buckets=True)
         table.commit({part: None for part in table.current()} | {name: written.get(name)})
 
     def erase_user(self, user: str) -> list[str]:
@@ -143,7 +148,13 @@ class StoredRatings:
         self.refresh()
         if not self.store.remove_user(user):
             return []
-        self.refresh()
+        now = max((e.place for e in self.store.vote_table.log()), default=0)
+        if now > self._seen(self.latest_table):
+            # Only the user's own pairs lost their latest vote; nothing else has to be compared.
+            nothing = [F.lit(None).cast(t).alias(c) for c, t in (("rating", "double"), ("ts", "bigint"))]
+            own = self.latest().where(F.col("user_id") == user)
+            self._add_set(now, own.select(*KEY, *nothing, F.col("rating").alias("rating_before"), F.col("ts").alias("ts_before")), in_buckets=True)
+            self._refresh_averages()
         self.merge_sets(self.latest_table)
         tables = (self.store.vote_table, self.store.quarantine_table, self.latest_table, self.average_table)
         return [folder for table in tables for folder in table.forget_old_versions()]

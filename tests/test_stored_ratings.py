@@ -184,3 +184,13 @@ def test_reopening_adds_no_tables(spark):
         StoredRatings.open(again)
     assert len(spark.catalog.listTables()) == tables
     assert votes(again) == votes(store)
+
+
+def test_erasing_compares_no_other_users(spark, monkeypatch):
+    store = new_store(spark)
+    ratings = StoredRatings.open(store)
+    store.ingest(lines(spark, d1=[("gone", "m1", 4, 1), ("u1", "m1", 2, 1), ("gone", "m2", 5, 1)]))
+    ratings.refresh()
+    monkeypatch.setattr(StoredRatings, "_changes", None)
+    assert ratings.erase_user("gone") == []
+    assert averages(ratings.averages()) == {"m1": (2.0, 1)}
