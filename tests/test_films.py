@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,3 +46,12 @@ def test_long_lists_are_paired_across_blocks(spark, monkeypatch):
     want = {(a, b): (len(fans[a] & fans[b]), len(fans[a] & fans[b]) / len(fans[a] | fans[b]))
             for a in fans for b in fans if a != b and len(fans[a] & fans[b]) >= 3}
     assert {(r.movie_id, r.similar_movie_id): (r.common_users, r.similarity) for r in got.collect()} == want
+
+
+def test_pairs_are_counted_where_their_first_movie_is(spark):
+    """Made-up likes: pairs are not shuffled one by one."""
+    likes = spark.createDataFrame([(f"u{u}", f"m{m}", 5.0) for u in range(4) for m in range(6)], "user_id string, movie_id string, rating double")
+    got = similar_movies(likes)
+    assert got.count() == 30
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(a#\d+\w*, b#", plan)
