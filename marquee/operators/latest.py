@@ -17,6 +17,17 @@ from marquee.operators.votes import counting_votes
 
 KEY = ["movie_id", "user_id"]
 
+#: Votes whose latest ones a task keeps in memory at a time.
+VOTES_PER_TASK = 2_000_000
+
+
+def by_key(counting: DataFrame) -> DataFrame:
+    """Votes with those of a (movie, user) pair together, in as many partitions as their number needs."""
+    tasks = counting.count() // VOTES_PER_TASK
+    if tasks > int(counting.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return counting.repartition(tasks, *KEY)
+    return counting.repartition(*KEY)
+
 
 def latest_of_counting(counting: DataFrame, clustered: bool = False) -> DataFrame:
     """Latest vote per (movie_id, user_id) of rows that already count.
@@ -28,7 +39,7 @@ def latest_of_counting(counting: DataFrame, clustered: bool = False) -> DataFram
     that key serves both; with ``clustered`` input (a table bucketed by the
     key) there is no exchange at all.
     """
-    df = counting if clustered else counting.repartition(*KEY)
+    df = counting if clustered else by_key(counting)
     per_ts = df.groupBy(*KEY, "ts").agg(F.max("rating").alias("rating"))
     return (per_ts.groupBy(*KEY)
             .agg(F.max_by("rating", "ts").alias("rating"), F.max("ts").alias("ts"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from marquee.operators.latest import latest_of_counting
 from marquee.plans import ratings_jobs as J
 from oracle import assert_same_rows
 
@@ -32,3 +33,10 @@ def test_matches_sql(spark, which, name, job, sql):
     from marquee_data import data_folder
     folder = data_folder(which)
     assert_same_rows(job(spark, folder), sql, folder)
+
+
+def test_more_votes_are_dealt_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("marquee.operators.latest.VOTES_PER_TASK", 2)
+    votes = spark.createDataFrame([(f"m{i}", f"u{i % 3}", 3.0, i) for i in range(60)], "movie_id string, user_id string, rating double, ts long")
+    latest = latest_of_counting(votes)
+    assert latest.rdd.getNumPartitions() == 30 and latest.count() == 60
