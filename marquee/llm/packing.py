@@ -10,8 +10,10 @@ padding.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Iterator
+from itertools import chain
+from typing import AnyStr
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +28,12 @@ from marquee.llm.words import word_edges, word_hashes
 DIMENSIONS, GRID_BITS = 4, 10
 #: Tokens that one task sorts, and the most parts into which a corpus is dealt.
 PART_TOKENS, MOST_PARTS = 1 << 24, 20_000
-#: Words whose tokens a task remembers, and bytes of text that it splits at once.
-CACHE, CHUNK = 300_000, 1 << 21
-#: Lines that are one word of Western European letters, with at most one closing comma or full stop; others give nothing.
-_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-_PLAIN = re.compile(f"^(?:([{_LETTERS}]+)([.,]?)|.+)$", re.MULTILINE)
+#: Places for strings whose tokens a task remembers, the most such tokens, and bytes of text that it splits at once.
+PLACES, MOST_IDS, CHUNK = 1 << 19, 1 << 21, 1 << 21
+#: Kinds of bytes: of letters and of punctuation that never belong to one token, of white space, and all others.
+_OTHER, _LETTER, _MARK, _SPACE = 0, 1, 2, 8
+#: First byte of the letters from À to ÿ in UTF-8.
+_WESTERN = 0xC3
 
 
 def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
@@ -62,39 +65,73 @@ def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
     return key
 
 
+def _cut(text: AnyStr, starts: np.ndarray, ends: np.ndarray) -> list[AnyStr]:
+    return [text[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
+
+
+class KnownIds:
+    """Token ids of strings, found by the strings' hashes, in bounded memory.
+
+    Every hash has one place; a newer string takes it from an older one.
+    """
+
+    def __init__(self):
+        self.hashes = np.zeros(PLACES, np.uint64)
+        self.starts, self.counts = np.zeros(PLACES, np.int64), np.zeros(PLACES, np.int64)
+        self.ids = np.empty(0, np.uint32)
+
+    def lay(self, hashes: np.ndarray,
+            learn: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        """All strings' ids in a row, and where each string's begin (and the last one's end).
+
+        `learn` gets the positions of strings not met before and returns ids,
+        and where each string's start in them and how many they are.
+        """
+        if len(self.ids) > MOST_IDS:
+            self.__init__()
+        places = (hashes & np.uint64(PLACES - 1)).view(np.int64)
+        starts, counts = self.starts[places], self.counts[places]
+        new = np.flatnonzero(self.hashes[places] != hashes)
+        if len(new):
+            distinct, first, at = np.unique(hashes[new], return_index=True, return_inverse=True)
+            ids, begins, lengths = learn(new[first])
+            begins = begins + len(self.ids)
+            self.ids = np.concatenate([self.ids, ids])
+            starts[new], counts[new] = begins[at], lengths[at]
+            taken = places[new[first]]
+            self.hashes[taken], self.starts[taken], self.counts[taken] = distinct, begins, lengths
+        stops = np.append(0, np.cumsum(counts))
+        return self.ids[np.repeat(starts - stops[:-1], counts) + np.arange(stops[-1])], stops
+
+
 class WordTokenizer:
     """Token ids of whole texts by way of their distinct words.
 
     For tokenizers that drop white space and never join words across it, a
     text's ids are its words' ids in a row.  Where the tokenizer also reads
-    capitals as small letters and splits off punctuation, words that differ only
-    in those share their letters' ids.
+    capitals as small letters and parts letters from punctuation, a word of
+    Western European letters and punctuation has the ids of its runs of either.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(definition)
-        # Small letters go to the vocabulary's model at once, with each byte as the character that stands for it there.
+        self.words, self.runs = KnownIds(), KnownIds()
+        # Runs go to the vocabulary's model at once, with each byte as the character that stands for it there.
         self.model, as_bytes = self.tokenizer.model, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.letters = str.maketrans({c: as_bytes.pre_tokenize_str(c)[0][0] for c in map(chr, range(256)) if re.match(f"[{_LETTERS}]", c)})
-        self.known: dict[int, bytes] = {}
-        self.stems: dict[str, bytes] = {}
-        self.marks = {"": b""} | {m: self._ids([m])[0] for m in ".,"}
-        self.shares_stems = self._ids(["Été,"])[0] == self._stem_ids(["été"])[0] + self.marks[","]
-
-    def _ids(self, words: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        return self._split(found.ids, np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words) + 1)))
-
-    def _stem_ids(self, stems: list[str]) -> list[bytes]:
-        tokens = [self.model.tokenize(s) for s in "\n".join(stems).translate(self.letters).split("\n") if s]
-        return self._split([t.id for found in tokens for t in found], np.cumsum([0, *map(len, tokens)]))
-
-    @staticmethod
-    def _split(ids: list[int], ends: np.ndarray) -> list[bytes]:
-        laid, cuts = np.array(ids, "<u4").tobytes(), (ends * 4).tolist()
-        return [laid[a:b] for a, b in zip(cuts, cuts[1:])]
+        self.characters = np.arange(256, dtype="<u4")
+        for letter in map(chr, range(256)):
+            self.characters[list(letter.encode())] = [ord(c) for c in as_bytes.pre_tokenize_str(letter)[0][0]]
+        # An apostrophe can belong to the letters after it, and the vocabulary's own marks are found across runs.
+        apart = "'" + "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.kinds = np.full(256, _OTHER, np.uint8)
+        self.kinds[[ord(c) for c in string.punctuation if c not in apart]] = _MARK
+        self.kinds[list(string.ascii_letters.encode())], self.kinds[ord(" ")] = _LETTER, _SPACE
+        sample = "(Été-ÀB_c.)$$ß".encode()
+        by_runs, _ = self._of_runs(np.frombuffer(sample, np.uint8), self._kinds_of(sample), np.zeros(1, np.int64))
+        if not np.array_equal(by_runs, self._whole([sample])[0]):
+            self.kinds[:] = _OTHER
 
     def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         """The ids of every text."""
@@ -105,38 +142,61 @@ class WordTokenizer:
                 yield from self._encode(texts[start:end])
                 start, size = end, 0
 
-    def _learn(self, keys: list[int], words: list[bytes]) -> None:
-        """Remember the ids of new words, given with their hashes."""
-        lines = b"\n".join(words).decode()
-        parts = _PLAIN.findall(lines) if self.shares_stems else [("", "")] * len(words)
-        stems = "\n".join([stem for stem, _ in parts]).lower().split("\n")
-        new = list(set(stems) - self.stems.keys() - {""})
-        self.stems.update(zip(new, self._stem_ids(new)))
-        self.known.update((key, self.stems[stem] + self.marks[mark]) for key, stem, (_, mark) in zip(keys, stems, parts) if stem)
-        rest = [(key, word) for key, word, stem in zip(keys, lines.split("\n"), stems) if not stem]
-        self.known.update(zip([key for key, _ in rest], self._ids([word for _, word in rest])))
-
     def _encode(self, texts: list[bytes]) -> list[np.ndarray]:
         joined = b" ".join(texts)
-        hashes, (starts, ends) = word_hashes(joined), word_edges(joined)
-        _, first, at = np.unique(hashes, return_index=True, return_inverse=True)
-        distinct = hashes[first].tolist()
-        if len(self.known) > CACHE:
-            self.known, self.stems = {}, {}
-        new = [i for i, key in enumerate(distinct) if key not in self.known]
-        if new:
-            spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist())
-            self._learn([distinct[i] for i in new], [joined[a:b] for a, b in spans])
-        ids = [self.known[key] for key in distinct]
-        lengths = np.array([len(i) // 4 for i in ids], np.int64)
-        # Lay the words' ids out in the order of the words.
-        counts = lengths[at]
-        stops = np.append(0, np.cumsum(counts))
-        source = np.repeat((np.cumsum(lengths) - lengths)[at] - stops[:-1], counts) + np.arange(stops[-1])
-        laid = np.frombuffer(b"".join(ids), "<u4")[source]
+        starts, ends = word_edges(joined)
+        laid, stops = self.words.lay(word_hashes(joined), lambda new: self._learn(_cut(joined, starts[new], ends[new])))
         text_ends = np.cumsum([len(t) + 1 for t in texts])
         return np.split(laid, stops[np.searchsorted(starts, text_ends[:-1])])
 
+    def _learn(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of new words, where each word's start in them and how many they are."""
+        lines = b" ".join(words) + b" "
+        sizes = np.array([len(w) + 1 for w in words])
+        starts, kinds = np.cumsum(sizes) - sizes, self._kinds_of(lines)
+        in_runs = np.minimum.reduceat(kinds, starts) != _OTHER
+        inside, sizes = np.repeat(in_runs, sizes), sizes[in_runs]
+        ids, counts = self._of_runs(np.frombuffer(lines, np.uint8)[inside], kinds[inside], np.cumsum(sizes) - sizes)
+        others, other_counts = self._whole([words[i] for i in np.flatnonzero(~in_runs)])
+        order = np.argsort(~in_runs, kind="stable")
+        lengths, begins = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
+        lengths[order] = counts = np.concatenate([counts, other_counts])
+        begins[order] = np.cumsum(counts) - counts
+        return np.concatenate([ids, others]), begins, lengths
+
+    def _whole(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words and their numbers, by the whole tokenizer."""
+        found = self.tokenizer.encode([w.decode() for w in words], is_pretokenized=True, add_special_tokens=False)
+        return np.array(found.ids, np.uint32), np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
+
+    def _kinds_of(self, lines: bytes) -> np.ndarray:
+        data = np.frombuffer(lines, np.uint8)
+        kinds = self.kinds[data]
+        western = np.flatnonzero(data[:-1] == _WESTERN)
+        second = data[western + 1]
+        # The signs × and ÷ lie among these letters.
+        western = western[(second >= 0x80) & (second != 0x97) & (second != 0xB7)]
+        kinds[western] = kinds[western + 1] = self.kinds[ord("a")]
+        return kinds
+
+    def _of_runs(self, data: np.ndarray, kinds: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words of letters and punctuation and their numbers, from the ids of their runs of either."""
+        small = data + np.uint8(32) * ((data >= 65) & (data <= 90))
+        western = np.flatnonzero(data[:-1] == _WESTERN) + 1
+        small[western] += np.uint8(32) * (data[western] < 0x9F)
+        cuts = np.flatnonzero(kinds[1:] + kinds[:-1] == _LETTER + _MARK) + 1
+        runs = np.insert(small, cuts, ord(" ")).tobytes()
+        ids, stops = self.runs.lay(word_hashes(runs), lambda new: self._learn_runs(runs, new))
+        firsts = np.arange(len(starts)) + np.searchsorted(cuts, starts)
+        return ids, np.diff(stops[np.append(firsts, len(stops) - 1)])
+
+    def _learn_runs(self, runs: bytes, new: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        starts, ends = word_edges(runs)
+        text = self.characters[np.frombuffer(runs, np.uint8)].tobytes().decode("utf-32-le")
+        found = [[t.id for t in self.model.tokenize(run)] for run in _cut(text, starts[new], ends[new])]
+        lengths = np.array([len(ids) for ids in found], np.int64)
+        return np.array(list(chain.from_iterable(found)), np.uint32), np.cumsum(lengths) - lengths, lengths
+
 
 def _tokenize(definition: str, end_id: int):
     schema = pa.schema([("doc_id", pa.int64()), ("mark", pa.int64()), ("place", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())])
