@@ -17,11 +17,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import columns_of, in_tasks, kept
-from marquee.llm.words import mix, signed, word_hashes
+from marquee.llm.tables import in_tasks, kept
+from marquee.llm.words import signed, word_hashes
 
 DEPTH = 6
 #: Contexts are dealt to tasks by one byte more; those up to this length (at most 256 per byte) are weighted together.
@@ -29,56 +30,149 @@ SHORT = 2
 #: Byte n-grams weighted at once, unless more of them share their latest SHORT + 1 bytes of context.
 GROUP = 1 << 17
 #: The most frequent byte n-grams, so many at most, whose probability every task holds; others are joined.
-HELD_GRAMS, GRAM_SLOTS_BITS = 1 << 20, 22
+HELD_GRAMS = 1 << 20
 #: Least share of the corpus for a word whose count every task holds; others are joined.
 WORD_SHARE = 2.0**-20
-WORD_SLOTS_BITS = 21
 #: What ends a text: a byte for the model, a word for the baseline.
 END, END_WORD = b"\n", np.uint64(1)
-#: Bytes scored at once.
-CHUNK = 1 << 21
-
-
-def _symbols(text: bytes | None) -> bytes:
-    """Lower-cased words with one space between them, then the end."""
-    return b" ".join((text or b"").lower().split()) + END
+#: Bytes counted at once, and looked up at once.
+CHUNK, PIECE = 1 << 22, 1 << 16
+#: Distinct codes whose counts a task holds before it sends them.
+RUN = 1 << 21
+#: Counts are summed in so many parts, as a power of two.
+PART_BITS = 11
+#: Spreads codes over 64 bits when multiplied by it; its inverse gives them back.
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
+GATHER = np.uint64(pow(int(SPREAD), -1, 2**64))
+#: The bits of a word's hash and of DEPTH + 1 bytes.
+MASKS = np.uint64(2**64 - 1), np.uint64((1 << 8 * (DEPTH + 1)) - 1)
+#: Each gives a code another slot.
+FACTORS = SPREAD, GATHER, np.uint64(0xD1342543DE82EF95)
+#: Stands in slots without a code.
+NO_CODE = np.uint64(2**64 - 1)
+
+
+class Symbols:
+    """Several texts as one run of bytes: of each, DEPTH ends, its lower-cased words with one space between them, and an end."""
+
+    def __init__(self, texts: list[bytes | None]):
+        parts, n_words = [], []
+        for text in texts:
+            words = (text or b"").lower().split()
+            parts.append(END * DEPTH + b" ".join(words) + END)
+            n_words.append(len(words))
+        self.data, self.n_words = b"".join(parts), np.array(n_words)
+        self.ends = np.cumsum([len(p) for p in parts])
+
+    def words(self) -> np.ndarray:
+        """Hashes of the words, each text's followed by END_WORD."""
+        return np.insert(word_hashes(self.data), np.cumsum(self.n_words), END_WORD)
+
+    def grams(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Every DEPTH + 1 bytes in a row as one number, by first byte, in pieces: the place of the first, all, and those within one text."""
+        for start in range(0, len(self.data) - DEPTH, PIECE):
+            codes = _grams(self.data[start:start + PIECE + DEPTH])
+            inside = np.ones(len(codes), bool)
+            first, last = np.searchsorted(self.ends, (start, start + len(codes) + DEPTH), "right")
+            across = (self.ends[first:last, None] - np.arange(1, DEPTH + 1)).ravel() - start
+            inside[across[(across >= 0) & (across < len(codes))]] = False
+            yield start, codes, inside
 
 
 def _grams(symbols: bytes) -> np.ndarray:
     """Every byte after the first DEPTH, with the DEPTH bytes before it in the higher places."""
-    data = np.frombuffer(symbols, np.uint8).astype(np.uint64)
-    codes = np.zeros(len(data) - DEPTH, np.uint64)
-    for k in range(DEPTH + 1):
-        codes = (codes << np.uint64(8)) | data[k:len(data) - DEPTH + k]
+    codes, width = np.frombuffer(symbols, np.uint8).astype(np.uint64), 1
+    while width <= DEPTH:  # two runs side by side, or overlapping, make a longer one
+        step = min(width, DEPTH + 1 - width)
+        codes, width = (codes[:-step] << np.uint64(8 * step)) | codes[step:], width + step
     return codes
 
 
+def _summed(runs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes of some runs of codes and counts, in order, and the sums of their counts; empties the list."""
+    codes, counts = (np.concatenate([run[i] for run in runs]) for i in (0, 1))
+    runs.clear()
+    order = np.argsort(codes)
+    codes = codes[order]
+    first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+    return codes[first], np.add.reduceat(counts[order], first)
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers with all lowest bytes first and all highest last: high bytes that are alike compress well."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words (kind 0) and of DEPTH + 1 bytes in a row (kind 1), summed per chunk.
+    """Counts of words (kind 0) and of DEPTH + 1 bytes in a row (kind 1), summed as far as a task can hold them.
 
-    Bytes of texts that are not for training are listed with a count of 0.
+    Bytes of texts that are not for training are listed with a count of 0.  A
+    row holds all codes of one part, spread and in order, and their counts.
     """
     texts: dict[bool, list[bytes]] = {True: [], False: []}
     size = {True: 0, False: 0}
+    runs: tuple[list, list] = [], []
 
-    def counted(trained: bool) -> Iterator[pa.RecordBatch]:
-        grams = [_grams(END * DEPTH + _symbols(text)) for text in texts[trained]]
-        words = [part for text in texts[trained] for part in (word_hashes(text, fold_case=True), np.array([END_WORD]))]
-        for kind, values in enumerate((words, grams)):
-            if kind or trained:
-                code, count = np.unique(np.concatenate(values), return_counts=True)
-                yield pa.record_batch([pa.array(np.full(len(code), kind, np.int32)), pa.array(signed(code)), pa.array(count * trained)], names=["kind", "code", "n"])
+    def count(trained: bool) -> None:
+        symbols = Symbols(texts[trained])
         texts[trained], size[trained] = [], 0
+        for kind in (0, 1) if trained else (1,):
+            if kind:
+                codes, n = np.empty(len(symbols.data), np.uint64), 0
+                for _, piece, inside in symbols.grams():
+                    piece = piece[inside]
+                    codes[n:n + len(piece)] = piece
+                    n += len(piece)
+                codes = codes[:n]
+            else:
+                codes = symbols.words()
+            codes *= SPREAD
+            codes &= MASKS[kind]
+            codes.sort()  # in place, as tasks have little memory
+            first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+            runs[kind].append((codes[first], np.diff(first, append=len(codes)) * trained))
+
+    def sent(most: int) -> Iterator[pa.RecordBatch]:
+        for kind, of_kind in enumerate(runs):
+            if sum(len(codes) for codes, _ in of_kind) <= most:
+                continue
+            codes, counts = _summed(of_kind)
+            if len(codes) <= most * 3 // 4:
+                of_kind.append((codes, counts))
+                continue
+            width = int(MASKS[kind]).bit_length() - PART_BITS
+            edges = np.append(np.searchsorted(codes, np.arange(1 << PART_BITS, dtype=np.uint64) << np.uint64(width)), len(codes))
+            there = np.flatnonzero(np.diff(edges))
+            yield pa.record_batch([pa.array(there, pa.int32()), pa.array(np.full(len(there), kind, np.int32)),
+                                   *[pa.array([_packed(v[edges[i]:edges[i + 1]]) for i in there], pa.binary()) for v in (codes, counts)]],
+                                  names=["part", "kind", "codes", "counts"])
 
     for batch in batches:
-        for trained, text in zip(*columns_of(batch)):
-            texts[trained].append(text or b"")
+        for trained, text in zip(*batch.columns):
+            trained = trained.as_py()
+            texts[trained].append(text.as_py() or b"")
             size[trained] += len(texts[trained][-1])
-            if size[trained] > 4 * CHUNK:
-                yield from counted(trained)
+            if size[trained] > CHUNK:
+                count(trained)
+                yield from sent(RUN)
     for trained in texts:
         if texts[trained]:
-            yield from counted(trained)
+            count(trained)
+    yield from sent(0)
+
+
+def _sum_part(rows: pa.Table) -> pa.Table:
+    """One row for each kind and code of a part, with the sum of its counts."""
+    runs: tuple[list, list] = [], []
+    for kind, codes, counts in zip(*(rows[c].to_pylist() for c in ("kind", "codes", "counts"))):
+        runs[kind].append((_unpacked(codes, np.uint64), _unpacked(counts, np.int64)))
+    sums = [(kind, *_summed(of_kind)) for kind, of_kind in enumerate(runs) if of_kind]
+    return pa.concat_tables([pa.table([pa.array(np.full(len(codes), kind, np.int32)), pa.array(signed((codes * GATHER) & MASKS[kind])), pa.array(counts)],
+                                      names=["kind", "code", "n"]) for kind, codes, counts in sums])
 
 
 def _log_gamma_half(n: np.ndarray) -> np.ndarray:
@@ -213,57 +307,90 @@ def score_grams(grams: DataFrame) -> DataFrame:
 
 
 def _frequent(grams: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Codes, in order, and log10 probabilities of the most frequent n-grams, at most HELD_GRAMS."""
+    """Codes and log10 probabilities of the most frequent n-grams, at most HELD_GRAMS, the most frequent last."""
     level = F.floor(8 * F.log2("n"))
     sizes = sorted(grams.filter("n > 0").groupBy(level.alias("level")).count().collect(), reverse=True)  # 8 for each power of two
     totals = np.cumsum([r[1] for r in sizes])
     levels = [r.level for r, total in zip(sizes, totals) if total <= HELD_GRAMS]
-    rows = grams.filter((F.col("n") > 0) & (level >= (levels[-1] if levels else 1 << 20))).select("code", "log10").toArrow().sort_by("code")
+    rows = grams.filter((F.col("n") > 0) & (level >= (levels[-1] if levels else 1 << 20))).select("n", "code", "log10").toArrow().sort_by("n")
     return rows["code"].to_numpy().view(np.uint64), rows["log10"].to_numpy()
 
 
-def _score(held: tuple[np.ndarray, np.ndarray], slots: np.ndarray, logs: np.ndarray):
+class Held:
+    """Values of codes, given with the most frequent last, for quick look-up.
+
+    A code has a slot for each of FACTORS; the few whose slots more frequent ones took are not held.
+    """
+
+    def __init__(self, codes: np.ndarray, values: np.ndarray):
+        bits = (4 * len(codes) - 1).bit_length()
+        self.shift = np.uint64(64 - bits)
+        self.codes, self.values = np.full(1 << bits, NO_CODE), np.zeros(1 << bits)
+        for factor in FACTORS:
+            slot = (codes * factor) >> self.shift
+            free = self.codes[slot] == NO_CODE
+            self.codes[slot[free]], self.values[slot[free]] = codes[free], values[free]
+            left = self.codes[slot] != codes
+            codes, values = codes[left], values[left]
+
+    def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The codes' values, 0 for those that are not held, and the places of these."""
+        slot = (codes * FACTORS[0]) >> self.shift
+        there = self.codes[slot] == codes
+        values, others = self.values[slot] * there, np.flatnonzero(~there)
+        for factor in FACTORS[1:]:
+            codes = codes[~there]
+            slot = (codes * factor) >> self.shift
+            there = self.codes[slot] == codes
+            values[others[there]] = self.values[slot[there]]
+            others = others[~there]
+        return values, others
+
+
+def _score(words: tuple[np.ndarray, np.ndarray], grams: tuple[np.ndarray, np.ndarray]):
     schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("trained", pa.bool_()), ("n_tokens", pa.int64()), ("common_known", pa.int64()), ("common_score", pa.float64()),
                         ("held_score", pa.float64()), ("rare", pa.list_(pa.int64())), ("rare_grams", pa.list_(pa.int64()))])
 
-    def lists(parts: list[np.ndarray]) -> pa.Array:
-        ends = np.cumsum([0] + [len(p) for p in parts])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(signed(np.concatenate([np.empty(0, np.uint64), *parts]))))
+    def groups(texts: pa.Array) -> Iterator[list[bytes | None]]:
+        group, size = [], 0
+        for text in texts:
+            group.append(text.as_py())
+            size += len(group[-1] or b"")
+            if size > 4 * PIECE:
+                yield group
+                group, size = [], 0
+        if group:
+            yield group
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Most n-grams are found in their slot; one whose slot another took is searched for.
-        codes, values = held
-        gram_slots, gram_logs = np.full(1 << GRAM_SLOTS_BITS, 2**64 - 1, np.uint64), np.zeros(1 << GRAM_SLOTS_BITS)
-        own = mix(codes) >> np.uint64(64 - GRAM_SLOTS_BITS)
-        gram_slots[own], gram_logs[own] = codes, values
-
-        def look_up(grams: np.ndarray) -> tuple[float, np.ndarray]:
-            slot = mix(grams) >> np.uint64(64 - GRAM_SLOTS_BITS)
-            there = gram_slots[slot] == grams
-            total, others = float(gram_logs[slot[there]].sum()), grams[~there]
-            if not len(codes):
-                return total, others
-            at = np.minimum(np.searchsorted(codes, others), len(codes) - 1)
-            found = codes[at] == others
-            return total + float(values[at[found]].sum()), others[~found]
+    def lists(counts: np.ndarray, parts: list[np.ndarray]) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(signed(np.concatenate(parts))))
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held_words, held_grams = Held(*words), Held(*grams)
         for batch in batches:
-            rows, docs, trained, texts = columns_of(batch)
-            tokens, known, common, rare, scores, rare_grams = [], [], [], [], [], []
-            for text in texts:
-                words = np.append(word_hashes(text, fold_case=True), END_WORD)
-                slot = (words >> np.uint64(64 - WORD_SLOTS_BITS)).astype(np.int64)
-                is_held = slots[slot] == words
-                tokens.append(len(words))
-                known.append(int(is_held.sum()))
-                common.append(float(logs[slot[is_held]].sum()))
-                rare.append(words[~is_held])
-                symbols = END * DEPTH + _symbols(text)
-                pieces = [look_up(_grams(symbols[a:a + CHUNK + DEPTH])) for a in range(0, len(symbols) - DEPTH, CHUNK)]
-                scores.append(sum(p[0] for p in pieces))
-                rare_grams.append(np.concatenate([p[1] for p in pieces]))
-            yield pa.record_batch([pa.array(c, t) for c, t in zip((rows, docs, trained, tokens, known, common, scores), schema.types)]
-                                  + [lists(rare), lists(rare_grams)], schema=schema)
+            if not batch.num_rows:
+                continue
+            found, rare, rare_grams = [], [], []
+            for texts in groups(batch.column(3)):
+                symbols = Symbols(texts)
+                tokens, ends = symbols.words(), np.cumsum(symbols.n_words + 1)
+                values, others = held_words.find(tokens)
+                n_rare = np.diff(np.searchsorted(others, ends), prepend=0)
+                common = np.add.reduceat(values, np.append(0, ends[:-1]))
+                rare.append(tokens[others])
+
+                scores, n_rare_grams = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
+                for start, codes, inside in symbols.grams():
+                    values, others = held_grams.find(codes)
+                    others = others[inside[others]]
+                    first, last = np.searchsorted(symbols.ends, (start, start + len(codes) - 1), "right")
+                    ends = symbols.ends[first:last + 1] - start
+                    scores[first:last + 1] += np.add.reduceat(values * inside, np.append(0, ends[:-1]))
+                    n_rare_grams[first:last + 1] += np.diff(np.searchsorted(others, ends), prepend=0)
+                    rare_grams.append(codes[others])
+                found.append((symbols.n_words + 1, symbols.n_words + 1 - n_rare, common, scores, n_rare, n_rare_grams))
+            *columns, n_rare, n_rare_grams = (np.concatenate(c) for c in zip(*found))
+            yield pa.record_batch([*batch.columns[:3], *map(pa.array, columns), lists(n_rare, rare), lists(n_rare_grams, rare_grams)], schema=schema)
 
     return run, ("row long, doc_id long, trained boolean, n_tokens long, common_known long, common_score double, held_score double, "
                  "rare array<long>, rare_grams array<long>")
@@ -280,21 +407,17 @@ def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
     models are uniform.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(is_training, F.lit(False)).alias("trained"), F.col("text").cast("binary").alias("text"))
-    counts = kept(in_tasks(texts.select("trained", "text"), _count, "kind int, code long, n long")
-                  .groupBy("kind", "code").agg(F.sum("n").alias("n")), "scores-counts")
+    parts = in_tasks(texts.select("trained", "text"), _count, "part int, kind int, codes binary, counts binary")
+    counts = kept(parts.groupBy("part").applyInArrow(_sum_part, "kind int, code long, n long"), "scores-counts")
     words, grams = counts.filter("kind = 0").select("code", "n"), counts.filter("kind = 1").select("code", "n")
     train_tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     gram_scores = score_grams(grams)
 
-    common = words.filter(F.col("n") >= WORD_SHARE * train_tokens).toArrow()  # at most 1 / WORD_SHARE rows
-    codes, numbers = common["code"].to_numpy().view(np.uint64), common["n"].to_numpy()
-    order = np.argsort(numbers, kind="stable")  # of words that share a slot, the most frequent gets it
-    slot = (codes[order] >> np.uint64(64 - WORD_SLOTS_BITS)).astype(np.int64)
-    slots, logs = np.zeros(1 << WORD_SLOTS_BITS, np.uint64), np.zeros(1 << WORD_SLOTS_BITS)
-    slots[slot], logs[slot] = codes[order], np.log10(numbers[order] + 1.0)
+    common = words.filter(F.col("n") >= WORD_SHARE * train_tokens).toArrow().sort_by("n")  # at most 1 / WORD_SHARE rows
+    held_words = common["code"].to_numpy().view(np.uint64), np.log10(common["n"].to_numpy() + 1.0)
 
     numbered = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "trained", "text")
-    scored = kept(in_tasks(numbered, *_score(_frequent(gram_scores), slots, logs)), "scores-texts")
+    scored = kept(in_tasks(numbered, *_score(held_words, _frequent(gram_scores))), "scores-texts")
     rare = scored.select("row", F.explode("rare").alias("code"))
     found = rare.join(words, "code").groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1.0)).alias("rare_score"))
     rare_grams = scored.select("row", F.explode("rare_grams").alias("code"))

@@ -7,6 +7,8 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -163,6 +165,42 @@ def test_rare_contexts_count_in_scores(spark, monkeypatch, held):
     assert scores[11] > -1.0 * len(word) and scores[12] < -1.0 * len(word)
 
 
+def test_counts_leave_tasks_packed_and_are_exact():
+    """Tasks send a few thousand rows of counts for a made-up text, not one for each of its n-grams."""
+    pick = random.Random(6)
+    texts = [" ".join("".join(pick.choice("abcdeF") for _ in range(6)) for _ in range(3000)), "ab  Ab\tcd", None]
+    batch = pa.record_batch([pa.array([True, True, False]), pa.array([t and t.encode() for t in texts], pa.binary())], names=["trained", "text"])
+    sent = pa.Table.from_batches(context_trees._count(iter([batch])))
+    want = Counter()
+    for trained, text in zip((1, 1, 0), texts):
+        data = b"\n" * context_trees.DEPTH + " ".join((text or "").lower().split()).encode() + b"\n"
+        for i in range(len(data) - context_trees.DEPTH):
+            want[int.from_bytes(data[i:i + context_trees.DEPTH + 1], "big")] += trained
+    assert sent.num_rows <= 2 << context_trees.PART_BITS < len(want)
+    sums = pa.concat_tables([context_trees._sum_part(sent.filter(pc.equal(sent["part"], part))) for part in set(sent["part"].to_pylist())]).to_pylist()
+    assert {r["code"]: r["n"] for r in sums if r["kind"] == 1} == want
+    assert sorted(r["n"] for r in sums if r["kind"] == 0) == sorted(Counter([w for t in texts[:2] for w in [*t.lower().split(), ""]]).values())
+
+
+def test_word_frequencies_and_scores_do_not_depend_on_pieces(spark, monkeypatch):
+    pick = random.Random(7)
+    texts = [" ".join(pick.choice(["the", "The", "cat", "dog", "sat", "ran", "zebra"]) for _ in range(pick.randrange(40))) for _ in range(60)] + ["", None, "unseen cat"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(2)
+    training = F.col("doc_id") % 5 != 2
+    whole = {r.doc_id: r for r in context_trees.score_texts(rows, training).collect()}
+    monkeypatch.setattr(context_trees, "PIECE", 13)
+    pieces = {r.doc_id: r for r in context_trees.score_texts(rows, training).collect()}
+    tokens = [[*(t or "").lower().split(), ""] for t in texts]
+    known = Counter(w for i, t in enumerate(tokens) if i % 5 != 2 for w in t)
+    total = sum(known.values())
+    for i, t in enumerate(tokens):
+        base = sum(np.log10((known[w] + 1) / (total + len(known) + 1)) for w in t)
+        for r in (whole[i], pieces[i]):
+            assert (r.n_tokens, r.n_known, r.train_tokens) == (len(t), sum(w in known for w in t), total)
+            assert r.base_score == pytest.approx(base)
+        assert pieces[i].score == pytest.approx(whole[i].score)
+
+
 def test_hilbert_curve_visits_neighbours():
     grid = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     keys = packing.hilbert_keys(grid, 3)
